@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from libretto.sources.schemas import DIMENSION_ROW_BOUND
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_BOUND) -> DataFrame:
+    """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table is unexpectedly large; in that case the frame is returned as is
+    and the planner (with adaptive execution) picks a shuffle join instead.
+    Programs and courses are fixed-size lists and always pass.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
