@@ -202,3 +202,39 @@ def monthly_grades_by_gender_star(spark: SparkSession, data_dir: str) -> DataFra
 
 def monthly_grades_by_gender_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_grades_by_gender_wide(load_wide(spark, data_dir))
+
+
+# ------------------------------------------------------------------ quality
+
+def exam_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose date text cannot be read, written to their own table and read back."""
+    from libretto.plans import quality
+    bad = quality.exam_date_quarantine(read_table(spark, data_dir, "exam_sessions"),
+                                       load_wide(spark, data_dir))
+    return publish_and_read(bad, output_location(spark, data_dir, "exam_date_quarantine"))
+
+
+def star_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import quality
+    return quality.star_integrity_report(load_star(spark, data_dir))
+
+
+def duplicate_enrollment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import quality
+    return quality.duplicate_enrollment_report(read_table(spark, data_dir, "enrollments"))
+
+
+def outcome_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import quality
+    return quality.outcome_flag_check(read_table(spark, data_dir, "enrollments"))
+
+
+def exam_date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import quality
+    return quality.exam_date_format_profile(read_table(spark, data_dir, "exam_sessions"),
+                                            load_wide(spark, data_dir))
+
+
+def layout_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import quality
+    return quality.layout_parity_check(load_star(spark, data_dir), load_wide(spark, data_dir))

@@ -39,25 +39,36 @@ def _activities(star: StarTables) -> DataFrame:
 
 # ------------------------------------------------------- 1. sign-ups by year
 
-def enrollments_by_year_star(star: StarTables) -> DataFrame:
-    """Sign-ups (rows with a student) per exam year and program name."""
+def enrollment_year_counts_star(star: StarTables) -> DataFrame:
+    """Sign-ups (rows with a student) per exam year and program name, unsorted."""
     per_sitting = sitting_outcomes(star.enrollments).select("session_id", "n_students")
     sessions = dated_sessions(star.sessions).select("session_id", "program_id", "exam_date")
     joined = per_sitting.join(sessions, "session_id").join(_programs(star, "program_name"),
                                                            "program_id")
-    counts = (joined.groupBy(exam_year("exam_date").alias("exam_year"), "program_name")
-                    .agg(F.sum("n_students").alias("enrollments")))
+    return (joined.groupBy(exam_year("exam_date").alias("exam_year"), "program_name")
+                  .agg(F.sum("n_students").alias("enrollments")))
+
+
+def enrollment_year_counts_wide(facts: DataFrame) -> DataFrame:
+    """Sign-ups (rows with a student) per exam year and program name, wide table, unsorted."""
+    return (dated_facts(facts)
+            .groupBy(exam_year("exam_date").alias("exam_year"), "program_name")
+            .agg(F.count("student_id").alias("enrollments")))
+
+
+def _by_year(counts: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("exam_year").asc_nulls_first(),
                           F.col("program_name").asc_nulls_first())
 
 
+def enrollments_by_year_star(star: StarTables) -> DataFrame:
+    """Sign-ups per exam year and program name, sorted by year (NULL first)."""
+    return _by_year(enrollment_year_counts_star(star))
+
+
 def enrollments_by_year_wide(facts: DataFrame) -> DataFrame:
-    """Sign-ups (rows with a student) per exam year and program name, wide table."""
-    counts = (dated_facts(facts)
-              .groupBy(exam_year("exam_date").alias("exam_year"), "program_name")
-              .agg(F.count("student_id").alias("enrollments")))
-    return counts.orderBy(F.col("exam_year").asc_nulls_first(),
-                          F.col("program_name").asc_nulls_first())
+    """Sign-ups per exam year and program name over the wide table, sorted by year."""
+    return _by_year(enrollment_year_counts_wide(facts))
 
 
 # ------------------------------------------------------- 2. hardest exams
