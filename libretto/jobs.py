@@ -238,3 +238,97 @@ def exam_date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     from libretto.plans import quality
     return quality.layout_parity_check(load_star(spark, data_dir), load_wide(spark, data_dir))
+
+
+# ------------------------------------------------------------------ analyses
+
+def pass_rate_by_academic_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.pass_rate_by_academic_year(load_star(spark, data_dir))
+
+def hardest_exams_by_academic_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.hardest_exams_by_academic_year(load_star(spark, data_dir))
+
+def activity_pass_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.activity_pass_rate_trend(load_star(spark, data_dir))
+
+def pass_rate_by_degree_type_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.pass_rate_by_degree_type_year(load_star(spark, data_dir))
+
+def pass_rate_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.pass_rate_by_nationality(load_star(spark, data_dir))
+
+def monthly_signups_with_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.monthly_signups_with_change(load_star(spark, data_dir))
+
+def exam_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.exam_day_load(load_star(spark, data_dir))
+
+def empty_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.empty_sittings(load_star(spark, data_dir))
+
+def split_sitting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.split_sitting_calendar(load_star(spark, data_dir))
+
+def grade_distribution_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.grade_distribution_by_activity(load_star(spark, data_dir))
+
+def grade_quartiles_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.grade_quartiles_by_program(load_star(spark, data_dir))
+
+def outlier_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.outlier_sittings(load_star(spark, data_dir))
+
+def grades_rollup_by_nationality_gender_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.grades_rollup_by_nationality_gender_degree(load_star(spark, data_dir))
+
+def gender_grade_gap_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.gender_grade_gap_by_degree(load_star(spark, data_dir))
+
+
+# ------------------------------------------------------------------ students
+
+def student_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import students
+    return students.student_career_summary(load_star(spark, data_dir))
+
+def attempts_before_first_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import students
+    return students.attempts_before_first_pass(load_star(spark, data_dir))
+
+def trial_and_error_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import students
+    return students.trial_and_error_by_date(load_star(spark, data_dir))
+
+def student_same_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import students
+    return students.student_same_day_conflicts(load_star(spark, data_dir))
+
+def cohort_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import students
+    return students.cohort_activity_by_year(load_star(spark, data_dir))
+
+def top_students_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import students
+    return students.top_students_by_program(load_star(spark, data_dir))
+
+def program_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import students
+    return students.program_switchers(load_star(spark, data_dir))
+
+def fast_furious_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import students
+    return students.fast_furious_distribution(load_star(spark, data_dir))
