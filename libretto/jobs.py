@@ -332,3 +332,93 @@ def program_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fast_furious_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     from libretto.plans import students
     return students.fast_furious_distribution(load_star(spark, data_dir))
+
+
+# ------------------------------------------------------------------ sketches and graph
+
+def approx_distinct_students_by_program_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import approx
+    return approx.approx_distinct_students_by_program_year(load_star(spark, data_dir))
+
+
+def approx_grade_quantiles_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import approx
+    return approx.approx_grade_quantiles_by_program(load_star(spark, data_dir))
+
+
+def approx_top_courses_by_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import approx
+    return approx.approx_top_courses_by_signups(load_star(spark, data_dir))
+
+
+def course_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import graph
+    return graph.course_transition_counts(load_star(spark, data_dir))
+
+
+def course_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Course importance in the course-order graph (weighted PageRank)."""
+    from libretto.plans import graph
+    edges = publish_and_read(graph.course_transition_counts(load_star(spark, data_dir)),
+                             output_location(spark, data_dir, "course_transitions"))
+    return graph.course_transition_rank(spark, edges)
+
+
+# ------------------------------------------------------------------ registrations and streams
+
+def current_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current outcome per sitting and student, written and read back."""
+    from libretto.plans import registrations
+    outcomes = registrations.current_outcomes(read_table(spark, data_dir, "enrollments"))
+    return publish_and_read(outcomes, output_location(spark, data_dir, "current_outcomes"))
+
+
+def streaming_signup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.streaming import registrations
+    return registrations.signup_counts(
+        spark, data_dir, output_location(spark, data_dir, "signup_counts"),
+        checkpoint_location(spark, data_dir, "signup_counts"))
+
+
+def streaming_late_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.streaming import registrations
+    return registrations.late_registrations(
+        spark, data_dir, output_location(spark, data_dir, "late_registrations"),
+        checkpoint_location(spark, data_dir, "late_registrations"))
+
+
+def streaming_outcome_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.streaming import registrations
+    return registrations.outcome_upsert(
+        spark, data_dir, output_location(spark, data_dir, "outcomes_upserted"),
+        checkpoint_location(spark, data_dir, "outcomes_upserted"))
+
+
+def incremental_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.streaming import registrations
+    return registrations.incremental_denormalize(
+        spark, data_dir, output_location(spark, data_dir, "exam_facts_incremental"),
+        checkpoint_location(spark, data_dir, "exam_facts_incremental"))
+
+
+def exam_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full reporting run; returns each report's name and row count."""
+    from libretto.plans import batch
+    return batch.run_exam_reports(spark, data_dir, output_location(spark, data_dir, "reporting"))
+
+
+# ------------------------------------------------------------------ models
+
+def pass_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import models
+    return models.pass_probability_model(load_star(spark, data_dir))
+
+
+def student_grade_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import models
+    return models.student_grade_clusters(load_star(spark, data_dir))
+
+
+def dropout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import models
+    return models.dropout_risk_model(load_star(spark, data_dir))
