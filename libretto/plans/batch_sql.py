@@ -1,0 +1,11 @@
+"""Reference SQL (DuckDB) for the reporting run in ``batch.py``: each report's row count."""
+
+from __future__ import annotations
+
+from libretto.plans.reports_sql import REFERENCE_SQL as REPORT_SQL
+
+EXAM_REPORTS_BATCH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql})"
+    for name, sql in REPORT_SQL.items())
+
+REFERENCE_SQL = {"exam_reports_batch": EXAM_REPORTS_BATCH_SQL}

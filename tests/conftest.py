@@ -53,8 +53,12 @@ def sf0001() -> str:
 
 
 def odd_dir() -> str | None:
-    candidate = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    return candidate if os.path.isdir(candidate) else None
+    """The copy of the tables with NULLs, repeated rows and repeated keys, if present."""
+    root = data_root().rstrip("/")
+    for candidate in (os.path.join(root, "odd"), os.path.join(os.path.dirname(root), "odd")):
+        if os.path.isdir(candidate):
+            return candidate
+    return None
 
 
 EXAM_TABLES = ("programs", "activities", "students", "exam_sessions", "enrollments", "exam_facts")
