@@ -35,19 +35,33 @@ def _attempt_rows(star: StarTables) -> DataFrame:
     sessions = (dated_sessions(star.sessions).where(F.col("exam_date").isNotNull())
                 .select("session_id", "program_id", "activity_id", "exam_date"))
     return (star.enrollments.where(attempt() & F.col("student_id").isNotNull())
-            .select("session_id", "student_id", is_one("passed").cast("int").alias("label"))
+            .select("session_id", "student_id", is_one("passed").cast("int").alias("label"),
+                    F.when(graded_pass(), F.col("grade")).alias("pass_grade"))
             .join(sessions, "session_id"))
 
 
 def _history(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Attempts and passes per key strictly before each day the key has rows."""
-    per_day = rows.groupBy(*keys, "exam_date").agg(F.count(F.lit(1)).alias("n"),
-                                                   F.sum("label").alias("p"))
+    """Attempts, passes and passing-grade totals per key strictly before each
+    day the key has rows."""
+    per_day = rows.groupBy(*keys, "exam_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("p"),
+        F.count("pass_grade").alias("g"), F.sum("pass_grade").alias("s"))
     before = (Window.partitionBy(*keys).orderBy("exam_date")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return per_day.select(*keys, "exam_date",
-                          F.coalesce(F.sum("n").over(before), F.lit(0)).alias(f"{prefix}_attempts"),
-                          F.coalesce(F.sum("p").over(before), F.lit(0)).alias(f"{prefix}_passes"))
+
+    def prior(col: str):
+        return F.coalesce(F.sum(col).over(before), F.lit(0))
+
+    return per_day.select(*keys, "exam_date", prior("n").alias(f"{prefix}_attempts"),
+                          prior("p").alias(f"{prefix}_passes"),
+                          prior("g").alias(f"{prefix}_graded"),
+                          prior("s").alias(f"{prefix}_grade_sum"))
+
+
+def _prior_mean_grade(prefix: str, default: float = 24.0) -> Column:
+    """Mean prior passing grade, shrunk toward ``default`` when history is short."""
+    return ((F.col(f"{prefix}_grade_sum") + default * 2.0)
+            / (F.col(f"{prefix}_graded") + 2.0))
 
 
 def _smoothed(passes: str, attempts: str) -> Column:
@@ -71,6 +85,8 @@ def pass_features(star: StarTables) -> DataFrame:
                     "label", "student_attempts", "retake_attempts",
                     _smoothed("student_passes", "student_attempts").alias("student_rate"),
                     _smoothed("course_passes", "course_attempts").alias("course_rate"),
+                    _prior_mean_grade("student").alias("student_grade"),
+                    _prior_mean_grade("course").alias("course_grade"),
                     F.coalesce("degree_type", F.lit("unknown")).alias("degree_type"),
                     F.coalesce("gender", F.lit("unknown")).alias("gender")))
 
@@ -86,7 +102,8 @@ def pass_probability_model(star: StarTables, score_from: dt.date = SCORE_FROM) -
         StringIndexer(inputCols=["degree_type", "gender"],
                       outputCols=["degree_ix", "gender_ix"], handleInvalid="keep"),
         VectorAssembler(inputCols=["student_attempts", "retake_attempts", "student_rate",
-                                   "course_rate", "degree_ix", "gender_ix"],
+                                   "course_rate", "student_grade", "course_grade",
+                                   "degree_ix", "gender_ix"],
                         outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
     ]).fit(train)
