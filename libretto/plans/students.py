@@ -10,6 +10,7 @@ from libretto.functions.numeric import ratio, ratio_half_up
 from libretto.functions.outcomes import attempt, graded_pass, is_one
 from libretto.operators.joins import bounded_broadcast
 from libretto.operators.measures import enrollment_sessions
+from libretto.operators.order_stats import nearest_rank
 from libretto.operators.prepare import dated_sessions
 from libretto.operators.ranking import top_k_per_group
 from libretto.plans.reports import student_pace_rows
@@ -153,14 +154,17 @@ def program_switchers(star: StarTables) -> DataFrame:
 
 
 def fast_furious_distribution(star: StarTables) -> DataFrame:
-    """Per program name: how many fast-and-furious students and how their pace spreads."""
-    pace = student_pace_rows(star).select("program_name", "student_id",
-                                          F.col("pace_exact").alias("pace"))
-    ordered = Window.partitionBy("program_name").orderBy("pace", "student_id")
-    ranked = pace.select("program_name", "pace", F.row_number().over(ordered).alias("rn"),
-                         F.count(F.lit(1)).over(Window.partitionBy("program_name")).alias("n"))
-    return (ranked.groupBy("program_name")
-            .agg(F.count(F.lit(1)).alias("n_students"), F.avg("pace").alias("avg_pace"),
-                 F.min("pace").alias("min_pace"),
-                 F.min(F.when(F.col("rn") * 2 >= F.col("n"), F.col("pace"))).alias("median_pace"),
-                 F.max("pace").alias("max_pace")))
+    """Per program name: how many fast-and-furious students and how their pace spreads.
+
+    The median is exact (nearest rank) but found without sorting a whole
+    program's students in one task: see ``operators.order_stats``.
+    """
+    pace = student_pace_rows(star).select("program_name", F.col("pace_exact").alias("pace"))
+    spread = (pace.groupBy("program_name")
+              .agg(F.count(F.lit(1)).alias("n_students"), F.avg("pace").alias("avg_pace"),
+                   F.min("pace").alias("min_pace"), F.max("pace").alias("max_pace")))
+    median = nearest_rank(pace, ["program_name"], "pace", 1, 2).withColumnRenamed(
+        "pace", "median_pace").withColumnRenamed("program_name", "median_program")
+    return (spread.join(median, spread.program_name.eqNullSafe(median.median_program))
+            .select("program_name", "n_students", "avg_pace", "min_pace", "median_pace",
+                    "max_pace"))
