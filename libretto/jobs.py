@@ -422,3 +422,13 @@ def student_grade_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from libretto.plans import models
     return models.dropout_risk_model(load_star(spark, data_dir))
+
+
+def exam_period_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.exam_period_load(load_star(spark, data_dir))
+
+
+def retake_success_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.retake_success_by_attempt(load_star(spark, data_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from libretto.functions.dates import academic_year, exam_year
 from libretto.functions.numeric import ratio, ratio_half_up
-from libretto.functions.outcomes import graded_pass
+from libretto.functions.outcomes import attempt, graded_pass, is_one
 from libretto.operators.joins import bounded_broadcast
 from libretto.operators.measures import sitting_grades, sitting_outcomes
 from libretto.operators.prepare import dated_sessions
@@ -284,3 +284,52 @@ def gender_grade_gap_by_degree(star: StarTables) -> DataFrame:
     f_mean, m_mean = ratio("sum_f", "n_f"), ratio("sum_m", "n_m")
     return agg.select("degree_type", "exam_year", "n_f", f_mean.alias("avg_grade_f"), "n_m",
                       m_mean.alias("avg_grade_m"), (f_mean - m_mean).alias("gap"))
+
+
+# ------------------------------------------------------- added analyses
+
+def exam_period(day: str = "exam_date"):
+    """The exam period of a day: winter (January, February), summer (June, July),
+    september, or other."""
+    month = F.month(day)
+    return (F.when(month.isin(1, 2), F.lit("winter"))
+             .when(month.isin(6, 7), F.lit("summer"))
+             .when(month == 9, F.lit("september"))
+             .otherwise(F.lit("other")))
+
+
+def exam_period_load(star: StarTables) -> DataFrame:
+    """Per academic year and exam period: sittings, sign-ups, passes and pass rate,
+    to plan rooms and staff for each period."""
+    per_sitting = sitting_outcomes(star.enrollments).select(
+        "session_id", "n_rows", "n_passed", "n_enrolled")
+    sessions = _dated(star).select("session_id", academic_year("exam_date").alias("academic_year"),
+                                   exam_period().alias("exam_period"))
+    return (sessions.join(per_sitting, "session_id", "left")
+            .groupBy("academic_year", "exam_period")
+            .agg(F.count(F.lit(1)).alias("n_sittings"),
+                 F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_signups"),
+                 F.sum("n_passed").alias("n_passed"),
+                 F.coalesce(F.sum("n_enrolled"), F.lit(0)).alias("n_enrolled"))
+            .withColumn("pass_rate", ratio("n_passed", "n_enrolled")))
+
+
+def retake_success_by_attempt(star: StarTables) -> DataFrame:
+    """Per program and attempt number (first, second ... sitting of the same
+    course by the same student), how many attempts and how many passed.
+
+    Attempts are reduced to one row per (student, course, sitting) first;
+    a student's sittings of one course are few, so the numbering window is
+    small whatever the data volume.
+    """
+    sessions = _dated(star)
+    per_sitting = (star.enrollments.where(attempt() & F.col("student_id").isNotNull())
+                   .join(sessions, "session_id")
+                   .groupBy("student_id", "program_id", "activity_id", "session_id", "exam_date")
+                   .agg(F.max(is_one("passed").cast("int")).alias("passed")))
+    order = (Window.partitionBy("student_id", "program_id", "activity_id")
+             .orderBy("exam_date", "session_id"))
+    numbered = per_sitting.withColumn("attempt_number", F.row_number().over(order))
+    return (numbered.groupBy("program_id", "attempt_number")
+            .agg(F.count(F.lit(1)).alias("n_attempts"), F.sum("passed").alias("n_passed"))
+            .withColumn("pass_rate", ratio("n_passed", "n_attempts")))

@@ -228,3 +228,49 @@ REFERENCE_SQL = {
     "grades_rollup_by_nationality_gender_degree": GRADES_ROLLUP_BY_NATIONALITY_GENDER_DEGREE_SQL,
     "gender_grade_gap_by_degree": GENDER_GRADE_GAP_BY_DEGREE_SQL,
 }
+
+EXAM_PERIOD_LOAD_SQL = f"""
+WITH {SESSIONS_CLEAN},
+periods AS (
+  SELECT session_id, {academic_year('exam_date')} AS academic_year,
+         CASE WHEN month(exam_date) IN (1, 2) THEN 'winter'
+              WHEN month(exam_date) IN (6, 7) THEN 'summer'
+              WHEN month(exam_date) = 9 THEN 'september' ELSE 'other' END AS exam_period
+  FROM sessions_clean WHERE exam_date IS NOT NULL
+), sittings AS (
+  SELECT academic_year, exam_period, count(*) AS n_sittings FROM periods GROUP BY 1, 2
+), signups AS (
+  SELECT p.academic_year, p.exam_period, count(*) AS n_signups, sum(e.passed) AS n_passed,
+         count(e.enrolled) AS n_enrolled
+  FROM enrollments e JOIN periods p ON e.session_id = p.session_id GROUP BY 1, 2
+)
+SELECT s.academic_year, s.exam_period, CAST(s.n_sittings AS BIGINT) AS n_sittings,
+       CAST(coalesce(u.n_signups, 0) AS BIGINT) AS n_signups,
+       CAST(u.n_passed AS BIGINT) AS n_passed,
+       CAST(coalesce(u.n_enrolled, 0) AS BIGINT) AS n_enrolled,
+       {ratio('u.n_passed', 'coalesce(u.n_enrolled, 0)')} AS pass_rate
+FROM sittings s LEFT JOIN signups u
+  ON s.academic_year = u.academic_year AND s.exam_period = u.exam_period
+"""
+
+RETAKE_SUCCESS_BY_ATTEMPT_SQL = f"""
+WITH {SESSIONS_CLEAN},
+sat AS (
+  SELECT e.student_id, s.program_id, s.activity_id, e.session_id, s.exam_date,
+         max(CASE WHEN e.passed = 1 THEN 1 ELSE 0 END) AS passed
+  FROM enrollments e JOIN sessions_clean s ON e.session_id = s.session_id
+  WHERE (e.passed = 1 OR e.failed = 1) AND e.student_id IS NOT NULL AND s.exam_date IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY student_id, program_id, activity_id
+                               ORDER BY exam_date, session_id) AS attempt_number
+  FROM sat
+)
+SELECT program_id, CAST(attempt_number AS INTEGER) AS attempt_number,
+       CAST(count(*) AS BIGINT) AS n_attempts, CAST(sum(passed) AS BIGINT) AS n_passed,
+       sum(passed)::DOUBLE / count(*) AS pass_rate
+FROM numbered GROUP BY 1, 2
+"""
+
+REFERENCE_SQL["exam_period_load"] = EXAM_PERIOD_LOAD_SQL
+REFERENCE_SQL["retake_success_by_attempt"] = RETAKE_SUCCESS_BY_ATTEMPT_SQL
