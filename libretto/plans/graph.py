@@ -47,7 +47,7 @@ def course_transition_rank(spark: SparkSession, edges: DataFrame,
     the target node; mass from nodes without out-edges is spread evenly.
     Lineage is cut with a reliable checkpoint (to ``spark.checkpoint.dir``)
     every few iterations, so a lost executor recomputes at most those steps.
-    The only values brought to the driver per iteration are two scalars: the
+    The only values brought to the Spark driver per iteration are two scalars: the
     score mass of nodes without out-edges and the total change.
     """
     shared_dir(spark)

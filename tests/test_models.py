@@ -1,4 +1,4 @@
-"""Models judged on held-out data, and clusters checked by brute force."""
+"""Models evaluated on held-out data, and clusters checked by brute force."""
 
 from __future__ import annotations
 
