@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from libretto.functions.outcomes import attempt, graded_pass, is_one
 from libretto.operators.joins import bounded_broadcast
 from libretto.operators.prepare import dated_sessions
+from libretto.session import shared_dir
 from libretto.sources.tables import StarTables
 
 SCORE_FROM = dt.date(2021, 10, 1)
@@ -94,7 +95,10 @@ def pass_features(star: StarTables) -> DataFrame:
 def pass_probability_model(star: StarTables, score_from: dt.date = SCORE_FROM) -> DataFrame:
     """Fit a logistic model on attempts before ``score_from`` and score the
     attempts from that day on: their chance of passing beside the outcome."""
-    features = pass_features(star)
+    # Fitting passes over the training rows many times; a reliable checkpoint
+    # computes the windowed history once and cuts its lineage.
+    shared_dir(star.enrollments.sparkSession)
+    features = pass_features(star).checkpoint()
     day = F.col("exam_date")
     train = features.where(day < F.lit(score_from))
     future = features.where(day >= F.lit(score_from))
@@ -147,7 +151,8 @@ def student_profiles(star: StarTables) -> DataFrame:
 def student_grade_clusters(star: StarTables, k: int = 4) -> DataFrame:
     """Students grouped into ``k`` profiles by grade level, pace and failure rate
     (standardized features, k-means)."""
-    profiles = student_profiles(star)
+    shared_dir(star.enrollments.sparkSession)
+    profiles = student_profiles(star).checkpoint()
     assembled = VectorAssembler(inputCols=["avg_grade", "failure_rate", "pace"],
                                 outputCol="raw").transform(profiles)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
@@ -188,11 +193,12 @@ def dropout_risk_model(star: StarTables, horizon_days: int = 365) -> DataFrame:
     (whose outcome is known) and scores the snapshot one horizon earlier
     still held out, reporting both the risk and what happened.
     """
+    shared_dir(star.enrollments.sparkSession)
     rows = _attempt_rows(star)
     last_day = rows.agg(F.max("exam_date")).first()[0]
     train_as_of = F.lit(last_day - dt.timedelta(days=2 * horizon_days))
     score_as_of = F.lit(last_day - dt.timedelta(days=horizon_days))
-    train = _snapshot(rows, train_as_of, horizon_days)
+    train = _snapshot(rows, train_as_of, horizon_days).checkpoint()
     scored_rows = _snapshot(rows, score_as_of, horizon_days)
     assembler = VectorAssembler(inputCols=["n_attempts", "recent_attempts", "pass_rate",
                                            "days_idle", "span_days"], outputCol="features")
