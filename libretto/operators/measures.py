@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libretto.functions.numeric import ratio, ratio_half_up
-from libretto.functions.outcomes import attempt, failure, graded_pass
+from libretto.functions.outcomes import attempt, failure, graded_pass, is_one
 from libretto.operators.joins import bounded_broadcast
 from libretto.operators.prepare import dated_sessions
 from libretto.operators.ranking import top_k_per_group
@@ -222,7 +222,8 @@ def named_outcomes(star: StarTables) -> DataFrame:
                  .join(programs, "program_id")
                  .join(activities, "activity_id")
                  .select("session_id", "student_id", "program_name", "activity_name",
-                         failure().alias("is_failure"), graded_pass().alias("is_graded_pass")))
+                         is_one("failed").alias("is_failure"),
+                         (is_one("passed") & F.col("grade").isNotNull()).alias("is_graded_pass")))
 
 
 def failure_counts(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from libretto.functions.dates import exam_year
 from libretto.functions.numeric import ratio, ratio_half_up
-from libretto.functions.outcomes import failure, graded_pass
+from libretto.functions.outcomes import failure, graded_pass, is_one
 from libretto.operators.joins import bounded_broadcast
 from libretto.operators.measures import (ACADEMIC_YEAR_END, ACADEMIC_YEAR_START,
                                          _rate_groups, activity_grades, eligible_programs,
@@ -230,7 +230,8 @@ def trial_and_error_wide(facts: DataFrame, k: int = 3) -> DataFrame:
     """Trial and error over the wide table."""
     rows = (facts.where(F.col("student_id").isNotNull() & (failure() | graded_pass()))
                  .select("student_id", "program_name", "activity_name",
-                         failure().alias("is_failure"), graded_pass().alias("is_graded_pass")))
+                         is_one("failed").alias("is_failure"),
+                         (is_one("passed") & F.col("grade").isNotNull()).alias("is_graded_pass")))
     return trial_and_error_rank(failure_counts(rows), k)
 
 
