@@ -432,3 +432,13 @@ def exam_period_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def retake_success_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     from libretto.plans import analytics
     return analytics.retake_success_by_attempt(load_star(spark, data_dir))
+
+
+def course_grade_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.course_grade_inflation(load_star(spark, data_dir))
+
+
+def time_to_degree_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import students
+    return students.time_to_degree_progress(load_star(spark, data_dir))

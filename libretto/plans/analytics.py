@@ -333,3 +333,43 @@ def retake_success_by_attempt(star: StarTables) -> DataFrame:
     return (numbered.groupBy("program_id", "attempt_number")
             .agg(F.count(F.lit(1)).alias("n_attempts"), F.sum("passed").alias("n_passed"))
             .withColumn("pass_rate", ratio("n_passed", "n_attempts")))
+
+
+def course_grade_inflation(star: StarTables) -> DataFrame:
+    """Per program and course code, how passing grades move across academic
+    years, to spot drifting grading standards.
+
+    Returns the years with graded passes, the first and last year's mean
+    grade, and the trend: the least-squares slope of passing grade against
+    academic year over every graded pass (grade points per year; NULL with a
+    single year). Years with more passes weigh more. The slope is taken from
+    exact integer sums (count, sums of year, grade, year x grade, year
+    squared), so it does not depend on the order in which partial sums
+    arrive. Graded passes are reduced per sitting first, so the per-year
+    groups are built from one row per sitting.
+    """
+    per_sitting = sitting_grades(star.enrollments).select("session_id", "n_graded", "sum_grade")
+    sessions = _dated(star).select("session_id", "program_id", "activity_id",
+                                   academic_year("exam_date").alias("academic_year"))
+    yearly = (per_sitting.join(sessions, "session_id")
+              .groupBy("program_id", "activity_id", "academic_year")
+              .agg(F.sum("n_graded").alias("n_graded"), F.sum("sum_grade").alias("sum_grade"))
+              .withColumn("avg_grade", ratio("sum_grade", "n_graded")))
+    exact = "decimal(38,0)"
+    year, n, total = (F.col(c).cast(exact) for c in ("academic_year", "n_graded", "sum_grade"))
+    sums = (yearly.groupBy("program_id", "activity_id")
+            .agg(F.count(F.lit(1)).alias("n_years"),
+                 F.min("academic_year").alias("first_year"),
+                 F.max("academic_year").alias("last_year"),
+                 F.sum("n_graded").alias("n_graded"),
+                 F.min_by("avg_grade", "academic_year").alias("first_avg_grade"),
+                 F.max_by("avg_grade", "academic_year").alias("last_avg_grade"),
+                 F.sum(n * year).alias("_sx"), F.sum("sum_grade").cast(exact).alias("_sy"),
+                 F.sum(year * total).alias("_sxy"), F.sum(n * year * year).alias("_sxx")))
+    cnt = F.col("n_graded").cast(exact)
+    covariance = cnt * F.col("_sxy") - F.col("_sx") * F.col("_sy")
+    variance = cnt * F.col("_sxx") - F.col("_sx") * F.col("_sx")
+    slope = covariance.cast("double") / variance.cast("double")
+    return sums.select("program_id", "activity_id", "n_years", "first_year", "last_year",
+                       "n_graded", "first_avg_grade", "last_avg_grade",
+                       F.when(F.col("n_years") >= 2, slope).alias("grade_slope"))

@@ -274,3 +274,35 @@ FROM numbered GROUP BY 1, 2
 
 REFERENCE_SQL["exam_period_load"] = EXAM_PERIOD_LOAD_SQL
 REFERENCE_SQL["retake_success_by_attempt"] = RETAKE_SUCCESS_BY_ATTEMPT_SQL
+
+COURSE_GRADE_INFLATION_SQL = f"""
+WITH {SESSIONS_CLEAN},
+graded AS (
+  SELECT s.program_id, s.activity_id, {academic_year('s.exam_date')}::HUGEINT AS y,
+         e.grade::HUGEINT AS g
+  FROM enrollments e JOIN sessions_clean s ON e.session_id = s.session_id
+  WHERE e.passed = 1 AND e.grade IS NOT NULL AND s.exam_date IS NOT NULL
+), yearly AS (
+  SELECT program_id, activity_id, y, sum(g)::DOUBLE / count(*) AS avg_grade
+  FROM graded GROUP BY 1, 2, 3
+), course AS (
+  SELECT program_id, activity_id, count(*)::HUGEINT AS n, sum(y) AS sx, sum(g) AS sy,
+         sum(y * g) AS sxy, sum(y * y) AS sxx, count(DISTINCT y) AS n_years,
+         min(y) AS first_year, max(y) AS last_year
+  FROM graded GROUP BY 1, 2
+)
+SELECT c.program_id, c.activity_id, CAST(c.n_years AS BIGINT) AS n_years,
+       CAST(c.first_year AS BIGINT) AS first_year, CAST(c.last_year AS BIGINT) AS last_year,
+       CAST(c.n AS BIGINT) AS n_graded, f.avg_grade AS first_avg_grade,
+       l.avg_grade AS last_avg_grade,
+       CASE WHEN c.n_years >= 2
+            THEN (c.n * c.sxy - c.sx * c.sy)::DOUBLE / (c.n * c.sxx - c.sx * c.sx)::DOUBLE
+       END AS grade_slope
+FROM course c
+JOIN yearly f ON f.program_id = c.program_id AND f.activity_id = c.activity_id
+             AND f.y = c.first_year
+JOIN yearly l ON l.program_id = c.program_id AND l.activity_id = c.activity_id
+             AND l.y = c.last_year
+"""
+
+REFERENCE_SQL["course_grade_inflation"] = COURSE_GRADE_INFLATION_SQL

@@ -168,3 +168,44 @@ def fast_furious_distribution(star: StarTables) -> DataFrame:
     return (spread.join(median, spread.program_name.eqNullSafe(median.median_program))
             .select("program_name", "n_students", "avg_pace", "min_pace", "median_pace",
                     "max_pace"))
+
+
+def time_to_degree_progress(star: StarTables) -> DataFrame:
+    """Per student and program, progress over time since the first attempt.
+
+    One row per (student, program, day with an attempt): days since the
+    student's first attempt in the program, the day's attempts and passes,
+    and running totals of attempts, passes and distinct courses passed (a
+    course counts on the day of its first pass). Attempts are reduced per
+    (student, program, course, day) first; the running window then sees one
+    row per exam day of one student in one program, a number bounded by the
+    exam calendar however large the data grows.
+
+    All steps group or window by keys that start with (student, program), so
+    one hash partitioning on those two columns serves every later step and the
+    attempts are shuffled once; a student's rows are few, so no partition
+    runs hot.
+    """
+    rows = (_attempt_rows(star).select("student_id", "program_id", "activity_id", "exam_date",
+                                       "passed")
+            .repartition("student_id", "program_id"))
+    per_course_day = (rows.groupBy("student_id", "program_id", "activity_id", "exam_date")
+                      .agg(F.count(F.lit(1)).alias("n_attempts"),
+                           F.count_if(is_one("passed")).alias("n_passes")))
+    first_pass = F.min(F.when(F.col("n_passes") > 0, F.col("exam_date"))).over(
+        Window.partitionBy("student_id", "program_id", "activity_id"))
+    flagged = per_course_day.withColumn(
+        "new_course", (F.col("exam_date") == first_pass).cast("int"))
+    per_day = (flagged.groupBy("student_id", "program_id", "exam_date")
+               .agg(F.sum("n_attempts").alias("n_attempts"), F.sum("n_passes").alias("n_passes"),
+                    F.coalesce(F.sum("new_course"), F.lit(0)).alias("n_new_courses")))
+    student = Window.partitionBy("student_id", "program_id")
+    running = student.orderBy("exam_date").rowsBetween(Window.unboundedPreceding,
+                                                       Window.currentRow)
+    return per_day.select(
+        "student_id", "program_id", "exam_date",
+        F.datediff("exam_date", F.min("exam_date").over(student)).alias("days_since_first"),
+        "n_attempts", "n_passes",
+        F.sum("n_attempts").over(running).alias("cum_attempts"),
+        F.sum("n_passes").over(running).alias("cum_passes"),
+        F.sum("n_new_courses").over(running).alias("courses_passed"))

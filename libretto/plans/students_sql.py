@@ -173,3 +173,41 @@ FROM ranked GROUP BY program_name
 """
 
 REFERENCE_SQL["fast_furious_distribution"] = FAST_FURIOUS_DISTRIBUTION_SQL
+
+TIME_TO_DEGREE_PROGRESS_SQL = f"""
+WITH {SESSIONS_CLEAN},
+sat AS (
+  SELECT e.student_id, s.program_id, s.activity_id, s.exam_date, e.passed
+  FROM enrollments e JOIN sessions_clean s ON e.session_id = s.session_id
+  WHERE (e.passed = 1 OR e.failed = 1) AND e.student_id IS NOT NULL AND s.exam_date IS NOT NULL
+), first_pass AS (
+  SELECT student_id, program_id, activity_id, min(exam_date) AS day
+  FROM sat WHERE passed = 1 GROUP BY 1, 2, 3
+), days AS (
+  SELECT student_id, program_id, exam_date, count(*) AS n_attempts,
+         count(CASE WHEN passed = 1 THEN 1 END) AS n_passes
+  FROM sat GROUP BY 1, 2, 3
+), progress AS (
+  SELECT d.*,
+         (SELECT count(*) FROM first_pass f
+           WHERE f.student_id = d.student_id AND f.program_id = d.program_id
+             AND f.day <= d.exam_date) AS courses_passed,
+         (SELECT sum(x.n_attempts) FROM days x
+           WHERE x.student_id = d.student_id AND x.program_id = d.program_id
+             AND x.exam_date <= d.exam_date) AS cum_attempts,
+         (SELECT sum(x.n_passes) FROM days x
+           WHERE x.student_id = d.student_id AND x.program_id = d.program_id
+             AND x.exam_date <= d.exam_date) AS cum_passes,
+         (SELECT min(x.exam_date) FROM days x
+           WHERE x.student_id = d.student_id AND x.program_id = d.program_id) AS first_day
+  FROM days d
+)
+SELECT student_id, program_id, exam_date,
+       CAST(date_diff('day', first_day, exam_date) AS INTEGER) AS days_since_first,
+       CAST(n_attempts AS BIGINT) AS n_attempts, CAST(n_passes AS BIGINT) AS n_passes,
+       CAST(cum_attempts AS BIGINT) AS cum_attempts, CAST(cum_passes AS BIGINT) AS cum_passes,
+       CAST(courses_passed AS BIGINT) AS courses_passed
+FROM progress
+"""
+
+REFERENCE_SQL["time_to_degree_progress"] = TIME_TO_DEGREE_PROGRESS_SQL

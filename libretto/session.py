@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# The private local folder chosen when no shared folder is configured. Core
+# settings cannot change on a running session, so the choice is kept here.
+LOCAL_DIR_CONF = "libretto.localWorkDir"
 
 # Settings the jobs are written for. Adaptive execution re-plans joins from
 # runtime sizes and splits skewed shuffle partitions; the rest are defaults
@@ -42,7 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
     on a cluster an unset value is an error, because a machine-local folder
     would not survive the loss of an executor.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_DIR_CONF, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if value:
@@ -53,7 +56,7 @@ def shared_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
             "(HDFS, object store) before running jobs that write tables")
     value = tempfile.mkdtemp(prefix="libretto-")
-    spark.conf.set(CHECKPOINT_CONF, value)
+    spark.conf.set(LOCAL_DIR_CONF, value)
     spark.sparkContext.setCheckpointDir(value)
     return value
 
