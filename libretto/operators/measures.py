@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from libretto.functions.numeric import ratio, ratio_half_up
@@ -230,16 +230,19 @@ def failure_counts(rows: DataFrame) -> DataFrame:
     """Failures per (program name, course name, student) for students who have
     a graded pass in any row.
 
-    Rows are reduced per group first; the qualifying students come from the
-    same reduced table (one shuffle, reused), and a semi-join keeps their
-    groups. Neither step gathers a student's rows in one place.
+    Rows are hash-partitioned by student once. The per-group reduction and a
+    window over each student's groups (does any of them hold a graded pass?)
+    both key on the student, so they run inside those partitions without
+    another shuffle or a self-join. A student's groups are few, bounded by
+    the course list, so no window partition grows with the data.
     """
-    per_group = (rows.groupBy("program_name", "activity_name", "student_id")
+    per_group = (rows.repartition("student_id")
+                     .groupBy("program_name", "activity_name", "student_id")
                      .agg(F.count_if("is_failure").alias("failures"),
                           F.max(F.col("is_graded_pass").cast("int")).alias("has_pass")))
-    passers = per_group.where(F.col("has_pass") == 1).select("student_id").distinct()
-    return (per_group.where(F.col("failures") > 0)
-                     .join(passers, "student_id", "left_semi")
+    student_passed = F.max("has_pass").over(Window.partitionBy("student_id"))
+    return (per_group.withColumn("student_passed", student_passed)
+                     .where((F.col("failures") > 0) & (F.col("student_passed") == 1))
                      .select("program_name", "activity_name", "student_id", "failures"))
 
 
