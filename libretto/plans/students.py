@@ -14,6 +14,7 @@ from libretto.operators.order_stats import nearest_rank
 from libretto.operators.prepare import dated_sessions
 from libretto.operators.ranking import top_k_per_group
 from libretto.plans.reports import student_pace_rows
+from libretto.session import shared_dir
 from libretto.sources.tables import StarTables
 
 
@@ -157,9 +158,14 @@ def fast_furious_distribution(star: StarTables) -> DataFrame:
     """Per program name: how many fast-and-furious students and how their pace spreads.
 
     The median is exact (nearest rank) but found without sorting a whole
-    program's students in one task: see ``operators.order_stats``.
+    program's students in one task: see ``operators.order_stats``. That
+    operator reads the pace table several times, so the table (one row per
+    student) is computed once and kept with a reliable checkpoint instead of
+    re-reading and re-shuffling every sign-up on each pass.
     """
-    pace = student_pace_rows(star).select("program_name", F.col("pace_exact").alias("pace"))
+    shared_dir(star.enrollments.sparkSession)
+    pace = (student_pace_rows(star).select("program_name", F.col("pace_exact").alias("pace"))
+            .checkpoint())
     spread = (pace.groupBy("program_name")
               .agg(F.count(F.lit(1)).alias("n_students"), F.avg("pace").alias("avg_pace"),
                    F.min("pace").alias("min_pace"), F.max("pace").alias("max_pace")))
