@@ -247,11 +247,17 @@ def failure_counts(rows: DataFrame) -> DataFrame:
 
 
 def failures_of_passers(star: StarTables) -> DataFrame:
-    """Failed sign-ups (rows, repeats kept) of students with a graded pass anywhere."""
-    rows = named_outcomes(star)
-    passers = rows.where("is_graded_pass").select("student_id").distinct()
-    return (rows.where("is_failure")
-                .join(passers, "student_id", "left_semi")
+    """Failed sign-ups (rows, repeats kept) of students with a graded pass anywhere.
+
+    Rows are hash-partitioned by student and a window over each student's
+    rows says whether any is a graded pass, so the rows are read and
+    shuffled once, with no self-join. A student's rows are few.
+    """
+    rows = named_outcomes(star).repartition("student_id")
+    student_passed = F.max(F.col("is_graded_pass").cast("int")).over(
+        Window.partitionBy("student_id"))
+    return (rows.withColumn("student_passed", student_passed)
+                .where(F.col("is_failure") & (F.col("student_passed") == 1))
                 .select("session_id", "student_id", "program_name", "activity_name"))
 
 

@@ -66,7 +66,12 @@ def hardest_exams_by_academic_year(star: StarTables, min_rows: int = 10,
 
 
 def activity_pass_rate_trend(star: StarTables) -> DataFrame:
-    """Per course code and academic year, its pass rate beside the previous year's."""
+    """Per course code and academic year, its pass rate beside the previous year's.
+
+    The previous year's rate comes from a window over the course's yearly
+    rows (bounded by the calendar), taken only when that row is exactly one
+    year earlier.
+    """
     per_sitting = sitting_outcomes(star.enrollments).select("session_id", "n_passed", "n_enrolled")
     sessions = _dated(star).withColumn("academic_year", academic_year("exam_date"))
     rates = (per_sitting.join(sessions, "session_id")
@@ -74,10 +79,9 @@ def activity_pass_rate_trend(star: StarTables) -> DataFrame:
              .agg(F.sum("n_passed").alias("n_passed"), F.sum("n_enrolled").alias("n_enrolled"))
              .select("program_id", "activity_id", "academic_year",
                      ratio("n_passed", "n_enrolled").alias("pass_rate")))
-    previous = rates.select("program_id", "activity_id",
-                            (F.col("academic_year") + 1).alias("academic_year"),
-                            F.col("pass_rate").alias("prev_pass_rate"))
-    return (rates.join(previous, ["program_id", "activity_id", "academic_year"], "left")
+    before = Window.partitionBy("program_id", "activity_id").orderBy("academic_year")
+    adjacent = F.lag("academic_year").over(before) == F.col("academic_year") - 1
+    return (rates.withColumn("prev_pass_rate", F.when(adjacent, F.lag("pass_rate").over(before)))
                  .withColumn("change", F.col("pass_rate") - F.col("prev_pass_rate")))
 
 
@@ -116,17 +120,21 @@ def pass_rate_by_nationality(star: StarTables) -> DataFrame:
 # ------------------------------------------------------- calendar and load
 
 def monthly_signups_with_change(star: StarTables) -> DataFrame:
-    """Sign-ups per program and exam month, with the previous calendar month's count."""
+    """Sign-ups per program and exam month, with the previous calendar month's count.
+
+    The previous month comes from the row before in a window over the
+    program's monthly counts (bounded by the calendar), taken only when it is
+    exactly one month earlier, so the monthly counts are computed once.
+    """
     per_sitting = sitting_outcomes(star.enrollments).select("session_id", "n_rows")
     sessions = _dated(star).where(F.col("program_id").isNotNull())
     counts = (per_sitting.join(sessions, "session_id")
               .groupBy("program_id", F.trunc("exam_date", "month").alias("month"))
               .agg(F.sum("n_rows").alias("signups")))
-    previous = counts.select("program_id", F.add_months("month", 1).alias("month"),
-                             F.col("signups").alias("prev_signups"))
-    return (counts.join(previous, ["program_id", "month"], "left")
-                  .select("program_id", "month", "signups",
-                          F.coalesce("prev_signups", F.lit(0)).alias("prev_signups"))
+    before = Window.partitionBy("program_id").orderBy("month")
+    adjacent = F.lag("month").over(before) == F.add_months("month", -1)
+    prev = F.when(adjacent, F.lag("signups").over(before)).otherwise(F.lit(0))
+    return (counts.select("program_id", "month", "signups", prev.alias("prev_signups"))
                   .withColumn("change", F.col("signups") - F.col("prev_signups")))
 
 
@@ -214,25 +222,22 @@ def outlier_sittings(star: StarTables, min_graded: int = 5) -> DataFrame:
 
     Course statistics come from per-sitting sums of grades and squared
     grades, which are exact integers, so the variance is computed without
-    cancellation error.
+    cancellation error. Course totals are window sums over the course's sitting rows, so the
+    per-sitting sums are computed once and need no join back.
     """
     per_sitting = sitting_grades(star.enrollments)
     sessions = star.sessions.select("session_id", "program_id", "activity_id")
-    rows = per_sitting.join(sessions, "session_id")
-    course = (rows.groupBy("program_id", "activity_id")
-              .agg(F.sum("n_graded").alias("cn"), F.sum("sum_grade").alias("cs"),
-                   F.sum("sum_sq_grade").alias("css"))
-              .select("program_id", "activity_id",
-                      (F.col("cs") / F.col("cn")).alias("course_mean"),
-                      F.sqrt((F.col("cn") * F.col("css") - F.col("cs") * F.col("cs"))
-                             .cast("double") / (F.col("cn") * F.col("cn")).cast("double"))
-                      .alias("course_sd")))
+    course = Window.partitionBy("program_id", "activity_id")
+    cn, cs, css = (F.sum(c).over(course) for c in ("n_graded", "sum_grade", "sum_sq_grade"))
+    rows = (per_sitting.join(sessions, "session_id")
+            .select("session_id", "program_id", "activity_id", "n_graded", "sum_grade",
+                    (cs / cn).alias("course_mean"),
+                    F.sqrt((cn * css - cs * cs).cast("double") / (cn * cn).cast("double"))
+                    .alias("course_sd")))
     sittings = (rows.where(F.col("n_graded") >= min_graded)
-                .select("session_id", "program_id", "activity_id", "n_graded",
-                        (F.col("sum_grade") / F.col("n_graded")).alias("sitting_mean")))
-    joined = sittings.join(course, ["program_id", "activity_id"])
+                .withColumn("sitting_mean", F.col("sum_grade") / F.col("n_graded")))
     diff = F.col("sitting_mean") - F.col("course_mean")
-    return (joined.where((F.col("course_sd") > 0) & (F.abs(diff) > F.col("course_sd")))
+    return (sittings.where((F.col("course_sd") > 0) & (F.abs(diff) > F.col("course_sd")))
             .select("session_id", "program_id", "activity_id", "n_graded", "sitting_mean",
                     "course_mean", "course_sd", (diff / F.col("course_sd")).alias("z")))
 

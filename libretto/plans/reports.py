@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from libretto.functions.dates import exam_year
@@ -151,10 +151,20 @@ def grade_ranking_star(star: StarTables, highest: bool = True, k: int = 3,
 def grade_ranking_wide(facts: DataFrame, highest: bool = True, k: int = 3,
                        min_activities: int = 6) -> DataFrame:
     """Per program code with enough courses in the wide table, the ``k`` course
-    codes with the highest (or lowest) unrounded mean passing grade."""
-    eligible = eligible_programs(facts, min_activities)
-    grades = wide_activity_grades(facts).join(eligible.select("program_id"), "program_id",
-                                              "left_semi")
+    codes with the highest (or lowest) unrounded mean passing grade.
+
+    One aggregation per (program, course) over all rows yields both the
+    graded-pass sums and, as a window count over the program's courses, the
+    number of distinct courses that decides eligibility.
+    """
+    g = graded_pass()
+    courses = (facts.groupBy("program_id", "activity_id")
+               .agg(F.count_if(g).alias("n_graded"),
+                    F.sum(F.when(g, F.col("grade").cast("long"))).alias("sum_grade")))
+    n_courses = F.count("activity_id").over(Window.partitionBy("program_id"))
+    grades = (courses.withColumn("n_activities", n_courses)
+              .where((F.col("n_activities") >= min_activities) & (F.col("n_graded") > 0))
+              .withColumn("avg_grade", ratio("sum_grade", "n_graded")))
     return (top_grades(grades, k, highest).orderBy("program_id", "rank")
             .select("program_id", "activity_id", "avg_grade"))
 
