@@ -108,6 +108,9 @@ def cohort_activity_by_year(star: StarTables) -> DataFrame:
 
     A student's attempt years are bounded by the fixed calendar span, so
     collecting them per student stays small however many attempts there are.
+    Every student is active in their own cohort year, so a cohort's size is
+    its count in that year, read with a window over the few (cohort, year)
+    rows instead of a second pass over the attempts.
     """
     years = (_attempt_rows(star).groupBy("student_id")
              .agg(F.collect_set(exam_year("exam_date")).alias("years")))
@@ -115,9 +118,9 @@ def cohort_activity_by_year(star: StarTables) -> DataFrame:
                           F.explode("years").alias("exam_year"))
     counts = active.groupBy("cohort_year", "exam_year").agg(
         F.count(F.lit(1)).alias("active_students"))
-    sizes = years.groupBy(F.array_min("years").alias("cohort_year")).agg(
-        F.count(F.lit(1)).alias("cohort_size"))
-    return (counts.join(sizes, "cohort_year")
+    own_year = F.when(F.col("exam_year") == F.col("cohort_year"), F.col("active_students"))
+    cohort_size = F.max(own_year).over(Window.partitionBy("cohort_year"))
+    return (counts.withColumn("cohort_size", cohort_size)
             .select("cohort_year", "exam_year", "cohort_size", "active_students",
                     ratio("active_students", "cohort_size").alias("active_share")))
 
