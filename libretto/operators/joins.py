@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from libretto.sources.schemas import DIMENSION_ROW_BOUND
 
+# Verdicts of the size check, per session. A key names the plan and the
+# exact files it reads, so a table that gains or loses files is counted again.
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _plan_key(df: DataFrame, max_rows: int) -> tuple:
+    session = df.sparkSession
+    return (id(session), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_BOUND) -> DataFrame:
     """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
@@ -14,7 +23,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_BOUND) -> Dat
     The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
     the table is unexpectedly large; in that case the frame is returned as is
     and the planner (with adaptive execution) picks a shuffle join instead.
-    Programs and courses are fixed-size lists and always pass.
+    Programs and courses are fixed-size lists and always pass. The verdict is
+    kept for the session per plan and input file set, so jobs that join the
+    same dimension do not count it again.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = _plan_key(df, max_rows)
+    fits = _CHECKED.get(key)
+    if fits is None:
+        fits = _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if fits else df

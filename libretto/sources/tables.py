@@ -11,7 +11,7 @@ still prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,34 +65,66 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(f"{root.rstrip('/')}/{name}[.]parquet")
 
 
-@dataclass(frozen=True)
 class StarTables:
-    """The five normalized tables."""
+    """The five normalized tables.
 
-    programs: DataFrame
-    activities: DataFrame
-    students: DataFrame
-    sessions: DataFrame
-    enrollments: DataFrame
+    Tables may be given as DataFrames or read on first use through
+    ``reader`` (a function of the table's file name), so a job reads the
+    schema and file listing only of the tables it touches.
+    """
+
+    FILES = {"programs": "programs", "activities": "activities", "students": "students",
+             "sessions": "exam_sessions", "enrollments": "enrollments"}
+
+    def __init__(self, programs: DataFrame | None = None, activities: DataFrame | None = None,
+                 students: DataFrame | None = None, sessions: DataFrame | None = None,
+                 enrollments: DataFrame | None = None,
+                 reader: Callable[[str], DataFrame] | None = None) -> None:
+        self._tables = {"programs": programs, "activities": activities, "students": students,
+                        "sessions": sessions, "enrollments": enrollments}
+        self._reader = reader
+
+    def _table(self, name: str) -> DataFrame:
+        df = self._tables[name]
+        if df is None:
+            if self._reader is None:
+                raise ValueError(f"star table {name!r} was not given")
+            df = self._tables[name] = self._reader(self.FILES[name])
+        return df
+
+    @property
+    def programs(self) -> DataFrame:
+        return self._table("programs")
+
+    @property
+    def activities(self) -> DataFrame:
+        return self._table("activities")
+
+    @property
+    def students(self) -> DataFrame:
+        return self._table("students")
+
+    @property
+    def sessions(self) -> DataFrame:
+        return self._table("sessions")
+
+    @property
+    def enrollments(self) -> DataFrame:
+        return self._table("enrollments")
+
+    def _with(self, name: str, df: DataFrame) -> "StarTables":
+        return StarTables(**{**self._tables, name: df}, reader=self._reader)
 
     def with_sessions(self, sessions: DataFrame) -> "StarTables":
-        return StarTables(self.programs, self.activities, self.students,
-                          sessions, self.enrollments)
+        return self._with("sessions", sessions)
 
     def with_enrollments(self, enrollments: DataFrame) -> "StarTables":
-        return StarTables(self.programs, self.activities, self.students,
-                          self.sessions, enrollments)
+        return self._with("enrollments", enrollments)
 
 
 def load_star(spark: SparkSession, root: str) -> StarTables:
-    """Read the five star tables under ``root``."""
-    return StarTables(
-        programs=read_table(spark, root, "programs"),
-        activities=read_table(spark, root, "activities"),
-        students=read_table(spark, root, "students"),
-        sessions=read_table(spark, root, "exam_sessions"),
-        enrollments=read_table(spark, root, "enrollments"),
-    )
+    """The five star tables under ``root``, each read on first use."""
+    return StarTables(reader=lambda name: read_table(spark, root, name))
 
 
 def load_wide(spark: SparkSession, root: str) -> DataFrame:

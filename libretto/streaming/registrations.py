@@ -25,7 +25,7 @@ from libretto.operators.prepare import dated_sessions, denormalize
 from libretto.plans.registrations import merge_outcomes
 from libretto.sources.schemas import DENORMALIZED
 from libretto.sources.sinks import latest_snapshot, publish, read_published
-from libretto.sources.tables import StarTables, load_star, read_table, stream_table
+from libretto.sources.tables import load_star, read_table, stream_table
 
 LATE_AFTER_DAYS = 90
 
@@ -103,8 +103,7 @@ def incremental_denormalize(spark: SparkSession, data_dir: str, output: str,
     """Append the wide rows of enrollment files not processed by earlier runs."""
     star = load_star(spark, data_dir)
     arrivals = stream_table(spark, data_dir, "enrollments", max_files_per_trigger)
-    wide = denormalize(StarTables(star.programs, star.activities, star.students,
-                                  star.sessions, arrivals))
+    wide = denormalize(star.with_enrollments(arrivals))
     _run(wide.writeStream.format("parquet").option("path", output).outputMode("append"),
          checkpoint)
     return spark.read.schema(DENORMALIZED).parquet(output)
