@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from libretto.sources.schemas import DIMENSION_ROW_BOUND
 
-# Verdicts of the size check, per session. A key names the plan and the
+# Outcomes of the size check, per session. A key names the plan and the
 # exact files it reads, so a table that gains or loses files is counted again.
 _CHECKED: dict[tuple, bool] = {}
 
@@ -23,7 +23,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_BOUND) -> Dat
     The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
     the table is unexpectedly large; in that case the frame is returned as is
     and the planner (with adaptive execution) picks a shuffle join instead.
-    Programs and courses are fixed-size lists and always pass. The verdict is
+    Programs and courses are fixed-size lists and always pass. The outcome is
     kept for the session per plan and input file set, so jobs that join the
     same dimension do not count it again.
     """
