@@ -442,3 +442,8 @@ def course_grade_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_degree_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     from libretto.plans import students
     return students.time_to_degree_progress(load_star(spark, data_dir))
+
+
+def no_show_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from libretto.plans import analytics
+    return analytics.no_show_rate(load_star(spark, data_dir))

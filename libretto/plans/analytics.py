@@ -378,3 +378,27 @@ def course_grade_inflation(star: StarTables) -> DataFrame:
     return sums.select("program_id", "activity_id", "n_years", "first_year", "last_year",
                        "n_graded", "first_avg_grade", "last_avg_grade",
                        F.when(F.col("n_years") >= 2, slope).alias("grade_slope"))
+
+
+def no_show_rate(star: StarTables) -> DataFrame:
+    """Per program and course code and academic year: sign-ups marked enrolled,
+    how many of them the student did not sit (neither passed nor failed), how
+    many have no recorded outcome at all, and the no-show share, to size rooms
+    and invigilation for the students who actually come.
+
+    Sign-ups are reduced per sitting before the sittings are joined, so a
+    very large sitting is one row before any shuffle.
+    """
+    enrolled = F.col("enrolled") == 1
+    no_show = enrolled & (F.col("passed") == 0) & (F.col("failed") == 0)
+    unknown = enrolled & F.col("passed").isNull() & F.col("failed").isNull()
+    per_sitting = star.enrollments.groupBy("session_id").agg(
+        F.count_if(enrolled).alias("n_enrolled"), F.count_if(no_show).alias("n_no_show"),
+        F.count_if(unknown).alias("n_unknown"))
+    sessions = _dated(star).select("session_id", "program_id", "activity_id",
+                                   academic_year("exam_date").alias("academic_year"))
+    return (per_sitting.join(sessions, "session_id")
+            .groupBy("program_id", "activity_id", "academic_year")
+            .agg(F.sum("n_enrolled").alias("n_enrolled"), F.sum("n_no_show").alias("n_no_show"),
+                 F.sum("n_unknown").alias("n_unknown"))
+            .withColumn("no_show_rate", ratio("n_no_show", "n_enrolled")))

@@ -306,3 +306,20 @@ JOIN yearly l ON l.program_id = c.program_id AND l.activity_id = c.activity_id
 """
 
 REFERENCE_SQL["course_grade_inflation"] = COURSE_GRADE_INFLATION_SQL
+
+NO_SHOW_RATE_SQL = f"""
+WITH {SESSIONS_CLEAN}
+SELECT s.program_id, s.activity_id, {academic_year('s.exam_date')} AS academic_year,
+       CAST(count(CASE WHEN e.enrolled = 1 THEN 1 END) AS BIGINT) AS n_enrolled,
+       CAST(count(CASE WHEN e.enrolled = 1 AND e.passed = 0 AND e.failed = 0 THEN 1 END)
+            AS BIGINT) AS n_no_show,
+       CAST(count(CASE WHEN e.enrolled = 1 AND e.passed IS NULL AND e.failed IS NULL THEN 1 END)
+            AS BIGINT) AS n_unknown,
+       {ratio("count(CASE WHEN e.enrolled = 1 AND e.passed = 0 AND e.failed = 0 THEN 1 END)",
+              "count(CASE WHEN e.enrolled = 1 THEN 1 END)")} AS no_show_rate
+FROM enrollments e JOIN sessions_clean s ON e.session_id = s.session_id
+WHERE s.exam_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+REFERENCE_SQL["no_show_rate"] = NO_SHOW_RATE_SQL
