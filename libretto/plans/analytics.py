@@ -144,10 +144,11 @@ def exam_day_load(star: StarTables) -> DataFrame:
     days = (sessions.groupBy("exam_date")
             .agg(F.count_distinct("session_id").alias("n_sittings"),
                  F.count_distinct("program_id").alias("n_programs")))
-    per_student_day = (star.enrollments.groupBy("session_id", "student_id")
-                       .agg(F.count(F.lit(1)).alias("n"))
+    # The day is attached per sign-up and the rows grouped by (day, student):
+    # the group key spreads even a very large sitting over its students.
+    per_student_day = (star.enrollments.select("session_id", "student_id")
                        .join(sessions.select("session_id", "exam_date"), "session_id")
-                       .groupBy("exam_date", "student_id").agg(F.sum("n").alias("n")))
+                       .groupBy("exam_date", "student_id").agg(F.count(F.lit(1)).alias("n")))
     load = (per_student_day.groupBy("exam_date")
             .agg(F.sum("n").alias("n_signups"), F.count("student_id").alias("n_students")))
     return (days.join(load, "exam_date", "left")
