@@ -92,10 +92,17 @@ def trial_and_error_by_date(star: StarTables, k: int = 3) -> DataFrame:
 
 
 def student_same_day_conflicts(star: StarTables) -> DataFrame:
-    """Students signed up to two or more different courses on one day."""
+    """Students signed up to two or more different courses on one day.
+
+    Sign-ups are hash-partitioned by (student, day) once; both the per-course
+    and the per-day counts key on it, so they need no further shuffle, and one
+    student's sign-ups on one day are few.
+    """
     rows = (enrollment_sessions(star)
             .where(F.col("student_id").isNotNull() & F.col("exam_date").isNotNull()
-                   & F.col("activity_id").isNotNull()))
+                   & F.col("activity_id").isNotNull())
+            .select("student_id", "exam_date", "activity_id")
+            .repartition("student_id", "exam_date"))
     per_course = (rows.groupBy("student_id", "exam_date", "activity_id")
                   .agg(F.count(F.lit(1)).alias("n")))
     return (per_course.groupBy("student_id", "exam_date")
