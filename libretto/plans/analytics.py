@@ -326,11 +326,14 @@ def retake_success_by_attempt(star: StarTables) -> DataFrame:
 
     Attempts are reduced to one row per (student, course, sitting) first;
     a student's sittings of one course are few, so the numbering window is
-    small whatever the data volume.
+    small whatever the data volume. Partitioning the attempts by student once
+    serves both the reduction and the numbering window.
     """
     sessions = _dated(star)
     per_sitting = (star.enrollments.where(attempt() & F.col("student_id").isNotNull())
+                   .select("session_id", "student_id", "passed")
                    .join(sessions, "session_id")
+                   .repartition("student_id")
                    .groupBy("student_id", "program_id", "activity_id", "session_id", "exam_date")
                    .agg(F.max(is_one("passed").cast("int")).alias("passed")))
     order = (Window.partitionBy("student_id", "program_id", "activity_id")

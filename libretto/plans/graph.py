@@ -21,7 +21,8 @@ def course_transition_counts(star: StarTables) -> DataFrame:
 
     Each student's first pass per course is found by aggregation, so the
     per-student window that links consecutive courses sees one row per
-    course the student passed, a number bounded by the course list.
+    course the student passed, a number bounded by the course list. Passes
+    are hash-partitioned by student once, which serves both steps.
     """
     sessions = (dated_sessions(star.sessions).where(F.col("exam_date").isNotNull()
                                                      & F.col("activity_id").isNotNull())
@@ -29,6 +30,7 @@ def course_transition_counts(star: StarTables) -> DataFrame:
     firsts = (star.enrollments.where(graded_pass() & F.col("student_id").isNotNull())
               .select("session_id", "student_id")
               .join(sessions, "session_id")
+              .repartition("student_id")
               .groupBy("student_id", "activity_id")
               .agg(F.min("exam_date").alias("first_pass")))
     order = Window.partitionBy("student_id").orderBy("first_pass", "activity_id")

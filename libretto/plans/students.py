@@ -58,9 +58,14 @@ def attempts_before_first_pass(star: StarTables) -> DataFrame:
     sittings dated strictly before it.
 
     Attempts are reduced to one row per sitting first, so the window over a
-    (student, course) sees at most one row per sitting of that course.
+    (student, course) sees at most one row per sitting of that course. The
+    attempts are hash-partitioned by student once, which serves the
+    reduction, the window and the final count without another shuffle.
     """
     per_sitting = (_attempt_rows(star)
+                   .select("student_id", "program_id", "activity_id", "session_id",
+                           "exam_date", "passed", "failed")
+                   .repartition("student_id")
                    .groupBy("student_id", "program_id", "activity_id", "session_id", "exam_date")
                    .agg(F.max(is_one("passed").cast("int")).alias("has_pass"),
                         F.max(is_one("failed").cast("int")).alias("has_fail")))
