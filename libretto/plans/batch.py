@@ -13,7 +13,7 @@ from libretto.sources.tables import load_star, load_wide
 
 # Reports are independent Spark jobs; submitting a few at once lets small
 # ones fill the cluster while large ones run.
-CONCURRENT_REPORTS = 4
+CONCURRENT_REPORTS = 8
 
 
 def run_exam_reports(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
