@@ -3,10 +3,10 @@ profiles and dropout risk.
 
 Features come from each student's and course's history strictly before the
 day being scored, so nothing from the day itself or later leaks in.
-History is accumulated with running windows over rows already reduced to
-one per (student, day), (course, day) or (student, course, day): the
-calendar span is fixed, so every window partition is bounded by the number
-of exam days, however many sign-ups a student or course has.
+Student histories are running windows over one student's attempts, which
+are few; course histories run over rows already reduced to one per
+(course, day), so a course's window partition is bounded by the number of
+exam days however many sign-ups the course has.
 """
 
 from __future__ import annotations
@@ -69,19 +69,39 @@ def _smoothed(passes: str, attempts: str) -> Column:
     return (F.col(passes) + 1.0) / (F.col(attempts) + 2.0)
 
 
+def _prior_totals(window: Window, prefix: str) -> list[Column]:
+    """Attempts, passes and passing-grade totals over ``window`` (earlier days)."""
+    return [F.count(F.lit(1)).over(window).alias(f"{prefix}_attempts"),
+            F.coalesce(F.sum("label").over(window), F.lit(0)).alias(f"{prefix}_passes"),
+            F.count("pass_grade").over(window).alias(f"{prefix}_graded"),
+            F.coalesce(F.sum("pass_grade").over(window), F.lit(0))
+             .alias(f"{prefix}_grade_sum")]
+
+
 def pass_features(star: StarTables) -> DataFrame:
-    """One row per attempt with history features and the observed outcome."""
-    rows = _attempt_rows(star)
-    student = _history(rows, ["student_id"], "student")
+    """One row per attempt with history features and the observed outcome.
+
+    Student and retake histories are range windows over the day number
+    (earlier days only) inside one hash partitioning by student, so they need
+    no further shuffle and no join back; a student's attempts are few. The
+    course history is reduced per (course, day) first, since one course can
+    hold a large share of all attempts, and joined back on (course, day); that
+    table is bounded by the course list and the calendar.
+    """
+    rows = (_attempt_rows(star).withColumn("day", F.unix_date("exam_date"))
+            .repartition("student_id"))
+    earlier = (Window.unboundedPreceding, -1)
+    student = Window.partitionBy("student_id").orderBy("day").rangeBetween(*earlier)
+    retake = (Window.partitionBy("student_id", "program_id", "activity_id").orderBy("day")
+              .rangeBetween(*earlier))
+    with_student = rows.select("*", *_prior_totals(student, "student"),
+                               *_prior_totals(retake, "retake"))
     course = _history(rows, ["program_id", "activity_id"], "course")
-    retake = _history(rows, ["student_id", "program_id", "activity_id"], "retake")
     programs = bounded_broadcast(star.programs.select("program_id", "degree_type"))
     students = star.students.select("student_id", "gender")
-    return (rows.join(student, ["student_id", "exam_date"])
+    return (with_student.join(students, "student_id", "left")
             .join(course, ["program_id", "activity_id", "exam_date"])
-            .join(retake, ["student_id", "program_id", "activity_id", "exam_date"])
             .join(programs, "program_id", "left")
-            .join(students, "student_id", "left")
             .select("session_id", "student_id", "program_id", "activity_id", "exam_date",
                     "label", "student_attempts", "retake_attempts",
                     _smoothed("student_passes", "student_attempts").alias("student_rate"),
