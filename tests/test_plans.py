@@ -94,3 +94,18 @@ def test_rank_cut_sizes_and_scores(spark, sf001):
         assert max(r["count"] for r in counts) <= k
     scores = [r["avg_failures"] for r in jobs.trial_and_error_wide(spark, sf001).collect()]
     assert min(scores) >= 1.0
+
+
+@pytest.mark.parametrize("name", ["time_to_degree_progress", "failures_per_student",
+                                  "failures_of_passers", "attempts_before_first_pass",
+                                  "retake_success_by_attempt", "course_transition_counts",
+                                  "student_same_day_conflicts"])
+def test_student_chains_shuffle_sign_ups_once(spark, sf001, name):
+    """Every step after the partitioning by student reuses it: one exchange
+    keyed on the student, and no other exchange below it."""
+    text = plan_text(getattr(jobs, name)(spark, sf001))
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    keyed = [line for line in exchanges if "hashpartitioning(student_id" in line]
+    assert len(keyed) == 1, exchanges
+    depth = keyed[0].index("Exchange")
+    assert all(line.index("Exchange") <= depth for line in exchanges), exchanges
