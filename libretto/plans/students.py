@@ -31,9 +31,12 @@ def student_career_summary(star: StarTables) -> DataFrame:
     and last attempt day.
 
     Rows are first reduced per (student, program), which also yields the
-    distinct program count without a separate distinct aggregation.
+    distinct program count without a separate distinct aggregation. Sign-ups
+    are hash-partitioned by student once, so both reductions run inside those
+    partitions.
     """
-    rows = enrollment_sessions(star).where(F.col("student_id").isNotNull())
+    rows = (enrollment_sessions(star).where(F.col("student_id").isNotNull())
+            .repartition("student_id"))
     a, g = attempt(), graded_pass()
     attempt_day = F.when(a, F.col("exam_date"))
     per_program = (rows.groupBy("student_id", "program_id")
@@ -156,8 +159,13 @@ def top_students_by_program(star: StarTables, min_passes: int = 4, k: int = 10)
 
 
 def program_switchers(star: StarTables) -> DataFrame:
-    """Students whose attempts span two or more programs, with first and latest program."""
-    rows = _attempt_rows(star).where(F.col("program_id").isNotNull())
+    """Students whose attempts span two or more programs, with first and latest program.
+
+    Attempts are hash-partitioned by student once; the per-program and the
+    per-student reductions both run inside those partitions.
+    """
+    rows = (_attempt_rows(star).where(F.col("program_id").isNotNull())
+            .select("student_id", "program_id", "exam_date").repartition("student_id"))
     per_program = (rows.groupBy("student_id", "program_id")
                    .agg(F.min("exam_date").alias("first_day"), F.max("exam_date").alias("last_day")))
     return (per_program.groupBy("student_id")

@@ -99,7 +99,8 @@ def test_rank_cut_sizes_and_scores(spark, sf001):
 @pytest.mark.parametrize("name", ["time_to_degree_progress", "failures_per_student",
                                   "failures_of_passers", "attempts_before_first_pass",
                                   "retake_success_by_attempt", "course_transition_counts",
-                                  "student_same_day_conflicts"])
+                                  "student_same_day_conflicts", "student_career_summary",
+                                  "program_switchers"])
 def test_student_chains_shuffle_sign_ups_once(spark, sf001, name):
     """Every step after the partitioning by student reuses it: one exchange
     keyed on the student, and no other exchange below it."""
