@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from libretto.llm.passages import remove_repeated_passages
+from libretto.llm.simhash import simhash_groups
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +18,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed",
                       F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of each document, by SimHash of its four-word shingles."""
+    return simhash_groups(table(spark, data_dir, "documents"), shingle=4, distance=4)
