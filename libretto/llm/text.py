@@ -42,16 +42,19 @@ class Texts:
     """The words of a run of texts.
 
     ``first[i]:first[i + 1]`` are the words of text ``i``; ``starts`` and
-    ``ends`` are their byte positions in ``data``.
+    ``ends`` are their byte positions in ``data``. ``fold`` replaces each byte by
+    another one first, to make letters or blanks equal.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, fold: np.ndarray | None = None):
         column = column.cast(pa.large_string()).fill_null("")
         _, offsets, data = column.buffers()
         offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset:][:len(column) + 1]
         low, high = int(offsets[0]), int(offsets[-1])
         self.data = (np.frombuffer(data, dtype=np.uint8)[low:high] if high > low
                      else np.zeros(0, dtype=np.uint8))
+        if fold is not None:
+            self.data = fold[self.data]
         self.offsets = offsets - low
         inside = ~BLANK[self.data]
         cuts = self.offsets[self.offsets < len(inside)]
