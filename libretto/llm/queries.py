@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from libretto.llm.decontamination import find_benchmark_items
+from libretto.llm.mixing import balanced_weights, mix_sources
 from libretto.llm.passages import remove_repeated_passages
 from libretto.llm.simhash import simhash_groups
+from libretto.llm.toxicity import fit_toxicity, score_toxicity
+from libretto.llm.warc import header_field, read_archive, referred_page, write_archive
+from libretto.session import run_id, work_path
+
+#: 1 would keep the sources' own proportions, 0 would make all sources equal.
+BALANCE = 0.9
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +31,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document, by SimHash of its four-word shingles."""
     return simhash_groups(table(spark, data_dir, "documents"), shingle=4, distance=4)
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to a new web archive under the shared folder and read it back."""
+    path = work_path(spark, "archives", run_id())
+    write_archive(table(spark, data_dir, "pages"), path)
+    return read_archive(spark, path).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.substring_index(header_field("WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
+        header_field("WARC-Type").alias("record_type"), referred_page().alias("refers_to"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training order of documents, with large sources held back a little."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source")
+    return mix_sources(docs, balanced_weights(docs, BALANCE)).select(
+        "position", "epoch", "document.doc_id", "document.source")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return find_benchmark_items(table(spark, data_dir, "documents"),
+                                table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from four fifths of the labels."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
