@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from libretto.llm.decontamination import find_benchmark_items
+from libretto.llm.lines import remove_repeated_lines
 from libretto.llm.mixing import balanced_weights, mix_sources
 from libretto.llm.passages import remove_repeated_passages
+from libretto.llm.quality import judge_quality
 from libretto.llm.simhash import simhash_groups
+from libretto.llm.suffixes import passages_by_document, shared_passages
 from libretto.llm.toxicity import fit_toxicity, score_toxicity
+from libretto.llm.training_order import write_training_order
 from libretto.llm.warc import header_field, read_archive, referred_page, write_archive
 from libretto.session import run_id, work_path
 
@@ -56,11 +63,44 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
                                 table(spark, data_dir, "benchmark"))
 
 
+def held_out() -> Column:
+    """A fifth of all documents, whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for each document, learned from four fifths of the labels."""
-    docs = table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
-    return score_toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score",
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out()))
+    return score_toxicity(docs, model).select("document.doc_id", "score").select(
+        "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are of usual quality for their language and source, and why."""
+    return judge_quality(table(spark, data_dir, "documents"))
+
+
+def documents_with_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold passages of 50 words or more that others hold too."""
+    return passages_by_document(shared_passages(table(spark, data_dir, "documents")))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that occur earlier in the corpus."""
+    return remove_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards in training order and list the sequences."""
+    return tokens_in_order(spark, table(spark, data_dir, "documents"))
+
+
+def tokens_in_order(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Write documents as token shards under the shared folder.
+
+    The environment variable TOKENIZER_DIR names the folder of the rank file.
+    """
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    return write_training_order(documents, ranks, work_path(spark, "training", run_id()))

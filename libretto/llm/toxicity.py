@@ -82,13 +82,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The chance that each whole text is toxic: ``doc_id, score``, one row per input row.
+    """The chance that each whole text is toxic: ``document, score``, one row per input row.
 
-    A null text is scored like an empty one. Other columns are ignored.
+    ``document`` holds all columns of the input. A null text is scored like an empty one.
     """
+    rows = documents.select(F.struct("*").alias("document"), F.array_intersect(
+        _terms(F.col("text")), F.lit(model.terms).cast("array<int>")).alias("terms"))
     if model.machine is None:
-        return documents.select("doc_id", F.lit(model.share).alias("score"))
-    rows = documents.select("doc_id", F.array_intersect(
-        _terms(F.col("text")), F.lit(model.terms)).alias("terms"))
+        return rows.select("document", F.lit(model.share).alias("score"))
     return model.machine.transform(_features(rows)).select(
-        "doc_id", vector_to_array("probability")[1].alias("score"))
+        "document", vector_to_array("probability")[1].alias("score"))

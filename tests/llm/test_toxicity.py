@@ -26,7 +26,7 @@ def test_learns_terms_and_pairs(spark):
     model = fit_toxicity(documents, spark.createDataFrame(labels, LABELS).where("doc_id % 5 > 0"))
     found = score_toxicity(documents, model).collect()
     assert len(found) == len(rows) and all(0 <= r.score <= 1 for r in found)
-    scores = {r.doc_id: r.score for r in found}
+    scores = {r.document.doc_id: r.score for r in found}
     assert scores[None] > 0.5 > scores[5001] == scores[5002]
     held_out = [(scores[i] >= 0.5) == bool(t) for i, t, _ in labels[:3000] if i % 5 == 0]
     assert sum(held_out) > 0.97 * len(held_out)
