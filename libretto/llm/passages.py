@@ -1,6 +1,7 @@
 """Removal of passages that an earlier document already holds.
 
-Three steps find every repeat without comparing documents in pairs:
+Whole copies of an earlier text are set aside first, since all of their passages are
+repeats. Three steps find the others without comparing documents in pairs:
 
 1. Each document names short phrases chosen by their content, so two documents
    that share a passage name a phrase inside it. Phrases that recur in several
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from libretto.llm.text import Texts, minimisers, pieces, rolling
+from libretto.llm.text import Texts, minimisers, pieces, rolling, sliding
 
 WINDOW = 50
 PHRASE = 6
@@ -61,11 +62,12 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             line = f" {texts.joined(i).decode('latin-1')} "
             ends = np.fromiter((end - size for end, size in automaton.iter(line)), np.int64)
             at = np.searchsorted(np.cumsum(lengths[a:b]), ends, side="right")
-            n = b - a - window + 1
-            edges = np.zeros(n + 1, dtype=np.int64)
-            np.add.at(edges, np.clip(at + PHRASE - window, 0, n), 1)
-            np.add.at(edges, np.clip(at + 1, 0, n), -1)
-            chosen = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+            own = rolling(hashes[a:b], PHRASE)
+            located = np.full(len(own), np.iinfo(np.uint64).max)
+            located[at] = own[at]
+            # A run can recur only if the phrase that its content selects does.
+            width = window - PHRASE + 1
+            chosen = np.flatnonzero(sliding(located, width) == sliding(own, width))
             values.append(rolling(hashes[a:b], window)[chosen])
             starts.append(chosen)
             rows.append(np.full(len(chosen), i))
@@ -78,15 +80,17 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
 def _removed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         kept, sizes, removed = [], [], []
-        for text, starts in zip(piece.column("text"), piece.column("starts"), strict=True):
-            words = (text.as_py() or "").encode().split()
-            edges = np.zeros(len(words) + 1, dtype=np.int64)
-            if starts.is_valid:
+        for text, copy, starts in zip(piece.column("text"), piece.column("copy"),
+                                      piece.column("starts"), strict=True):
+            own = words = (text.as_py() or "").encode().split()
+            if copy.as_py() and len(words) >= window:
+                own = []
+            elif starts.is_valid:
                 at = starts.values.to_numpy()
+                edges = np.zeros(len(words) + 1, dtype=np.int64)
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + window, -1)
-            keep = np.cumsum(edges[:-1]) == 0
-            own = [words[i] for i in np.flatnonzero(keep)] if starts.is_valid else words
+                own = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
             kept.append(b" ".join(own))
             sizes.append(len(words))
             removed.append(len(words) - len(own))
@@ -108,18 +112,25 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     each other. Other columns are ignored.
     """
     docs = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    without_id, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
     key = "doc_id long, version long"
-    phrases = (docs.where("doc_id is not null")
-               .mapInArrow(partial(_phrases, window=window), f"{key}, phrase binary"))
-    several = [F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")]
-    recurring = phrases.groupBy("phrase").agg(*several).where("earliest < latest")
+    originals = (docs.groupBy("version", F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"))
+                 .select(*KEY, F.lit(False).alias("copy")))
+    distinct = docs.join(originals.select(KEY), KEY)
+    phrases = distinct.select(*KEY, "text").mapInArrow(partial(_phrases, window=window), f"{key}, phrase binary")
+    recurring = (phrases.groupBy("phrase").agg(F.min("doc_id").alias("earliest"),
+                                               F.max("doc_id").alias("latest"))
+                 .where("earliest < latest"))
     wanted = (phrases.join(recurring.select("phrase"), "phrase")
               .groupBy(KEY).agg(F.collect_set("phrase").alias("phrases")))
     windows = docs.join(wanted, KEY).mapInArrow(
         partial(_windows, window=window), f"{key}, passage long, start int")
-    first = windows.groupBy("passage").agg(*several).where("earliest < latest")
+    first = windows.groupBy("passage").agg(F.min("doc_id").alias("earliest"))
     repeats = (windows.join(first, "passage").where("earliest < doc_id")
                .groupBy(KEY).agg(F.collect_set("start").alias("starts")))
-    return docs.join(repeats, KEY, "left").mapInArrow(
+    cuts = (docs.join(originals, KEY, "left").join(repeats, KEY, "left")
+            .withColumn("copy", F.coalesce("copy", F.lit(True)))
+            .unionByName(without_id, allowMissingColumns=True))
+    return cuts.mapInArrow(
         partial(_removed, window=window),
         "doc_id long, text string, n_words long, n_removed long")
