@@ -10,6 +10,9 @@ different inputs never share outputs, and return what reads back.
 from __future__ import annotations
 
 import hashlib
+import secrets
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +20,10 @@ from pyspark.sql import functions as F
 from libretto.operators import measures, prepare
 from libretto.plans import reports
 from libretto.session import work_path
+from libretto.sources.schemas import STAR_TABLES
 from libretto.sources.sinks import publish_and_read
-from libretto.sources.tables import load_star, load_wide, read_table
+from libretto.sources.tables import ChangedFiles, check_files, load_star, load_wide, read_table
+from libretto.streaming import registrations as streams
 
 
 def dataset_tag(data_dir: str) -> str:
@@ -63,6 +68,8 @@ def denormalize_exam_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and distinct key count of each star table."""
     from libretto.plans.quality import star_table_sizes
+    for name in STAR_TABLES:
+        check_files(spark, data_dir, name)
     return star_table_sizes(load_star(spark, data_dir))
 
 
@@ -373,32 +380,86 @@ def current_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_and_read(outcomes, output_location(spark, data_dir, "current_outcomes"))
 
 
+def _kept_current(stream: Callable[..., DataFrame], spark: SparkSession, data_dir: str,
+                  name: str) -> DataFrame:
+    """Bring a streamed table up to date.
+
+    If files that it was built from have been rewritten, it is built anew elsewhere.
+    """
+    for attempt in count():
+        own = f"{name}-{attempt}" if attempt else name
+        try:
+            return stream(spark, data_dir, output_location(spark, data_dir, own),
+                          checkpoint_location(spark, data_dir, own))
+        except ChangedFiles:
+            continue
+
+
 def streaming_signup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from libretto.streaming import registrations
-    return registrations.signup_counts(
-        spark, data_dir, output_location(spark, data_dir, "signup_counts"),
-        checkpoint_location(spark, data_dir, "signup_counts"))
+    """Sign-ups per program and exam month, with those that arrived since the last run."""
+    return _kept_current(streams.signup_counts, spark, data_dir, "signup_counts")
 
 
 def streaming_late_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from libretto.streaming import registrations
-    return registrations.late_registrations(
-        spark, data_dir, output_location(spark, data_dir, "late_registrations"),
-        checkpoint_location(spark, data_dir, "late_registrations"))
+    """Outcomes registered too late or before the sitting, with those newly arrived."""
+    return _kept_current(streams.late_registrations, spark, data_dir, "late_registrations")
 
 
 def streaming_outcome_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    from libretto.streaming import registrations
-    return registrations.outcome_upsert(
-        spark, data_dir, output_location(spark, data_dir, "outcomes_upserted"),
-        checkpoint_location(spark, data_dir, "outcomes_upserted"))
+    """The current outcome per sitting and student, with newly arrived ones merged in."""
+    return _kept_current(streams.outcome_upsert, spark, data_dir, "outcomes_upserted")
 
 
 def incremental_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    from libretto.streaming import registrations
-    return registrations.incremental_denormalize(
-        spark, data_dir, output_location(spark, data_dir, "exam_facts_incremental"),
-        checkpoint_location(spark, data_dir, "exam_facts_incremental"))
+    """The wide sign-up table, with the rows that arrived since the last run."""
+    return _kept_current(streams.incremental_denormalize, spark, data_dir, "exam_facts_incremental")
+
+
+def participant_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass rates among the students who sat the exam."""
+    from libretto.plans import students
+    return students.participant_pass_rate(load_star(spark, data_dir))
+
+
+def registration_delay_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each program takes to register outcomes."""
+    from libretto.plans import analytics
+    return analytics.registration_delay_by_program(load_star(spark, data_dir))
+
+
+def course_prerequisite_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether students pass a course more often after passing another one."""
+    from libretto.plans import students
+    return students.course_prerequisite_effect(load_star(spark, data_dir))
+
+
+def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's transcript, written as a table and read back."""
+    from libretto.plans import students
+    return publish_and_read(students.student_transcripts(load_star(spark, data_dir)),
+                            output_location(spark, data_dir, "transcripts"))
+
+
+def clash_free_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which courses of a program can be examined on the same day."""
+    from libretto.plans import planning
+    return planning.clash_free_timetable(load_star(spark, data_dir))
+
+
+def research_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A research table under new pseudonyms, written and read back.
+
+    The secret behind the pseudonyms is made for this run and not kept.
+    """
+    from libretto.plans import research
+    extract = research.research_extract(load_wide(spark, data_dir), secret=secrets.token_hex(32))
+    return publish_and_read(extract, output_location(spark, data_dir, "research_extract"))
+
+
+def ability_adjusted_course_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean course grades that allow for how strong the students are."""
+    from libretto.plans import course_effects
+    return course_effects.ability_adjusted_course_grades(load_star(spark, data_dir))
 
 
 def exam_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:

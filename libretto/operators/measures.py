@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from libretto.functions.numeric import ratio, ratio_half_up
 from libretto.functions.outcomes import attempt, failure, graded_pass, is_one
-from libretto.operators.joins import bounded_broadcast
 from libretto.operators.prepare import dated_sessions
 from libretto.operators.ranking import top_k_per_group
 from libretto.sources.tables import StarTables
@@ -102,8 +101,8 @@ def pass_rates(star: StarTables, start: dt.date = ACADEMIC_YEAR_START,
         "session_id", "n_rows", "n_passed", "n_enrolled")
     sessions = academic_year_sessions(star.sessions, start, end).select(
         "session_id", "program_id", "activity_id")
-    programs = bounded_broadcast(star.programs.select("program_id", "program_name"))
-    activities = bounded_broadcast(star.activities.select("activity_id", "activity_name"))
+    programs = star.programs.select("program_id", "program_name")
+    activities = star.activities.select("activity_id", "activity_name")
     joined = (per_sitting.join(sessions, "session_id")
                          .join(programs, "program_id")
                          .join(activities, "activity_id"))
@@ -189,16 +188,20 @@ def student_attempt_summary(rows: DataFrame) -> DataFrame:
     program of the latest attempt (latest date, then highest program; NULL
     dates rank lowest, as they do inside a struct comparison)."""
     g = graded_pass()
-    latest = F.max(F.struct(F.col("exam_date"), F.col("program_id")))
-    return (rows.where(attempt() & F.col("student_id").isNotNull())
-                .groupBy("student_id")
-                .agg(F.count_if(g).alias("n_graded"),
-                     F.sum(F.when(g, F.col("grade").cast("long"))).alias("sum_grade"),
-                     F.min("exam_date").alias("first_date"),
-                     F.max("exam_date").alias("last_date"),
-                     latest["program_id"].alias("program_id"))
-                .withColumn("active_days",
-                            F.datediff("last_date", "first_date").cast("long")))
+    # One partitioning by student serves both steps. The first one hashes; only its few
+    # rows per student are compared as structs, which Spark has to sort for.
+    per_program = (rows.where(attempt() & F.col("student_id").isNotNull())
+                   .repartition("student_id").groupBy("student_id", "program_id")
+                   .agg(F.count_if(g).alias("n_graded"),
+                        F.sum(F.when(g, F.col("grade").cast("long"))).alias("sum_grade"),
+                        F.min("exam_date").alias("first_date"), F.max("exam_date").alias("last_date")))
+    return (per_program.groupBy("student_id")
+            .agg(F.sum("n_graded").alias("n_graded"), F.sum("sum_grade").alias("sum_grade"),
+                 F.min("first_date").alias("first_date"),
+                 F.max(F.struct("last_date", "program_id")).alias("latest"))
+            .select("student_id", "n_graded", "sum_grade", "first_date", "latest.last_date",
+                    "latest.program_id")
+            .withColumn("active_days", F.datediff("last_date", "first_date").cast("long")))
 
 
 def activity_span(star: StarTables) -> DataFrame:
@@ -216,8 +219,8 @@ def named_outcomes(star: StarTables) -> DataFrame:
     program and course names."""
     flags = star.enrollments.where(F.col("student_id").isNotNull() & (failure() | graded_pass()))
     sessions = dated_sessions(star.sessions).select("session_id", "program_id", "activity_id")
-    programs = bounded_broadcast(star.programs.select("program_id", "program_name"))
-    activities = bounded_broadcast(star.activities.select("activity_id", "activity_name"))
+    programs = star.programs.select("program_id", "program_name")
+    activities = star.activities.select("activity_id", "activity_name")
     return (flags.join(sessions, "session_id")
                  .join(programs, "program_id")
                  .join(activities, "activity_id")

@@ -1,73 +1,60 @@
 """Exact nearest-rank quantiles per group without sorting whole groups.
 
 A window ordered within a group sorts the entire group in one task, which
-does not survive a group holding a large share of all rows. This operator
-narrows the search first:
-
-1. per group, the row count and an approximate quantile band around the
-   target rank (``percentile_approx`` has a bounded rank error of
-   ``n / accuracy``, and the band is ten times wider than that error, so it
-   is guaranteed to contain the exact answer);
-2. an exact count of the values below the band;
-3. a window over only the values inside the band, which is a small,
-   bounded fraction of the group, to pick the exact target rank.
-
-Groups small enough to sort outright use their full range as the band.
+does not survive a group holding a large share of all rows. So equal values
+are counted first, and the values of each group are dealt to slices between
+approximate quantiles. Exact counts per slice tell which one holds the wanted
+rank, and only the values in that slice are ordered. The approximate quantiles
+decide how large the slices are, never which value is found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from libretto.operators.joins import bounded_broadcast
-
-ACCURACY = 10_000
+SLICES = 200
 
 
 def nearest_rank(df: DataFrame, by: Sequence[str], value: str, num: int, den: int,
-                 accuracy: int = ACCURACY, max_groups: int = 1_000_000) -> DataFrame:
+                 slices: int = SLICES) -> DataFrame:
     """Per group, the smallest ``value`` v with ``count(value <= v) >= n * num / den``.
 
     Returns the group columns and ``value``. NULL values are ignored; NULL
     group keys form their own group.
     """
-    rows = df.select(*by, value).where(F.col(value).isNotNull())
-    p = num / den
-    margin = 10.0 / accuracy
-    small = 2 * accuracy
     keys = [f"_g{i}" for i in range(len(by))]
-    stats = (rows.groupBy(*by)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"),
-                  F.max(value).alias("_max"),
-                  F.percentile_approx(value, [max(p - margin, 0.0), min(p + margin, 1.0)],
-                                      accuracy).alias("_band"))
-             .select(*[F.col(b).alias(k) for b, k in zip(by, keys)],
-                     F.when(F.col("_n") <= small, F.col("_min"))
-                      .otherwise(F.col("_band")[0]).alias("_lo"),
-                     F.when(F.col("_n") <= small, F.col("_max"))
-                      .otherwise(F.col("_band")[1]).alias("_hi"),
-                     F.call_function("div", F.col("_n") * num + (den - 1), F.lit(den))
-                      .alias("_r")))
-    cond = None
-    for b, k in zip(by, keys):
-        term = F.col(b).eqNullSafe(F.col(k))
-        cond = term if cond is None else cond & term
-    joined = rows.join(bounded_broadcast(stats, max_groups), cond)
-    below_keys = [f"_h{i}" for i in range(len(by))]
-    below = (joined.groupBy(*keys)
-             .agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
-                  F.max("_r").alias("_target"))
-             .select(*[F.col(k).alias(h) for k, h in zip(keys, below_keys)], "_below", "_target"))
-    band = joined.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    ranked = band.select(*keys, value, F.row_number().over(ordered).alias("_pos"))
-    same_group = None
-    for k, h in zip(keys, below_keys):
-        term = F.col(k).eqNullSafe(F.col(h))
-        same_group = term if same_group is None else same_group & term
-    picked = (ranked.join(below, same_group)
-              .where(F.col("_below") + F.col("_pos") == F.col("_target")))
-    return picked.select(*[F.col(k).alias(b) for b, k in zip(by, keys)], value)
+
+    def same(a: DataFrame, b: DataFrame) -> Column:
+        return reduce(and_, [a[k].eqNullSafe(b[f"{k}_"]) for k in keys])
+
+    def renamed(frame: DataFrame) -> DataFrame:
+        return frame.withColumnsRenamed({k: f"{k}_" for k in keys})
+
+    counted = (df.where(F.col(value).isNotNull())
+               .groupBy(*[F.col(b).alias(k) for b, k in zip(by, keys, strict=True)],
+                        F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n")))
+    cuts = renamed(counted.groupBy(*keys).agg(F.percentile_approx(
+        "_value", [i / slices for i in range(1, slices)], 10 * slices).alias("_cuts")))
+    sliced = (counted.join(cuts, same(counted, cuts))
+              .select(*keys, "_value", "_n", F.size(F.filter(
+                  "_cuts", lambda cut: cut < F.col("_value"))).alias("_slice")))
+    group = Window.partitionBy(*keys)
+    # At most `slices` rows per group.
+    totals = (sliced.groupBy(*keys, "_slice").agg(F.sum("_n").alias("_in"))
+              .withColumn("_upto", F.sum("_in").over(group.orderBy("_slice")))
+              .withColumn("_rank", F.call_function(
+                  "div", F.sum("_in").over(group) * num + (den - 1), F.lit(den)))
+              .where((F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_in") < F.col("_rank")))
+              .select(*keys, F.col("_slice").alias("_wanted"),
+                      (F.col("_rank") - F.col("_upto") + F.col("_in")).alias("_place")))
+    totals = renamed(totals)
+    return (sliced.join(totals, same(sliced, totals) & (F.col("_slice") == F.col("_wanted")))
+            .withColumn("_upto", F.sum("_n").over(group.orderBy("_value")))
+            .where((F.col("_upto") >= F.col("_place")) & (F.col("_upto") - F.col("_n") < F.col("_place")))
+            .select(*[F.col(k).alias(b) for b, k in zip(by, keys, strict=True)],
+                    F.col("_value").alias(value)))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libretto.functions.dates import session_date, wide_date
-from libretto.operators.joins import bounded_broadcast
 from libretto.sources.schemas import DENORMALIZED, EXAM_FACTS, EXAM_SESSIONS
 from libretto.sources.tables import StarTables
 
@@ -45,15 +44,14 @@ def denormalize(star: StarTables) -> DataFrame:
     """The wide sign-up table: one row per enrollment that matches a sitting,
     the sitting's program and course, and a known student.
 
-    Repeated enrollment rows stay repeated. Programs and courses are small
-    fixed lists and are broadcast; sittings and students grow with the data
-    and are shuffle-joined, with adaptive execution splitting the partitions
-    of very large sittings.
+    Repeated enrollment rows stay repeated. Sittings and students grow with the
+    data and are shuffle-joined once they are large, with adaptive execution
+    splitting the partitions of very large sittings.
     """
     sessions = dated_sessions(star.sessions).select(
         "session_id", "program_id", "activity_id", "exam_date_raw", "exam_date")
-    programs = bounded_broadcast(star.programs.select("program_id", "program_name", "degree_type"))
-    activities = bounded_broadcast(star.activities.select("activity_id", "activity_name"))
+    programs = star.programs.select("program_id", "program_name", "degree_type")
+    activities = star.activities.select("activity_id", "activity_name")
     students = star.students.select("student_id", "nationality", "gender")
     enrollments = star.enrollments.select(
         "session_id", "student_id", "enrolled", "passed", "failed", "grade")

@@ -2,7 +2,7 @@
 
 All of them follow the same plan shape as the reports: sign-ups are reduced
 per sitting (or per sitting and student attribute) before the sittings are
-joined, programs and courses are broadcast after a size check, and windows
+joined, and windows
 run only over already-aggregated rows whose count per partition is bounded
 by the fixed program, course and calendar lists.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from libretto.functions.dates import academic_year, exam_year
 from libretto.functions.numeric import ratio, ratio_half_up
 from libretto.functions.outcomes import attempt, graded_pass, is_one
-from libretto.operators.joins import bounded_broadcast
 from libretto.operators.measures import sitting_grades, sitting_outcomes
 from libretto.operators.prepare import dated_sessions
 from libretto.operators.ranking import top_k_per_group
@@ -28,11 +27,11 @@ def _dated(star: StarTables) -> DataFrame:
 
 
 def _programs(star: StarTables, *cols: str) -> DataFrame:
-    return bounded_broadcast(star.programs.select("program_id", *cols))
+    return star.programs.select("program_id", *cols)
 
 
 def _activities(star: StarTables) -> DataFrame:
-    return bounded_broadcast(star.activities.select("activity_id", "activity_name"))
+    return star.activities.select("activity_id", "activity_name")
 
 
 # ------------------------------------------------------- pass rates over time
@@ -223,16 +222,18 @@ def outlier_sittings(star: StarTables, min_graded: int = 5) -> DataFrame:
 
     Course statistics come from per-sitting sums of grades and squared
     grades, which are exact integers, so the variance is computed without
-    cancellation error. Course totals are window sums over the course's sitting rows, so the
+    cancellation error. Their products outgrow 64 bits in a large course and are
+    taken as decimals. Course totals are window sums over the course's sitting rows, so the
     per-sitting sums are computed once and need no join back.
     """
     per_sitting = sitting_grades(star.enrollments)
     sessions = star.sessions.select("session_id", "program_id", "activity_id")
     course = Window.partitionBy("program_id", "activity_id")
-    cn, cs, css = (F.sum(c).over(course) for c in ("n_graded", "sum_grade", "sum_sq_grade"))
+    cn, cs, css = (F.sum(c).over(course).cast("decimal(19,0)")
+                   for c in ("n_graded", "sum_grade", "sum_sq_grade"))
     rows = (per_sitting.join(sessions, "session_id")
             .select("session_id", "program_id", "activity_id", "n_graded", "sum_grade",
-                    (cs / cn).alias("course_mean"),
+                    (cs.cast("double") / cn.cast("double")).alias("course_mean"),
                     F.sqrt((cn * css - cs * cs).cast("double") / (cn * cn).cast("double"))
                     .alias("course_sd")))
     sittings = (rows.where(F.col("n_graded") >= min_graded)
@@ -406,3 +407,31 @@ def no_show_rate(star: StarTables) -> DataFrame:
             .agg(F.sum("n_enrolled").alias("n_enrolled"), F.sum("n_no_show").alias("n_no_show"),
                  F.sum("n_unknown").alias("n_unknown"))
             .withColumn("no_show_rate", ratio("n_no_show", "n_enrolled")))
+
+
+def registration_delay_by_program(star: StarTables) -> DataFrame:
+    """Per program and academic year, how many days outcomes take to be registered.
+
+    Rows are counted per delay first, so the exact quantiles come from a window over
+    as many rows as there are different delays.
+    """
+    sessions = _dated(star).select("session_id", "program_id", "exam_date",
+                                   academic_year("exam_date").alias("academic_year"))
+    group = ["program_id", "academic_year"]
+    delays = (star.enrollments.where(F.col("recorded_at").isNotNull())
+              .groupBy("session_id", F.to_date("recorded_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+              .join(sessions, "session_id")
+              .groupBy(*group, F.datediff("day", "exam_date").cast("long").alias("delay"))
+              .agg(F.sum("n").alias("n")))
+    whole = Window.partitionBy(*group)
+    ranked = (delays.withColumn("upto", F.sum("n").over(whole.orderBy("delay")))
+              .withColumn("total", F.sum("n").over(whole)))
+
+    def quantile(percent: int):
+        return F.min(F.when(F.col("upto") * 100 >= F.col("total") * percent, F.col("delay")))
+
+    late = F.coalesce(F.sum(F.when(F.col("delay") > 90, F.col("n"))), F.lit(0))
+    return ranked.groupBy(*group).agg(
+        F.sum("n").alias("n_registered"), quantile(50).alias("median_days"),
+        quantile(90).alias("p90_days"), quantile(99).alias("p99_days"),
+        ratio(late, F.sum("n")).alias("share_over_90"))

@@ -89,5 +89,6 @@ def course_transition_rank(spark: SparkSession, edges: DataFrame,
         scores.unpersist()
         scores = updated
         if change < tolerance:
-            break
-    return scores.select("activity_id", "score")
+            return scores.select("activity_id", "score")
+    raise RuntimeError(f"scores still change by {change:.3g} after {max_iterations} iterations; "
+                       "allow more iterations or a larger tolerance")

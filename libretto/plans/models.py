@@ -17,35 +17,42 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from libretto.functions.outcomes import attempt, graded_pass, is_one
-from libretto.operators.joins import bounded_broadcast
 from libretto.operators.prepare import dated_sessions
 from libretto.session import shared_dir
 from libretto.sources.tables import StarTables
 
-SCORE_FROM = dt.date(2021, 10, 1)
+HELD_OUT_DAYS = 365
+TRAIN_DAYS = 365
 SEED = 42
+PASS_INPUTS = ["student_rate", "course_rate", "student_grade", "course_grade"]
 
 
-def _attempt_rows(star: StarTables) -> DataFrame:
+def _signup_rows(star: StarTables) -> DataFrame:
+    """Sign-ups of known students on dated sittings; ``label`` is NULL without an outcome."""
     sessions = (dated_sessions(star.sessions).where(F.col("exam_date").isNotNull())
                 .select("session_id", "program_id", "activity_id", "exam_date"))
-    return (star.enrollments.where(attempt() & F.col("student_id").isNotNull())
-            .select("session_id", "student_id", is_one("passed").cast("int").alias("label"),
+    return (star.enrollments.where(F.col("student_id").isNotNull())
+            .select("session_id", "student_id",
+                    F.when(attempt(), is_one("passed").cast("int")).alias("label"),
                     F.when(graded_pass(), F.col("grade")).alias("pass_grade"))
             .join(sessions, "session_id"))
 
 
+def _attempt_rows(star: StarTables) -> DataFrame:
+    return _signup_rows(star).where(F.col("label").isNotNull())
+
+
 def _history(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     """Attempts, passes and passing-grade totals per key strictly before each
     day the key has rows."""
     per_day = rows.groupBy(*keys, "exam_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("p"),
+        F.count("label").alias("n"), F.sum("label").alias("p"),
         F.count("pass_grade").alias("g"), F.sum("pass_grade").alias("s"))
     before = (Window.partitionBy(*keys).orderBy("exam_date")
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -71,7 +78,7 @@ def _smoothed(passes: str, attempts: str) -> Column:
 
 def _prior_totals(window: Window, prefix: str) -> list[Column]:
     """Attempts, passes and passing-grade totals over ``window`` (earlier days)."""
-    return [F.count(F.lit(1)).over(window).alias(f"{prefix}_attempts"),
+    return [F.count("label").over(window).alias(f"{prefix}_attempts"),
             F.coalesce(F.sum("label").over(window), F.lit(0)).alias(f"{prefix}_passes"),
             F.count("pass_grade").over(window).alias(f"{prefix}_graded"),
             F.coalesce(F.sum("pass_grade").over(window), F.lit(0))
@@ -79,7 +86,7 @@ def _prior_totals(window: Window, prefix: str) -> list[Column]:
 
 
 def pass_features(star: StarTables) -> DataFrame:
-    """One row per attempt with history features and the observed outcome.
+    """One row per sign-up with history features and the outcome, if there is one yet.
 
     Student and retake histories are range windows over the day number
     (earlier days only) inside one hash partitioning by student, so they need
@@ -88,7 +95,7 @@ def pass_features(star: StarTables) -> DataFrame:
     hold a large share of all attempts, and joined back on (course, day); that
     table is bounded by the course list and the calendar.
     """
-    rows = (_attempt_rows(star).withColumn("day", F.unix_date("exam_date"))
+    rows = (_signup_rows(star).withColumn("day", F.unix_date("exam_date"))
             .repartition("student_id"))
     earlier = (Window.unboundedPreceding, -1)
     student = Window.partitionBy("student_id").orderBy("day").rangeBetween(*earlier)
@@ -97,7 +104,7 @@ def pass_features(star: StarTables) -> DataFrame:
     with_student = rows.select("*", *_prior_totals(student, "student"),
                                *_prior_totals(retake, "retake"))
     course = _history(rows, ["program_id", "activity_id"], "course")
-    programs = bounded_broadcast(star.programs.select("program_id", "degree_type"))
+    programs = star.programs.select("program_id", "degree_type")
     students = star.students.select("student_id", "gender")
     return (with_student.join(students, "student_id", "left")
             .join(course, ["program_id", "activity_id", "exam_date"])
@@ -112,28 +119,27 @@ def pass_features(star: StarTables) -> DataFrame:
                     F.coalesce("gender", F.lit("unknown")).alias("gender")))
 
 
-def pass_probability_model(star: StarTables, score_from: dt.date = SCORE_FROM) -> DataFrame:
-    """Fit a logistic model on attempts before ``score_from`` and score the
-    attempts from that day on: their chance of passing beside the outcome."""
+def pass_probability_model(star: StarTables, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
+    """The chance of passing for every sign-up of the last ``held_out_days`` days.
+
+    A logistic model learns from the attempts before them. Sign-ups without an outcome,
+    such as those for coming sittings, are scored too; their ``passed`` is NULL.
+    """
     # Fitting passes over the training rows many times; a reliable checkpoint
     # computes the windowed history once and cuts its lineage.
     shared_dir(star.enrollments.sparkSession)
     features = pass_features(star).checkpoint()
-    day = F.col("exam_date")
-    train = features.where(day < F.lit(score_from))
-    future = features.where(day >= F.lit(score_from))
+    split = F.date_sub(F.lit(features.agg(F.max("exam_date")).first()[0]), held_out_days)
+    # Only the year before: rows of long ago have hardly any history to learn from.
+    train = features.where((F.col("exam_date") < split) & F.col("label").isNotNull()
+                           & (F.col("exam_date") >= F.date_sub(split, TRAIN_DAYS)))
     model = Pipeline(stages=[
-        StringIndexer(inputCols=["degree_type", "gender"],
-                      outputCols=["degree_ix", "gender_ix"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["student_attempts", "retake_attempts", "student_rate",
-                                   "course_rate", "student_grade", "course_grade",
-                                   "degree_ix", "gender_ix"],
-                        outputCol="features"),
+        VectorAssembler(inputCols=PASS_INPUTS, outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
     ]).fit(train)
-    scored = model.transform(future)
+    scored = model.transform(features.where(F.col("exam_date") >= split))
     return scored.select("session_id", "student_id", "program_id", "activity_id", "exam_date",
-                         vector_to_array("probability")[1].alias("pass_probability"),
+                         *PASS_INPUTS, vector_to_array("probability")[1].alias("pass_probability"),
                          F.col("label").alias("passed"))
 
 
@@ -141,7 +147,8 @@ def pass_model_auc(scored: DataFrame) -> float:
     """Area under the ROC curve of scored attempts (held-out accuracy)."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="pass_probability",
                                               labelCol="passed", metricName="areaUnderROC")
-    return evaluator.evaluate(scored.withColumn("passed", F.col("passed").cast("double")))
+    return evaluator.evaluate(scored.where("passed is not null")
+                              .withColumn("passed", F.col("passed").cast("double")))
 
 
 # ------------------------------------------------------------------ profiles
@@ -209,9 +216,10 @@ def _snapshot(rows: DataFrame, as_of: Column, horizon_days: int) -> DataFrame:
 def dropout_risk_model(star: StarTables, horizon_days: int = 365) -> DataFrame:
     """Chance that each recently active student sits no exam in the next year.
 
-    The model learns from the snapshot one horizon before the last exam day
-    (whose outcome is known) and scores the snapshot one horizon earlier
-    still held out, reporting both the risk and what happened.
+    ``as_of`` tells two groups of rows apart. Those as of the last exam day are the
+    students to look after now. Those as of one horizon earlier carry in
+    ``dropped_next_year`` what happened since, to judge the model by. It learns
+    from the state one more horizon back.
     """
     shared_dir(star.enrollments.sparkSession)
     rows = _attempt_rows(star)
@@ -219,12 +227,14 @@ def dropout_risk_model(star: StarTables, horizon_days: int = 365) -> DataFrame:
     train_as_of = F.lit(last_day - dt.timedelta(days=2 * horizon_days))
     score_as_of = F.lit(last_day - dt.timedelta(days=horizon_days))
     train = _snapshot(rows, train_as_of, horizon_days).checkpoint()
-    scored_rows = _snapshot(rows, score_as_of, horizon_days)
+    known = _snapshot(rows, score_as_of, horizon_days).withColumn("as_of", score_as_of)
+    now = _snapshot(rows, F.lit(last_day), horizon_days).withColumn("as_of", F.lit(last_day))
+    scored_rows = known.unionByName(now.withColumn("dropped", F.lit(None).cast("int")))
     assembler = VectorAssembler(inputCols=["n_attempts", "recent_attempts", "pass_rate",
                                            "days_idle", "span_days"], outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(
         labelCol="dropped", featuresCol="features", maxIter=50, regParam=0.01)]).fit(train)
     return (model.transform(scored_rows)
-            .select("student_id", "n_attempts", "recent_attempts", "pass_rate", "days_idle",
+            .select("student_id", "as_of", "n_attempts", "recent_attempts", "pass_rate", "days_idle",
                     vector_to_array("probability")[1].alias("dropout_risk"),
                     F.col("dropped").alias("dropped_next_year")))

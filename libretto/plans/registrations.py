@@ -28,11 +28,11 @@ def current_outcomes(enrollments: DataFrame) -> DataFrame:
     """One row per (sitting, known student): the winning registration and how
     many registrations the key has, repeats included.
 
-    A plain hash-partitioned aggregation: map-side partial aggregation folds
-    repeats before the shuffle, and each key's state is one struct.
+    Spark sorts to compare structs. The rows are partitioned by key first, so
+    they are sorted once instead of on both sides of the shuffle.
     """
     reduced = (enrollments.where(F.col("student_id").isNotNull())
-               .groupBy(*OUTCOME_KEY)
+               .repartition(*OUTCOME_KEY).groupBy(*OUTCOME_KEY)
                .agg(F.max(outcome_version()).alias("v"),
                     F.count(F.lit(1)).alias("n_versions")))
     return reduced.select(*OUTCOME_KEY, *[c for c in _unpack("v")], "n_versions").select(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from libretto.functions.dates import exam_year
 from libretto.functions.numeric import ratio, ratio_half_up
 from libretto.functions.outcomes import failure, graded_pass, is_one
-from libretto.operators.joins import bounded_broadcast
 from libretto.operators.measures import (ACADEMIC_YEAR_END, ACADEMIC_YEAR_START,
                                          _rate_groups, activity_grades, eligible_programs,
                                          failure_counts, named_outcomes, pass_rates,
@@ -30,11 +29,11 @@ from libretto.sources.tables import StarTables
 
 
 def _programs(star: StarTables, *cols: str) -> DataFrame:
-    return bounded_broadcast(star.programs.select("program_id", *cols))
+    return star.programs.select("program_id", *cols)
 
 
 def _activities(star: StarTables) -> DataFrame:
-    return bounded_broadcast(star.activities.select("activity_id", "activity_name"))
+    return star.activities.select("activity_id", "activity_name")
 
 
 # ------------------------------------------------------- 1. sign-ups by year

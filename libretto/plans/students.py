@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from libretto.functions.dates import exam_year
+from libretto.functions.dates import academic_year, exam_year
 from libretto.functions.numeric import ratio, ratio_half_up
 from libretto.functions.outcomes import attempt, graded_pass, is_one
-from libretto.operators.joins import bounded_broadcast
 from libretto.operators.measures import enrollment_sessions
 from libretto.operators.order_stats import nearest_rank
 from libretto.operators.prepare import dated_sessions
 from libretto.operators.ranking import top_k_per_group
+from libretto.plans.registrations import current_outcomes
 from libretto.plans.reports import student_pace_rows
 from libretto.session import shared_dir
 from libretto.sources.tables import StarTables
@@ -84,8 +84,8 @@ def attempts_before_first_pass(star: StarTables) -> DataFrame:
 
 def trial_and_error_by_date(star: StarTables, k: int = 3) -> DataFrame:
     """Per program, the ``k`` courses with most failed sittings before a first pass."""
-    programs = bounded_broadcast(star.programs.select("program_id", "program_name"))
-    activities = bounded_broadcast(star.activities.select("activity_id", "activity_name"))
+    programs = star.programs.select("program_id", "program_name")
+    activities = star.activities.select("activity_id", "activity_name")
     named = (attempts_before_first_pass(star).join(programs, "program_id")
              .join(activities, "activity_id"))
     means = (named.groupBy("program_id", "program_name", "activity_id", "activity_name")
@@ -238,3 +238,78 @@ def time_to_degree_progress(star: StarTables) -> DataFrame:
         F.sum("n_attempts").over(running).alias("cum_attempts"),
         F.sum("n_passes").over(running).alias("cum_passes"),
         F.sum("n_new_courses").over(running).alias("courses_passed"))
+
+
+def participant_pass_rate(star: StarTables) -> DataFrame:
+    """Per academic year, program and course name: who passed among those who sat.
+
+    No-shows don't count, so they don't make a course look harder than it is. Each
+    student counts once a year, as passed if any attempt was.
+    """
+    names = (_attempt_rows(star).withColumn("academic_year", academic_year("exam_date"))
+             .join(star.programs.select("program_id", "program_name"), "program_id")
+             .join(star.activities.select("activity_id", "activity_name"), "activity_id"))
+    group = ["academic_year", "program_name", "activity_name"]
+    per_student = names.groupBy(*group, "student_id").agg(F.max(is_one("passed")).alias("has_passed"))
+    return (per_student.groupBy(*group)
+            .agg(F.count(F.lit(1)).alias("n_sat"), F.count_if("has_passed").alias("n_passed"))
+            .withColumn("pass_rate", ratio_half_up("n_passed", "n_sat", 3)))
+
+
+def course_prerequisite_effect(star: StarTables, min_students: int = 10) -> DataFrame:
+    """Per ordered pair of courses: first-try pass rates with and without the first passed.
+
+    Students are 'with' if they passed the first course on a day before their first try
+    at the second. Only these are paired up, from each student's own courses; those
+    'without' are the other students of the second course.
+    """
+    per_day = (_attempt_rows(star).repartition("student_id")
+               .groupBy("student_id", "activity_id", "exam_date")
+               .agg(F.max(is_one("passed")).alias("passed")))
+    courses = per_day.groupBy("student_id", "activity_id").agg(
+        F.min("exam_date").alias("first_try"), F.min_by("passed", "exam_date").alias("passed_first"),
+        F.min(F.when(F.col("passed"), F.col("exam_date"))).alias("first_pass"))
+    taken = courses.groupBy("student_id").agg(
+        F.collect_list(F.struct("activity_id", "first_try", "passed_first", "first_pass")).alias("taken"))
+    pairs = (taken.select("taken", F.explode("taken").alias("second"))
+             .select("second", F.explode(F.filter(
+                 "taken", lambda first: first.first_pass < F.col("second.first_try"))).alias("first")))
+    with_first = (pairs.groupBy(F.col("first.activity_id").alias("first_activity_id"),
+                                F.col("second.activity_id").alias("second_activity_id"))
+                  .agg(F.count(F.lit(1)).alias("n_with"),
+                       F.count_if("second.passed_first").alias("passed_with"))
+                  .where(F.col("n_with") >= min_students))
+    totals = courses.groupBy(F.col("activity_id").alias("second_activity_id")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("passed_first").alias("n_passed"))
+    n_without = F.col("n") - F.col("n_with")
+    return with_first.join(totals, "second_activity_id").select(
+        "first_activity_id", "second_activity_id", "n_with",
+        ratio("passed_with", "n_with").alias("pass_rate_with"), n_without.alias("n_without"),
+        ratio(F.col("n_passed") - F.col("passed_with"), n_without).alias("pass_rate_without"))
+
+
+def student_transcripts(star: StarTables) -> DataFrame:
+    """Per student the exams passed, in order of date, and their mean grade.
+
+    Each course counts once, with its earliest pass among the outcomes now on record.
+    Students without passes have an empty list.
+    """
+    sessions = dated_sessions(star.sessions).select("session_id", "program_id", "activity_id", "exam_date")
+    undated = F.col("exam_date").isNull()
+    passes = (current_outcomes(star.enrollments).where(is_one("passed")).join(sessions, "session_id")
+              .repartition("student_id").groupBy("student_id", "activity_id")
+              .agg(F.min_by(F.struct("program_id", "exam_date", "grade"),
+                            F.struct(undated, "exam_date", "session_id")).alias("first"))
+              .join(star.activities.select("activity_id", "activity_name"), "activity_id", "left")
+              .select("student_id", "activity_id", "activity_name", "first.*"))
+    exam = ["activity_id", "activity_name", "program_id", "exam_date", "grade"]
+    exams = passes.groupBy("student_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct(
+            undated.alias("undated"), F.col("exam_date").alias("day"), F.col("activity_id").alias("course"),
+            F.struct(*exam).alias("exam")))), lambda e: e.exam).alias("exams"),
+        F.avg("grade").alias("avg_grade"))
+    none = F.array().cast("array<struct<activity_id:bigint,activity_name:string,program_id:bigint,"
+                          "exam_date:date,grade:int>>")
+    return (star.students.select("student_id").join(exams, "student_id", "left")
+            .withColumn("exams", F.coalesce("exams", none))
+            .select("student_id", "exams", F.size("exams").cast("long").alias("n_exams"), "avg_grade"))

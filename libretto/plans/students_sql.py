@@ -139,41 +139,6 @@ REFERENCE_SQL = {
     "program_switchers": PROGRAM_SWITCHERS_SQL,
 }
 
-FAST_FURIOUS_DISTRIBUTION_SQL = f"""
-WITH {SESSIONS_CLEAN},
-attempt_rows AS (
-  SELECT e.student_id, e.passed, e.failed, e.grade, s.exam_date, s.program_id
-  FROM enrollments e JOIN sessions_clean s ON e.session_id = s.session_id
-  WHERE e.student_id IS NOT NULL
-), passes AS (
-  SELECT student_id, sum(grade) AS total, count(*) AS n FROM attempt_rows
-  WHERE passed = 1 AND grade IS NOT NULL GROUP BY student_id HAVING count(*) > 3
-), span AS (
-  SELECT student_id, max(exam_date) - min(exam_date) AS days
-  FROM attempt_rows WHERE passed = 1 OR failed = 1 GROUP BY student_id
-), latest AS (
-  SELECT student_id, program_id, row_number() OVER (
-      PARTITION BY student_id ORDER BY exam_date DESC NULLS LAST, program_id DESC) AS rn
-  FROM attempt_rows WHERE passed = 1 OR failed = 1
-), paced AS (
-  SELECT p.program_name, m.student_id, m.total::DOUBLE / (m.n * s.days) AS pace
-  FROM passes m JOIN span s ON m.student_id = s.student_id
-  JOIN latest l ON l.student_id = m.student_id AND l.rn = 1
-  JOIN programs p ON p.program_id = l.program_id
-  WHERE s.days > 0
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY program_name ORDER BY pace, student_id) AS r,
-         count(*) OVER (PARTITION BY program_name) AS cnt
-  FROM paced
-)
-SELECT program_name, CAST(count(*) AS BIGINT) AS n_students, avg(pace) AS avg_pace,
-       min(pace) AS min_pace, min(CASE WHEN 2 * r >= cnt THEN pace END) AS median_pace,
-       max(pace) AS max_pace
-FROM ranked GROUP BY program_name
-"""
-
-REFERENCE_SQL["fast_furious_distribution"] = FAST_FURIOUS_DISTRIBUTION_SQL
-
 TIME_TO_DEGREE_PROGRESS_SQL = f"""
 WITH {SESSIONS_CLEAN},
 sat AS (

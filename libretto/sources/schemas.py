@@ -66,6 +66,3 @@ KEYS: dict[str, str] = {
 }
 
 STAR_TABLES = ("programs", "activities", "students", "exam_sessions", "enrollments")
-
-# Dimension tables of fixed size: safe to broadcast after a row-count check.
-DIMENSION_ROW_BOUND = 100_000

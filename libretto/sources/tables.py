@@ -12,8 +12,11 @@ still prunes columns and pushes filters into the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,15 +54,67 @@ def read_table(spark: SparkSession, root: str, name: str,
     return conform(spark.read.parquet(table_path(root, name)), schema, name)
 
 
+def check_files(spark: SparkSession, root: str, name: str) -> None:
+    """Fail if any single file of table ``name`` lacks a declared column.
+
+    Reading a folder looks at the columns of one file and takes them for all. This
+    looks at each file's own, in a small job per file.
+    """
+    files = spark.read.parquet(table_path(root, name)).inputFiles()
+
+    def check(file: str) -> None:
+        conform(spark.read.parquet(unquote(file)), SCHEMAS[name], file)
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(check, files))
+
+
+class ChangedFiles(ValueError):
+    """Files whose rows a stream has taken were rewritten since."""
+
+
+def refuse_changed_files(spark: SparkSession, root: str, name: str, checkpoint: str) -> None:
+    """Fail if a file of table ``name`` was rewritten after a stream had read it.
+
+    A stream reads each file once, so it would never see rows added to such a file. The
+    files that it has read, with their times, are in its checkpoint.
+    """
+    try:
+        log = spark.read.text(f"{checkpoint}/sources/0")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+
+    def plain(path: str) -> Column:
+        """Both "file:/data" and "file:///data" occur."""
+        return F.regexp_replace(path, "^([^:/]+):/+", "$1:/")
+
+    read = (log.where("value like '{%'")
+            .select(F.from_json("value", "path string, timestamp long").alias("file"))
+            .select(plain("file.path").alias("path"), "file.timestamp"))
+    now = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+           .load(f"{root.rstrip('/')}/{name}[.]parquet")
+           .select(plain("_metadata.file_path").alias("path"),
+                   F.unix_millis("_metadata.file_modification_time").alias("now")))
+    changed = [r.path for r in read.join(now, "path").where("now <> timestamp").limit(5).collect()]
+    if changed:
+        raise ChangedFiles(f"{name}: rewritten after being read: {changed}. Add new rows as new "
+                           "files, or start again with a new output and checkpoint")
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of its Parquet files, in arrival order.
 
     The glob ``name[.]parquet`` matches exactly ``name.parquet``, whether it is
-    one file or a folder that new files land in.
+    one file or a folder that new files land in. A file counts as new however old
+    its timestamp is. A file that lacks a declared column is an error.
     """
     schema = SCHEMAS[name]
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    check_files(spark, root, name)
+    reader = (spark.readStream.schema(schema).option("latestFirst", "false")
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(f"{root.rstrip('/')}/{name}[.]parquet")

@@ -8,9 +8,13 @@ exactly-once semantics:
 - append-only outputs use the Parquet file sink, whose commit log makes a
   replayed batch invisible to readers;
 - outputs that replace rows go through ``foreachBatch`` into a published
-  table (see ``libretto.sources.sinks``); each batch publishes a snapshot
-  named after its batch id, and the merge it applies is idempotent, so a
-  batch replayed after a failure produces the same snapshot again.
+  table (see ``libretto.sources.sinks``). Each batch is merged into the table
+  as the batch before it left it, and written to new folders. So a batch that
+  is repeated after a failure gives the same table again, and the published
+  one stays readable meanwhile.
+
+No stream keeps state of its own, so adaptive execution is free to split the
+partition of a very large sitting.
 
 A restart with the same checkpoint resumes after the last committed batch:
 nothing is lost and nothing is counted twice.
@@ -24,10 +28,12 @@ from pyspark.sql import functions as F
 from libretto.operators.prepare import dated_sessions, denormalize
 from libretto.plans.registrations import merge_outcomes
 from libretto.sources.schemas import DENORMALIZED
-from libretto.sources.sinks import latest_snapshot, publish, read_published
-from libretto.sources.tables import load_star, read_table, stream_table
+from libretto.sources.sinks import (PART, latest_parts, publish, publish_parts, read_parts,
+                                    read_published)
+from libretto.sources.tables import load_star, read_table, refuse_changed_files, stream_table
 
 LATE_AFTER_DAYS = 90
+OUTCOME_PARTS = 64
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -36,35 +42,47 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _batch_version(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+def _arrivals(spark: SparkSession, data_dir: str, checkpoint: str,
+              max_files_per_trigger: int | None) -> DataFrame:
+    refuse_changed_files(spark, data_dir, "enrollments", checkpoint)
+    return stream_table(spark, data_dir, "enrollments", max_files_per_trigger)
 
 
 def signup_counts(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Running sign-up counts per program and exam month, late arrivals included.
 
-    The aggregation state holds one counter per (program, month): bounded by
-    the program list and the calendar, whatever the volume. Each batch
-    publishes the complete count table; no watermark drops late rows.
+    Each batch is reduced to one row per sitting before it meets the sittings,
+    and its counts are added to the published ones. That table has one row per
+    program and month, whatever the volume, and no row is dropped for lateness.
     """
-    arrivals = stream_table(spark, data_dir, "enrollments", max_files_per_trigger)
     sessions = dated_sessions(read_table(spark, data_dir, "exam_sessions")).select(
         "session_id", "program_id", F.trunc("exam_date", "month").alias("month"))
-    counts = (arrivals.select("session_id").join(sessions, "session_id")
-              .groupBy("program_id", "month").agg(F.count(F.lit(1)).alias("signups")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, output, _batch_version(batch_id))
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    def counts(rows: DataFrame) -> DataFrame:
+        per_sitting = rows.groupBy("session_id").agg(F.count(F.lit(1)).alias("signups"))
+        return (per_sitting.join(sessions, "session_id")
+                .groupBy("program_id", "month").agg(F.sum("signups").alias("signups")))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        total = counts(batch)
+        stored = read_parts(spark, latest_parts(spark, output, before=batch_id))
+        if stored is not None:
+            total = (total.unionByName(stored).groupBy("program_id", "month")
+                     .agg(F.sum("signups").alias("signups")))
+        publish(total, output, batch_id)
+
+    arrivals = _arrivals(spark, data_dir, checkpoint, max_files_per_trigger)
+    _run(arrivals.writeStream.foreachBatch(add), checkpoint)
+    if not latest_parts(spark, output):
+        return counts(read_table(spark, data_dir, "enrollments").where(F.lit(False)))
     return read_published(spark, output)
 
 
 def late_registrations(spark: SparkSession, data_dir: str, output: str,
                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Registrations recorded over 90 days after their sitting ('late') or before it ('early')."""
-    arrivals = stream_table(spark, data_dir, "enrollments", max_files_per_trigger)
+    arrivals = _arrivals(spark, data_dir, checkpoint, max_files_per_trigger)
     sessions = dated_sessions(read_table(spark, data_dir, "exam_sessions")).select(
         "session_id", "exam_date")
     delay = F.datediff(F.to_date("recorded_at"), F.col("exam_date")).cast("long")
@@ -82,19 +100,25 @@ def late_registrations(spark: SparkSession, data_dir: str, output: str,
 
 def outcome_upsert(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each batch of registrations into the current-outcomes table by key."""
-    arrivals = stream_table(spark, data_dir, "enrollments", max_files_per_trigger)
+    """Merge each batch of registrations into the current-outcomes table by key.
+
+    The table is split by sitting into a fixed number of parts, and a batch rewrites
+    only those that hold its sittings.
+    """
+    part = F.pmod(F.xxhash64("session_id"), F.lit(OUTCOME_PARTS)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored_path = latest_snapshot(spark, output)
-        stored = spark.read.parquet(stored_path) if stored_path else None
-        publish(merge_outcomes(stored, batch), output, _batch_version(batch_id))
+        parts = latest_parts(spark, output, before=batch_id)
+        touched = {r[PART] for r in batch.select(part.alias(PART)).distinct().collect()}
+        stored = read_parts(spark, {n: path for n, path in parts.items() if n in touched})
+        merged = merge_outcomes(stored, batch).withColumn(PART, part)
+        publish_parts(merged.repartition(PART), output, parts, batch_id)
 
+    arrivals = _arrivals(spark, data_dir, checkpoint, max_files_per_trigger)
     _run(arrivals.writeStream.foreachBatch(merge), checkpoint)
-    path = latest_snapshot(spark, output)
-    if path is None:
+    if not latest_parts(spark, output):
         return merge_outcomes(None, read_table(spark, data_dir, "enrollments").where(F.lit(False)))
-    return spark.read.parquet(path)
+    return read_published(spark, output)
 
 
 def incremental_denormalize(spark: SparkSession, data_dir: str, output: str,
@@ -102,7 +126,7 @@ def incremental_denormalize(spark: SparkSession, data_dir: str, output: str,
                             ) -> DataFrame:
     """Append the wide rows of enrollment files not processed by earlier runs."""
     star = load_star(spark, data_dir)
-    arrivals = stream_table(spark, data_dir, "enrollments", max_files_per_trigger)
+    arrivals = _arrivals(spark, data_dir, checkpoint, max_files_per_trigger)
     wide = denormalize(star.with_enrollments(arrivals))
     _run(wide.writeStream.format("parquet").option("path", output).outputMode("append"),
          checkpoint)

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from libretto.plans import models
 from libretto.sources.tables import load_star
 
 
-def test_pass_model_ranks_held_out_attempts(spark, sf001):
-    scored = models.pass_probability_model(load_star(spark, sf001))
-    assert scored.count() > 0
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_pass_model_beats_each_of_its_inputs(spark, sf001, scale):
+    folder = os.path.join(os.path.dirname(sf001), scale)
+    scored = models.pass_probability_model(load_star(spark, folder)).cache()
     auc = models.pass_model_auc(scored)
-    assert auc > 0.5, auc
-    probs = [r[0] for r in scored.select("pass_probability").collect()]
-    assert min(probs) >= 0.0 and max(probs) <= 1.0
+    for name in models.PASS_INPUTS:
+        assert auc > models.pass_model_auc(scored.withColumn("pass_probability", F.col(name))), name
+    assert scored.where("passed is null").count() > 0
+    low, high = scored.agg(F.min("pass_probability"), F.max("pass_probability")).first()
+    assert 0.0 <= low < high <= 1.0
 
 
 def test_clusters_assign_each_student_to_nearest_center(spark, sf001):
@@ -28,10 +36,9 @@ def test_clusters_assign_each_student_to_nearest_center(spark, sf001):
 
 
 def test_dropout_risk_beats_chance_on_held_out_year(spark, sf001):
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.sql import functions as F
-
-    scored = models.dropout_risk_model(load_star(spark, sf001))
+    both = models.dropout_risk_model(load_star(spark, sf001))
+    scored = both.where("dropped_next_year is not null")
+    assert both.agg(F.max("as_of")).first() > scored.agg(F.max("as_of")).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="dropout_risk",
                                               labelCol="label", metricName="areaUnderROC")
     auc = evaluator.evaluate(scored.withColumn("label",

@@ -6,7 +6,8 @@ import pytest
 
 from conftest import as_multiset
 from libretto import jobs
-from libretto.plans import reports
+from libretto.operators import measures
+from libretto.plans import registrations, reports
 from libretto.sources.sinks import publish_and_read
 from libretto.operators.prepare import clean_session_dates
 from libretto.sources.tables import load_star
@@ -110,3 +111,13 @@ def test_student_chains_shuffle_sign_ups_once(spark, sf001, name):
     assert len(keyed) == 1, exchanges
     depth = keyed[0].index("Exchange")
     assert all(line.index("Exchange") <= depth for line in exchanges), exchanges
+
+
+@pytest.mark.parametrize("name,key", [("current_outcomes", "session_id"), ("activity_span", "student_id")])
+def test_sign_ups_are_sorted_once_at_most(spark, sf001, name, key):
+    """Comparing structs makes Spark sort, but not before the shuffle and again after it."""
+    star = load_star(spark, sf001)
+    df = (registrations.current_outcomes(star.enrollments) if name == "current_outcomes"
+          else measures.activity_span(star))
+    sorts = [line for line in plan_text(df).splitlines() if f"Sort [{key}" in line]
+    assert len(sorts) <= 1, sorts

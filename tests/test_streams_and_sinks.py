@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 import shutil
 from pathlib import Path
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from conftest import as_multiset
 from libretto.operators.prepare import dated_sessions, denormalize
 from libretto.plans.registrations import current_outcomes
-from libretto.sources.sinks import latest_snapshot, publish, read_published
-from libretto.sources.tables import SchemaMismatch, load_star, read_table
+from libretto.sources.sinks import latest_parts, publish, read_published
+from libretto.sources.tables import ChangedFiles, SchemaMismatch, check_files, load_star, read_table
 from libretto.streaming import registrations
 
 DIMENSIONS = ("programs", "activities", "students", "exam_sessions")
@@ -114,7 +115,7 @@ def test_publish_replaces_whole_and_ignores_uncommitted(spark, tmp_path):
     assert read_published(spark, location).count() == 5
     publish(spark.range(7), location)
     assert read_published(spark, location).count() == 7
-    assert latest_snapshot(spark, str(tmp_path / "missing")) is None
+    assert latest_parts(spark, str(tmp_path / "missing")) == {}
 
 
 def test_reading_fails_on_missing_declared_column(spark, tmp_path):
@@ -132,3 +133,80 @@ def test_flags_stored_as_text_become_integers(spark, tmp_path):
                           ).write.parquet(str(tmp_path / "enrollments.parquet"))
     got = sorted(tuple(r) for r in read_table(spark, str(tmp_path), "enrollments").collect())
     assert got == [(1, 1, 1, 1, 0, 28, None), (1, 2, 1, None, 0, None, None)]
+
+
+STREAMS = [registrations.signup_counts, registrations.late_registrations,
+           registrations.outcome_upsert, registrations.incremental_denormalize]
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_old_files_count_and_rewritten_ones_are_refused(spark, landing, stream):
+    data, arrive, tmp = landing
+    arrive(1)
+    stream(spark, str(data), *_locations(tmp, "aged"))
+    arrive(2)
+    # A file that arrives now with a time of long ago.
+    os.utime(data / "enrollments.parquet" / "part-2.parquet", (10**9, 10**9))
+    aged = stream(spark, str(data), *_locations(tmp, "aged"))
+    assert _rows(aged) == _rows(stream(spark, str(data), *_locations(tmp, "fresh")))
+    part = data / "enrollments.parquet" / "part-1.parquet"
+    arrive(3)
+    shutil.copy(data / "enrollments.parquet" / "part-3.parquet", part)
+    os.utime(part, (2 * 10**9, 2 * 10**9))
+    with pytest.raises(ChangedFiles, match="part-1"):
+        stream(spark, str(data), *_locations(tmp, "aged"))
+
+
+@pytest.mark.parametrize("stream", [registrations.signup_counts, registrations.outcome_upsert])
+def test_a_repeated_batch_leaves_the_table_readable(spark, landing, stream, monkeypatch):
+    data, arrive, tmp = landing
+    out, ckpt = _locations(tmp, "retry")
+    arrive(1)
+    first = _rows(stream(spark, str(data), out, ckpt))
+    arrive(2)
+    # The second batch publishes its table, then stops before the stream notes it.
+    name = "publish_parts" if stream is registrations.outcome_upsert else "publish"
+    real = getattr(registrations, name)
+
+    def stops_after(*args):
+        real(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(registrations, name, stops_after)
+    with pytest.raises(Exception, match="stopped"):
+        stream(spark, str(data), out, ckpt)
+    second = _rows(read_published(spark, out))
+    # Then its repetition stops before it has published anything.
+    monkeypatch.setattr(registrations, name, lambda *args: 1 / 0)
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        stream(spark, str(data), out, ckpt)
+    assert _rows(read_published(spark, out)) == second != first
+    monkeypatch.setattr(registrations, name, real)
+    assert _rows(stream(spark, str(data), out, ckpt)) == second
+    assert _rows(stream(spark, str(data), *_locations(tmp, "whole"))) == second
+
+
+def test_upsert_rewrites_only_parts_with_new_registrations(spark, landing):
+    data, arrive, tmp = landing
+    out, ckpt = _locations(tmp, "parts")
+    arrive(1)
+    registrations.outcome_upsert(spark, str(data), out, ckpt)
+    before = latest_parts(spark, out)
+    one = spark.read.parquet(str(data / "enrollments.parquet")).limit(1)
+    one.coalesce(1).write.mode("append").parquet(str(data / "enrollments.parquet"))
+    registrations.outcome_upsert(spark, str(data), out, ckpt)
+    after = latest_parts(spark, out)
+    assert sum(after[n] != before.get(n) for n in after) == 1 < len(after)
+
+
+def test_one_incomplete_file_of_several_is_refused(spark, landing):
+    data, arrive, tmp = landing
+    arrive(1)
+    arrive(2)
+    path = str(data / "enrollments.parquet")
+    spark.read.parquet(path).limit(5).drop("grade").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="grade"):
+        check_files(spark, str(data), "enrollments")
+    for stream in STREAMS:
+        with pytest.raises(SchemaMismatch, match="grade"):
+            stream(spark, str(data), *_locations(tmp, stream.__name__))
