@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from libretto.llm.joins import join_groups
 from libretto.llm.text import pieces, rolling
 
 #: The lines that decide about a cut, and the mean number of lines between cuts.
@@ -100,12 +101,12 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "version", "start")
     several = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                .where("first <> last").select("digest"))
-    recurring = found.join(several, "digest").groupBy(KEY).agg(
+    recurring = join_groups(found, several, ["digest"]).groupBy(KEY).agg(
         F.collect_set(F.struct("start", "digest")).alias("recurring"))
     contents = docs.join(recurring, KEY).mapInArrow(_contents, f"{key}, lines string")
     # Grouping on the lines themselves is the comparison byte by byte.
     first = contents.groupBy("digest", "lines").agg(F.min(place).alias("first"))
-    repeats = (contents.join(first, ["digest", "lines"]).where(place != F.col("first"))
+    repeats = (join_groups(contents, first, ["digest", "lines"]).where(place != F.col("first"))
                .groupBy(KEY).agg(F.collect_set("start").alias("starts")))
     return (docs.join(repeats, KEY, "left").unionByName(without_id, allowMissingColumns=True)
             .mapInArrow(_without, "doc_id long, text string, n_lines long, n_removed long"))

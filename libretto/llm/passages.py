@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from libretto.llm.joins import join_groups
 from libretto.llm.text import Texts, minimisers, pieces, rolling, sliding
 
 WINDOW = 50
@@ -118,15 +119,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
                  .select(*KEY, F.lit(False).alias("copy")))
     distinct = docs.join(originals.select(KEY), KEY)
     phrases = distinct.select(*KEY, "text").mapInArrow(partial(_phrases, window=window), f"{key}, phrase binary")
-    recurring = (phrases.groupBy("phrase").agg(F.min("doc_id").alias("earliest"),
-                                               F.max("doc_id").alias("latest"))
-                 .where("earliest < latest"))
-    wanted = (phrases.join(recurring.select("phrase"), "phrase")
+    several = [F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")]
+    recurring = phrases.groupBy("phrase").agg(*several).where("earliest < latest")
+    wanted = (join_groups(phrases, recurring.select("phrase"), ["phrase"])
               .groupBy(KEY).agg(F.collect_set("phrase").alias("phrases")))
     windows = docs.join(wanted, KEY).mapInArrow(
         partial(_windows, window=window), f"{key}, passage long, start int")
-    first = windows.groupBy("passage").agg(F.min("doc_id").alias("earliest"))
-    repeats = (windows.join(first, "passage").where("earliest < doc_id")
+    first = windows.groupBy("passage").agg(*several).where("earliest < latest").drop("latest")
+    repeats = (join_groups(windows, first, ["passage"]).where("earliest < doc_id")
                .groupBy(KEY).agg(F.collect_set("start").alias("starts")))
     cuts = (docs.join(originals, KEY, "left").join(repeats, KEY, "left")
             .withColumn("copy", F.coalesce("copy", F.lit(True)))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from libretto.llm.joins import join_groups
 from libretto.llm.text import Texts, minimisers, pieces, rolling
 from libretto.session import shared_dir
 
@@ -140,7 +141,7 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     # A suffix whose first words occur in no other document has no match.
     recurring = (kept.groupBy("phrase").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
                  .where("least < most").select("phrase"))
-    positions = kept.join(recurring, "phrase").groupBy(KEY).agg(
+    positions = join_groups(kept, recurring, ["phrase"]).groupBy(KEY).agg(
         F.collect_set("position").alias("positions"))
     order = ["suffix", "before", "doc_id", "position"]
     compare = partial(_neighbours, length=length)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from libretto.llm.joins import join_groups
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
 
@@ -27,7 +29,8 @@ def _header(captured_at: str) -> Column:
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), "record_type"),
-        F.concat(F.lit(f"WARC-Record-ID: <{RECORD_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
+        F.concat(F.lit(f"WARC-Record-ID: <{RECORD_ID}"),
+                 F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.lit(f"WARC-Date: {captured_at}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", "")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "payload_sha1"),
@@ -55,9 +58,10 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
      .write.option("compression", "zstd").parquet(f"{path}/payloads"))
     responses = records.groupBy("digest").agg(F.max("page_id").alias("response"))
     kind = F.when(F.col("page_id").eqNullSafe(F.col("response")), "response").otherwise("revisit")
-    (records.select("page_id", "url", "digest", F.octet_length("payload").alias("payload_bytes"),
-                    base32_sha1(F.col("payload")).alias("payload_sha1"))
-     .join(responses, "digest").withColumn("record_type", kind)
+    described = records.select("page_id", "url", "digest",
+                               F.octet_length("payload").alias("payload_bytes"),
+                               base32_sha1(F.col("payload")).alias("payload_sha1"))
+    (join_groups(described, responses, ["digest"]).withColumn("record_type", kind)
      .select("page_id", "digest", _header(captured_at).alias("header"))
      .write.option("compression", "zstd").parquet(f"{path}/headers"))
 
