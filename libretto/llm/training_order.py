@@ -28,6 +28,7 @@ from libretto.llm.text import mix
 LENGTH = 2048
 PER_SHARD = 4096
 ROUNDS = 6
+DICTIONARY_BYTES = 112_640
 #: With more shards than this, a task writes several of them, one after the other.
 MOST_RANGES = 20_000
 #: How byte-level BPE vocabularies of this kind split a text before merging.
@@ -64,11 +65,29 @@ def permuted(places: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _packed(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Iterator[pa.RecordBatch]:
+def _dictionary(documents: DataFrame, ranks: bytes, length: int) -> bytes:
+    """What compressed sequences have in common, so that each one need not say it again.
+
+    It is made from a few texts of ordinary length. They decide how small the sequences
+    get on their way to the shards, not what is written.
+    """
+    rows = documents.where("length(text) between 1 and 20000").select("text").limit(1000).collect()
+    if not rows:
+        return b""
+    tokens = np.concatenate([encoding(ranks).encode_to_numpy(r.text) for r in rows]).astype(token_type(ranks))
+    samples = [tokens[i:i + length].tobytes() for i in range(0, len(tokens), length)]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    except zstandard.ZstdError:  # too few samples
+        return b""
+
+
+def _packed(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int,
+            dictionary: bytes) -> Iterator[pa.RecordBatch]:
     tokenizer, kind = encoding(ranks), token_type(ranks)
     end = np.array([tokenizer.n_vocab], dtype=kind)
     part, number = TaskContext.get().partitionId(), 0
-    press = zstandard.ZstdCompressor(level=1)
+    press = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(dictionary))
     held, ids, size = [], [], 0
 
     def sequences(whole: int) -> pa.RecordBatch:
@@ -104,8 +123,10 @@ def _packed(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Ite
         yield sequences(-(-size // length))
 
 
-def _records(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int) -> Iterator[pa.RecordBatch]:
-    kind, press = token_type(ranks), zstandard.ZstdDecompressor()
+def _records(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int,
+             dictionary: bytes) -> Iterator[pa.RecordBatch]:
+    kind = token_type(ranks)
+    press = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     padding = np.full(length, encoding(ranks).n_vocab, dtype=kind).tobytes()
     for batch in batches:
         rows = [press.decompress(t) for t in batch.column("tokens").to_pylist()]
@@ -129,9 +150,9 @@ def write_training_order(documents: DataFrame, ranks: bytes, path: str, key: int
     as often as they occur, and other columns are ignored.
     """
     spark = documents.sparkSession
-    documents.select("doc_id", "text").mapInArrow(
-        partial(_packed, ranks=ranks, length=length), PACKED).write.option(
-            "compression", "none").parquet(f"{path}/sequences")
+    form = {"ranks": ranks, "length": length, "dictionary": _dictionary(documents, ranks, length)}
+    (documents.select("doc_id", "text").mapInArrow(partial(_packed, **form), PACKED)
+     .write.option("compression", "none").parquet(f"{path}/sequences"))
     packed = spark.read.schema(PACKED).parquet(f"{path}/sequences")
     # One row for each task that packed sequences.
     parts = packed.groupBy("part").agg(F.count("*").alias("n"))
@@ -148,7 +169,7 @@ def write_training_order(documents: DataFrame, ranks: bytes, path: str, key: int
     ranges = min(max(1, -(-size // per_shard)), MOST_RANGES)
     (slots.select("shard", "slot", "tokens").repartitionByRange(ranges, "shard")
      .sortWithinPartitions("shard", "slot")
-     .mapInArrow(partial(_records, ranks=ranks, length=length), "shard long, record binary")
+     .mapInArrow(partial(_records, **form), "shard long, record binary")
      # The text writer puts the bytes out as they are, with a line end after each record.
      .select("shard", F.col("record").cast("string"))
      .write.partitionBy("shard").text(f"{path}/shards"))
