@@ -1,80 +1,55 @@
-"""Removal of blocks of lines that occur elsewhere in the corpus.
+"""Removal of blocks of lines that occur earlier in the corpus.
 
-A text is cut into chunks of lines where a rolling hash over the last lines says so. The
-cuts depend on those lines alone, so a block that moved to another place in another text
-is cut in the same way there. Chunks with equal digests are compared byte by byte, and
-only the first one stays.
+A block has two or more lines with a word. Each line with a word forms a pair with the
+next such line, and a block recurs exactly if all of its pairs do. So every pair gets a
+digest, and the lines of each pair that an earlier place already holds are removed. No
+block is missed, whatever its length and wherever it stands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libretto.llm.joins import join_groups
-from libretto.llm.text import pieces, rolling
+from libretto.llm.text import pieces
 
-#: The lines that decide about a cut, and the mean number of lines between cuts.
-WINDOW = 2
-SPACING = 4
 KEY = ["doc_id", "version"]
-CHUNK = [*KEY, "start", "digest"]
 
 
-def chunks(text: str) -> list[tuple[int, int]]:
-    """First and last line (not included) of each chunk of at least two lines with a word."""
-    lines = text.split("\n")
-    hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], dtype=np.uint64)
-    cuts = np.flatnonzero(rolling(hashes, WINDOW) % np.uint64(SPACING) == 0) + WINDOW
-    edges = sorted({0, *cuts.tolist(), len(lines)})
-    return [(a, b) for a, b in zip(edges, edges[1:], strict=False)
-            if b - a > 1 and any(map(str.strip, lines[a:b]))]
+def pairs(lines: list[str]) -> list[tuple[int, int]]:
+    """First and last line of each two neighbouring lines with a word; blank ones may lie between."""
+    full = [i for i, line in enumerate(lines) if line.strip()]
+    return list(zip(full, full[1:], strict=False))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
-        rows, starts, digests = [], [], []
+        rows, starts, ends, digests = [], [], [], []
         for i, text in enumerate(piece.column("text")):
             lines = (text.as_py() or "").split("\n")
-            for a, b in chunks(text.as_py() or ""):
+            for a, b in pairs(lines):
                 rows.append(i)
                 starts.append(a)
-                digests.append(xxhash.xxh64_intdigest("\n".join(lines[a:b])))
+                ends.append(b)
+                # 128 bits of a cryptographic hash: equal digests mean equal lines.
+                digests.append(blake2b("\n".join(lines[a:b + 1]).encode(), digest_size=16).digest())
         yield pa.RecordBatch.from_arrays(
             [*(piece.column(c).take(pa.array(rows, pa.int64())) for c in KEY),
-             pa.array(starts, pa.int32()), pa.array(np.array(digests, np.uint64).view(np.int64))], CHUNK)
-
-
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of those chunks whose digests recur."""
-    for piece in pieces(batches):
-        rows, found = [], []
-        for i, (text, recurring) in enumerate(zip(piece.column("text"), piece.column("recurring"),
-                                                  strict=True)):
-            lines, ends = text.as_py().split("\n"), dict(chunks(text.as_py()))
-            for chunk in recurring.as_py():
-                rows.append(i)
-                found.append((chunk["start"], chunk["digest"],
-                              "\n".join(lines[chunk["start"]:ends[chunk["start"]]])))
-        starts, digests, contents = zip(*found, strict=True) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [*(piece.column(c).take(pa.array(rows, pa.int64())) for c in KEY),
-             pa.array(starts, pa.int32()), pa.array(digests, pa.int64()),
-             pa.array(contents, pa.string())], [*CHUNK, "lines"])
+             pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary())],
+            [*KEY, "start", "end", "digest"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         kept, counts, removed = [], [], []
-        for text, starts in zip(piece.column("text"), piece.column("starts"), strict=True):
+        for text, repeats in zip(piece.column("text"), piece.column("repeats"), strict=True):
             lines = (text.as_py() or "").split("\n")
-            drop = set(starts.as_py() or ())
-            gone = {i for a, b in (chunks(text.as_py()) if drop else ()) if a in drop for i in range(a, b)}
+            gone = {i for r in repeats.as_py() or () for i in range(r["start"], r["end"] + 1)}
             kept.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
             counts.append(len(lines))
             removed.append(len(gone))
@@ -84,11 +59,12 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """Remove every chunk of two or more lines that occurs earlier in the corpus.
+    """Remove every block of two or more lines that occurs earlier in the corpus.
 
-    The order is that of ``doc_id``, and within a document that of its lines. Returns
-    ``doc_id, text, n_lines, n_removed``, one row per input row; ``text`` keeps the other
-    lines as they are.
+    The order is that of ``doc_id``, and within a document that of its lines. Blank lines
+    inside a block belong to it but don't count as its lines. A line that recurs without
+    its neighbours stays. Returns ``doc_id, text, n_lines, n_removed``, one row per input
+    row; ``text`` keeps the other lines as they are.
 
     A null text is one empty line. Rows without ``doc_id`` stay whole and take no part.
     Rows that are equal in ``doc_id`` and ``text`` keep the same lines. Other columns are
@@ -96,17 +72,13 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
     without_id, docs = docs.where("doc_id is null"), docs.where("doc_id is not null")
-    key = "doc_id long, version long, start int, digest long"
-    found = docs.mapInArrow(_digests, key)
-    place = F.struct("doc_id", "version", "start")
-    several = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-               .where("first <> last").select("digest"))
-    recurring = join_groups(found, several, ["digest"]).groupBy(KEY).agg(
-        F.collect_set(F.struct("start", "digest")).alias("recurring"))
-    contents = docs.join(recurring, KEY).mapInArrow(_contents, f"{key}, lines string")
-    # Grouping on the lines themselves is the comparison byte by byte.
-    first = contents.groupBy("digest", "lines").agg(F.min(place).alias("first"))
-    repeats = (join_groups(contents, first, ["digest", "lines"]).where(place != F.col("first"))
-               .groupBy(KEY).agg(F.collect_set("start").alias("starts")))
+    found = docs.mapInArrow(_digests, "doc_id long, version long, start int, end int, digest binary")
+    place = F.struct("doc_id", "version", "start", "end")
+    first = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .where("first <> last").drop("last"))
+    # Of three equal lines in a row, the second pair shares a line with the first and is no repeat of it.
+    later = "doc_id <> first.doc_id or version <> first.version or start > first.end"
+    repeats = (join_groups(found, first, ["digest"]).where(later)
+               .groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("repeats")))
     return (docs.join(repeats, KEY, "left").unionByName(without_id, allowMissingColumns=True)
             .mapInArrow(_without, "doc_id long, text string, n_lines long, n_removed long"))
