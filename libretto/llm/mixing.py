@@ -1,36 +1,35 @@
 """Interleaving of sources in target proportions.
 
-Each source gets a whole number of slots in a period of about a thousand. Slot by
-slot, the source's next document has a release time and a deadline, between which
-its exact share of the period reaches that document. The released document with the
-earliest deadline goes first. So after any number of slots no source is a whole
-document ahead of its share or behind it. The same period is then repeated.
+The two sources of least weight are merged into one stream, which then counts as a source
+of their joint weight, until a single stream is left. Within each merged stream, a part
+has had its exact share of the places so far, rounded to whole documents. So the place of
+a source's next document follows from its number alone, step by step up to the whole mix.
+As streams are merged by weight, the roundings add up to less than 1.7 documents, however
+long the mix is and however small a source.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import heapq
+from decimal import Decimal
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000
 BUCKETS = 4096
+#: Weights are whole numbers that add up to about this.
+SCALE = 10**17
+WEIGHT = pa.decimal128(18, 0)
+PLAN = pa.schema([
+    ("origin", pa.string()), ("n", pa.int64()), ("turns", pa.int64()),
+    ("steps", pa.list_(pa.struct([("whole", WEIGHT), ("part", WEIGHT), ("first", pa.int32())])))])
 
-# For slot t, the source with the earliest deadline among those whose next
-# document (number done[i]) is released. `nullif` passes over the others.
-EARLIEST_DEADLINE = """
-aggregate(
-  sequence(0L, total - 1),
-  named_struct('done', transform(sources, s -> 0L), 'slots', cast(array() as array<int>)),
-  (state, t) -> aggregate(
-    array(array_min(transform(sources, (s, i) -> if(
-      state.done[i] < s.quota and state.done[i] * total div s.quota <= t,
-      named_struct('deadline', ((state.done[i] + 1) * total + s.quota - 1) div s.quota, 'at', i),
-      null)))),
-    state,
-    (old, next) -> named_struct(
-      'done', transform(old.done, (n, i) -> if(i = next.at, n + 1, n)),
-      'slots', array_append(old.slots, next.at))),
-  state -> state.slots)
+# The place of document `turn` in each larger stream, up to the mix. The first part of a
+# stream has round(t * part / whole) of its first t places, and the second part has the others.
+POSITION = """
+aggregate(steps, turn, (t, s) ->
+  (s.whole * cast(2 * t + 1 as decimal(19, 0)) - s.first) div (2 * s.part))
 """
 
 
@@ -42,28 +41,36 @@ def balanced_weights(documents: DataFrame, balance: float) -> DataFrame:
     return documents.groupBy("source").agg(F.pow(F.count("*"), F.lit(balance)).alias("weight"))
 
 
-def _period(counts: DataFrame, weights: DataFrame, period: int) -> DataFrame:
-    """One row per source: its slots in a period, and how many periods there are."""
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(F.lit(1)))
-    sources = (counts.groupBy("origin").agg(F.sum("n").alias("n"))
-               .join(weights.groupBy("origin").agg(F.sum("weight").alias("weight")), "origin")
-               .select("origin", "n", F.greatest(F.lit(1), F.round(share * period))
-                       .cast("long").alias("quota")))
-    few = F.when(F.size("sources") <= period, F.col("sources")).otherwise(
-        F.raise_error(F.lit(f"more than {period} sources: use a longer period")))
-    return (sources.agg(F.sort_array(F.collect_list(F.struct("origin", "n", "quota"))).alias("sources"))
-            .where("size(sources) > 0").withColumn("sources", few)
-            .withColumn("total", F.expr("aggregate(sources, 0L, (sum, s) -> sum + s.quota)"))
-            .withColumn("periods", F.expr(
-                "array_max(transform(sources, s -> (s.n + s.quota - 1) div s.quota))"))
-            .withColumn("slots", F.expr(EARLIEST_DEADLINE))
-            .select("total", "periods", "slots", F.posexplode("sources").alias("at", "s"))
-            .select("total", "periods", "s.*", F.expr(
-                "filter(transform(slots, (s, t) -> if(s = at, t, null)), t -> t is not null)")
-                .alias("slots")))
+def _plan(sources: list[Row]) -> pa.Table:
+    """For each source how many places it has in the mix, and the steps that lead to them."""
+    rows = [s.asDict() | {"steps": []} for s in sorted(sources, key=lambda s: s.origin)]
+    total = sum(row["weight"] for row in rows)
+    heap = [(max(1, round(row["weight"] / total * SCALE)), i, (i,)) for i, row in enumerate(rows)]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        parts = heapq.heappop(heap), heapq.heappop(heap)
+        whole = parts[0][0] + parts[1][0]
+        for first, (part, _, members) in zip((1, 0), parts, strict=True):
+            for i in members:
+                rows[i]["steps"].append({"whole": whole, "part": part, "first": first})
+        heapq.heappush(heap, (whole, parts[0][1], parts[0][2] + parts[1][2]))
+    length = 0
+    for row in rows:
+        place = row["n"] - 1
+        for s in row["steps"]:
+            place = (s["whole"] * (2 * place + 1) - s["first"]) // (2 * s["part"])
+        length = max(length, place + 1)
+    for row in rows:
+        row["turns"] = length
+        for s in reversed(row["steps"]):
+            first = s["part"] if s["first"] else s["whole"] - s["part"]
+            taken = (2 * row["turns"] * first + s["whole"]) // (2 * s["whole"])
+            row["turns"] = taken if s["first"] else row["turns"] - taken
+        row["steps"] = [s | {k: Decimal(s[k]) for k in ("whole", "part")} for s in row["steps"]]
+    return pa.Table.from_pylist(rows, PLAN)
 
 
-def mix_sources(documents: DataFrame, weights: DataFrame, period: int = PERIOD) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: DataFrame) -> DataFrame:
     """Order documents so that every stretch holds the sources in their target weights.
 
     ``weights`` has ``source, weight``. Returns ``position, epoch, document``:
@@ -72,8 +79,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, period: int = PERIOD)
     starts again, and ``epoch`` says how often the row was used before.
 
     A null ``source`` is a source of its own. Documents whose source has no positive
-    weight are left out; that is how a source is excluded. At most ``period`` sources
-    are allowed. Repeated rows count as documents of their own.
+    weight are left out; that is how a source is excluded. Repeated rows count as
+    documents of their own. The sources are counted when this is called.
     """
     origin = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     rows = documents.select(F.struct("*").alias("document"), origin.alias("origin"),
@@ -83,12 +90,13 @@ def mix_sources(documents: DataFrame, weights: DataFrame, period: int = PERIOD)
     counts = rows.groupBy("origin", "bucket").agg(F.count("*").alias("n"))
     before = counts.select("origin", "bucket", (F.sum("n").over(
         Window.partitionBy("origin").orderBy("bucket")) - F.col("n")).alias("before"))
-    plan = _period(counts, weights.where("weight > 0").select(origin.alias("origin"), "weight"), period)
+    sources = (documents.groupBy(origin.alias("origin")).agg(F.count("*").alias("n"))
+               .join(weights.where("weight > 0").groupBy(origin.alias("origin"))
+                     .agg(F.sum("weight").cast("double").alias("weight")), "origin"))
+    plan = documents.sparkSession.createDataFrame(_plan(sources.collect()))
     number = F.row_number().over(Window.partitionBy("origin", "bucket").orderBy("draw")) - 1
-    # The plan has at most `period` rows, and its slots add up to two periods at most.
+    # The plan has one row per source.
     return (rows.withColumn("number", number).join(before, ["origin", "bucket"])
             .join(F.broadcast(plan), "origin")
-            .withColumn("turn", F.explode(F.expr(
-                "sequence(before + number, periods * quota - 1, n)")))
-            .select(F.expr("turn div quota * total + slots[cast(turn % quota as int)]").alias("position"),
-                    F.expr("turn div n").alias("epoch"), "document"))
+            .withColumn("turn", F.explode(F.expr("sequence(before + number, turns - 1, n)")))
+            .select(F.expr(POSITION).alias("position"), F.expr("turn div n").alias("epoch"), "document"))

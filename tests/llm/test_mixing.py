@@ -2,28 +2,23 @@
 
 from collections import Counter
 
-import pytest
-
 from libretto.llm.mixing import balanced_weights, mix_sources
 
 SCHEMA = "doc_id long, source string, position long, document string"
 
 
-@pytest.mark.parametrize("period", [10, 97, 1000])
-def test_each_prefix_is_within_one_document(spark, period):
+def test_each_prefix_follows_the_weights(spark):
     sizes = {"hot": 900, "a": 200, "b": 77, None: 30, "": 5, "=": 1}
     rows = [(i, s, 7, "x") for s, n in sizes.items() for i in range(n)] + [(None, "a", None, None)] * 2
     weights = {"hot": 3.0, "a": 2.0, "b": 2.5, None: 0.7, "": 1.0, "=": 0.01}
     mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(
-        list(weights.items()), "source string, weight double"), period)
+        list(weights.items()), "source string, weight double"))
     found = sorted(mixed.collect(), key=lambda r: r.position)
     assert [r.position for r in found] == list(range(len(found)))
-    total = sum(weights.values())
-    quota = {s: max(1, round(w / total * period)) for s, w in weights.items()}
-    length, seen = sum(quota.values()), Counter()
+    total, seen = sum(weights.values()), Counter()
     for t, row in enumerate(found, 1):
         seen[row.document.source] += 1
-        assert all(abs(seen[s] - t * quota[s] / length) < 1 for s in quota)
+        assert all(abs(seen[s] - t * w / total) < 1.7 for s, w in weights.items())
     once = Counter(tuple(r.document) for r in found if r.epoch == 0)
     assert once == Counter(rows)
     for s, n in {**sizes, "a": 202}.items():
@@ -36,8 +31,25 @@ def test_sources_without_weight_are_left_out(spark):
     weights = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("c", None), ("d", 5.0)],
                                     "source string, weight double")
     assert {r.document.doc_id for r in mix_sources(rows, weights).collect()} == {1}
-    with pytest.raises(Exception, match="more than 2 sources"):
-        mix_sources(rows, balanced_weights(rows, 1), period=2).collect()
+
+
+def test_very_small_source_is_not_inflated(spark):
+    sizes = {"a": 30000, "b": 20000, "tiny": 2}
+    rows = spark.createDataFrame([(i, s) for s, n in sizes.items() for i in range(n)],
+                                 "doc_id long, source string")
+    found = sorted(mix_sources(rows, balanced_weights(rows, 0.9)).collect(), key=lambda r: r.position)
+    assert [r.position for r in found] == list(range(len(found)))
+    total, seen = sum(n ** 0.9 for n in sizes.values()), Counter()
+    for t, row in enumerate(found, 1):
+        seen[row.document.source] += 1
+        assert all(abs(seen[s] - t * n ** 0.9 / total) < 1.7 for s, n in sizes.items())
+
+
+def test_thousands_of_sources(spark):
+    rows = spark.createDataFrame([(i, str(i % 3000)) for i in range(4500)], "doc_id long, source string")
+    found = mix_sources(rows, balanced_weights(rows, 1)).collect()
+    assert sorted(r.position for r in found) == list(range(len(found)))
+    assert {r.document.doc_id for r in found} == set(range(4500))
 
 
 def test_empty_table(spark):
