@@ -3,14 +3,19 @@
 A full suffix array has an entry for each word of the corpus. This one keeps only the
 suffixes that start at positions chosen by their content. Two documents that share a
 passage keep a suffix inside it at the same place, and once all suffixes are sorted
-these two stand side by side. So each suffix is compared with its neighbours alone,
+these two mostly stand side by side. So each suffix is compared with its neighbours alone,
 and a match is extended word by word to the right and to the left.
+
+Others may stand between the two if they share only the right part of the passage, and so
+may the border of a partition. The order shows where this is possible. The passages in
+question there are found by their digests instead, so none is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +31,7 @@ PHRASE = 8
 #: Of so many consecutive positions at least one is kept.
 SPARSE = 32
 KEY = ["doc_id", "version"]
-MATCH = "doc_id long, start int, end int, other_id long"
+MATCH = ["doc_id", "start", "end", "other_id"]
 SUFFIX = "doc_id long, position int, suffix binary, before binary"
 
 
@@ -73,60 +78,72 @@ def common(a: list[bytes], b: list[bytes]) -> int:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Matches of neighbours in sorted order, and the first and last suffixes as they are.
+    """Matches with the nearest suffixes of other documents, and digests of open passages.
 
-    A suffix's neighbour is the nearest one of another document. At the ends of a
-    partition these may lie in the next one, so the outermost suffixes of its first and
-    last two documents are passed on for a comparison of their own.
+    A passage of ``length`` words is open if a suffix further away, or in another
+    partition, may hold it too. Of neighbours that hold it, the outermost give its digest.
     """
-    ends: list[tuple] = []
+    # What lies beyond a partition may share any right part.
+    edge = (-1, length, None)
     previous = other = None
     waiting: list[tuple] = []
-
-    def match(a: tuple, b: tuple) -> list[tuple]:
-        right, left = common(a[2], b[2]), common(a[3], b[3])
-        return [(x[0], x[1] - left, x[1] + right, y[0]) for x, y in ((a, b), (b, a))
-                if left + right >= length]
+    found: list[tuple] = []
+
+    def compare(a: tuple, b: tuple) -> tuple:
+        return common(a[3], b[3]), common(a[2], b[2]), a[0]
+
+    def settle(row: tuple, near: list[tuple], beside: list[tuple]) -> None:
+        doc_id, position, suffix, before = row
+        found.extend((doc_id, position - left, position + right, holder, None)
+                     for left, right, holder in near if left + right >= length)
+        least = length - min(len(suffix), max(right for _, right, _ in near))
+        for n in range(least, min(SPARSE, len(before) + 1)):
+            holder = next((x[2] for x in near if x[0] >= n and x[1] >= length - n), None)
+            if holder is None or any(left < n and right >= length - n for left, right, _ in beside):
+                words = b" ".join([*before[:n][::-1], *suffix[:length - n]])
+                found.append((doc_id, position - n, position - n + length, holder,
+                              blake2b(words, digest_size=16).digest()))
 
     for batch in batches:
-        found = []
-        for doc_id, position, suffix, before in zip(*(batch.column(c).to_pylist() for c in (
-                "doc_id", "position", "suffix", "before")), strict=True):
-            row = (doc_id, position, suffix.split(), before.split()[::-1], suffix, before)
-            if previous is not None and previous[0] != doc_id:
-                # Suffixes of one document in a row all have this one as their next neighbour.
-                for held in waiting:
-                    found += match(held, row)
-                other, waiting = previous, []
-            elif other is not None:
-                found += match(other, row)
-            if len({e[0] for e in ends} | {doc_id}) <= 2 and len(ends) < 4:
-                ends.append(row)
-            waiting.append(row)
+        for row in zip(batch.column("doc_id").to_pylist(), batch.column("position").to_pylist(),
+                       (x.split() for x in batch.column("suffix").to_pylist()),
+                       (x.split()[::-1] for x in batch.column("before").to_pylist()), strict=True):
+            near = beside = edge
+            if previous is not None:
+                beside = compare(previous, row)
+                waiting[-1][2].append(beside)
+                if previous[0] != row[0]:
+                    # Suffixes of one document in a row all have this one as their next neighbour.
+                    for held, nearest, adjacent in waiting:
+                        settle(held, [*nearest, (*compare(held, row)[:2], row[0])], adjacent)
+                    other, near, waiting = previous, beside, []
+                elif other is not None:
+                    near = compare(other, row)
+            waiting.append((row, [near], [beside]))
             previous = row
-        yield _rows(found, [])
-    yield _rows([], ends + [r for r in [other, *waiting] if r is not None and r not in ends])
-
-
-def _rows(matches: list[tuple], ends: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*matches, strict=True)) or [()] * 4
-    edge = list(zip(*((e[0], e[1], e[4], e[5]) for e in ends), strict=True)) or [()] * 4
-    none, void = [None] * len(ends), [None] * len(matches)
+        yield _rows(found)
+        found.clear()
+    if waiting:
+        waiting[-1][2].append(edge)
+    for held, nearest, adjacent in waiting:
+        settle(held, [*nearest, edge], adjacent)
+    yield _rows(found)
+
+
+def _rows(found: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*found, strict=True)) or [()] * 5
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
     return pa.RecordBatch.from_arrays(
-        [pa.array([*columns[0], *edge[0]], pa.int64()), pa.array([*columns[1], *none], pa.int32()),
-         pa.array([*columns[2], *none], pa.int32()), pa.array([*columns[3], *none], pa.int64()),
-         pa.array([*void, *edge[1]], pa.int32()), pa.array([*void, *edge[2]], pa.binary()),
-         pa.array([*void, *edge[3]], pa.binary())],
-        ["doc_id", "start", "end", "other_id", "position", "suffix", "before"])
+        [pa.array(c, t) for c, t in zip(columns, types, strict=True)], [*MATCH, "passage"])
 
 
 def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Passages of at least ``length`` words that a document shares with another one.
 
     Returns ``doc_id, start, end, other_id``: words ``start`` to ``end`` (not included)
-    also occur in the document ``other_id``. There is a row for each kept suffix and
-    neighbour that match, so long passages appear as several overlapping rows, and of
-    many documents with one passage each names its neighbours, not all others.
+    also occur in the document ``other_id``. Each shared word is in a row, whatever the
+    partitions. Long passages appear as several overlapping rows, and of many documents
+    with one passage each names some others, not all.
 
     ``length`` must be at least 40 words, so that each passage holds a kept suffix.
     Null and short texts share nothing. Rows without ``doc_id`` are left out, and rows
@@ -144,17 +161,18 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     positions = join_groups(kept, recurring, ["phrase"]).groupBy(KEY).agg(
         F.collect_set("position").alias("positions"))
     order = ["suffix", "before", "doc_id", "position"]
-    compare = partial(_neighbours, length=length)
-    rows = f"{MATCH}, position int, suffix binary, before binary"
     found = (docs.join(positions, KEY).mapInArrow(partial(_suffixes, length=length), SUFFIX)
              .repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInArrow(compare, rows).checkpoint())
-    # A few suffixes from each partition's ends, in one task.
-    ends = (found.where("suffix is not null").select(*order).distinct().coalesce(1)
-            .sortWithinPartitions(*order).mapInArrow(compare, rows))
-    columns = ["doc_id", "start", "end", "other_id"]
-    return (found.where("suffix is null").select(*columns)
-            .unionAll(ends.where("suffix is null").select(*columns)).distinct())
+             .mapInArrow(partial(_neighbours, length=length),
+                         "doc_id long, start int, end int, other_id long, passage binary").checkpoint())
+    still_open = found.where("passage is not null")
+    held = (still_open.groupBy("passage")
+            .agg(F.min(F.least("doc_id", "other_id")).alias("least"),
+                 F.max(F.greatest("doc_id", "other_id")).alias("most")).where("least < most"))
+    # Those with an `other_id` have their match already.
+    apart = join_groups(still_open.where("other_id is null").drop("other_id"), held, ["passage"]).withColumn(
+        "other_id", F.expr("if(doc_id = least, most, least)"))
+    return found.where("passage is null").select(*MATCH).unionAll(apart.select(*MATCH)).distinct()
 
 
 def passages_by_document(matches: DataFrame) -> DataFrame:

@@ -45,6 +45,43 @@ def test_finds_planted_passages_and_nothing_else(spark):
         assert r.n_shared == len(held[i]) and len(r.passages) == 1
 
 
+def assert_all_shared_words_found(spark, texts, partitions):
+    """Compare with every run of 50 words in every text."""
+    words, holders = {i: t.split() for i, t in texts.items()}, {}
+    for i, own in words.items():
+        for a in range(len(own) - 49):
+            holders.setdefault(tuple(own[a:a + 50]), set()).add(i)
+    expected = {(i, a + k) for i, own in words.items() for a in range(len(own) - 49)
+                if len(holders[tuple(own[a:a + 50])]) > 1 for k in range(50)}
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = shared_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for m in found:
+        own = " ".join(words[m.doc_id][m.start:m.end])
+        assert m.doc_id != m.other_id and f" {own} " in f" {' '.join(words[m.other_id])} "
+    assert {(m.doc_id, k) for m in found for k in range(m.start, m.end)} == expected
+    assert expected
+
+
+def test_common_phrase_at_the_end_of_a_shared_passage(spark):
+    rng = random.Random(5)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    texts = {}
+    for own in (10, 12, 15, 20, 25, 30) * 3:
+        phrase, passage = words(40), words(own)
+        for i in range(20):
+            start = passage if i % 7 == 0 else words(own)
+            texts[len(texts)] = " ".join([*words(20), *start, *phrase, *words(30)])
+    assert_all_shared_words_found(spark, texts, 8)
+
+
 def test_short_lengths_and_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert shared_passages(empty).collect() == []
