@@ -82,6 +82,14 @@ def test_common_phrase_at_the_end_of_a_shared_passage(spark):
     assert_all_shared_words_found(spark, texts, 8)
 
 
+def test_text_that_repeats_itself_over_many_partitions(spark):
+    rng = random.Random(6)
+    passage = [f"w{rng.randrange(10**6)}" for _ in range(70)]
+    texts = {1: " ".join(f"{' '.join(passage)} own{i}" for i in range(60)), 2: " ".join(passage),
+             3: " ".join(f"{' '.join(passage[:55])} more{i}" for i in range(20))}
+    assert_all_shared_words_found(spark, texts, 40)
+
+
 def test_short_lengths_and_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert shared_passages(empty).collect() == []
