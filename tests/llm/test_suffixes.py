@@ -82,12 +82,18 @@ def test_common_phrase_at_the_end_of_a_shared_passage(spark):
     assert_all_shared_words_found(spark, texts, 8)
 
 
-def test_text_that_repeats_itself_over_many_partitions(spark):
+def test_texts_that_repeat_themselves_over_many_partitions(spark):
     rng = random.Random(6)
-    passage = [f"w{rng.randrange(10**6)}" for _ in range(70)]
-    texts = {1: " ".join(f"{' '.join(passage)} own{i}" for i in range(60)), 2: " ".join(passage),
-             3: " ".join(f"{' '.join(passage[:55])} more{i}" for i in range(20))}
-    assert_all_shared_words_found(spark, texts, 40)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    texts = {}
+    for i in range(30):
+        passage = words(50)
+        texts[i] = " ".join(passage)
+        texts[100 + i] = " ".join(w for _ in range(30) for w in [*passage, *words(40)])
+    assert_all_shared_words_found(spark, texts, 16)
 
 
 def test_short_lengths_and_empty_tables(spark):
