@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from libretto.llm.decontamination import find_benchmark_items
 from libretto.llm.lines import remove_repeated_lines
 from libretto.llm.mixing import balanced_weights, mix_sources
+from libretto.llm.packing import pack_documents
 from libretto.llm.passages import remove_repeated_passages
 from libretto.llm.quality import judge_quality
 from libretto.llm.simhash import simhash_groups
@@ -104,3 +105,14 @@ def tokens_in_order(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
     return write_training_order(documents, ranks, work_path(spark, "training", run_id()))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of a document lies in sequences of 4096 tokens, with a checksum of its ids.
+
+    The environment variable TOKENIZER_DIR names the folder of the tokenizer's file.
+    """
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_bytes()
+    return pack_documents(table(spark, data_dir, "documents"), tokenizer,
+                          work_path(spark, "packing", run_id()), end=2).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
