@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from libretto.llm.alignment import align_tokens
 from libretto.llm.decontamination import find_benchmark_items
 from libretto.llm.lines import remove_repeated_lines
 from libretto.llm.mixing import balanced_weights, mix_sources
@@ -116,3 +117,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(table(spark, data_dir, "documents"), tokenizer,
                           work_path(spark, "packing", run_id()), end=2).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, with a digest of their groups.
+
+    The environment variable TOKENIZER_DIR names the folder of the tokenizers' files.
+    """
+    files = [Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+             for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokens(table(spark, data_dir, "documents"), *files, work_path(spark, "alignment", run_id())).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
