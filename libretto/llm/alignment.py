@@ -18,10 +18,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,13 +35,16 @@ from libretto.llm.text import pieces
 
 #: Texts are cut at the first space after a character that isn't blank. A last space stays.
 WORD_END = re.compile(r"(?<=\S) (?!\Z)")
+#: Texts without these can be cut at every space.
+LONGER_BLANK = r"[\s\x0b\x1c-\x1f\x{85}\pZ]( |\z)|^ "
+BLOCK_BYTES = 4 << 20
 #: So many distinct words are encoded at once.
 BATCH = 2000
 #: A task remembers about so many aligned words.
 WORDS = 1 << 18
 #: A task hands on documents whenever they have so many words together.
 OUTPUT_WORDS = 1 << 18
-#: Numbers of the parts of a block, as 32-bit integers.
+#: The parts of a block are lists of whole numbers, see ``packed``.
 PARTS = ["sizes", "words", "groups", "group_a", "group_b", "ids_a", "ids_b"]
 BLOCK = (f"block long, doc_ids array<long>, {', '.join(f'{p} binary' for p in PARTS)}, "
          "links array<struct<a:int,b:int,n_docs:long>>")
@@ -99,13 +103,20 @@ class Aligner:
         # Groups of each word, tokens of each group, and the tokens. A word with -1 groups can't be aligned.
         self.parts = {p: np.zeros(0, np.int32) for p in PARTS[2:]}
 
-    def number(self, texts: list[str]) -> list[np.ndarray]:
+    def number(self, texts: pa.Array) -> list[np.ndarray]:
         """The numbers of each text's words. Words not seen before are aligned."""
-        numbers, known = self.numbers, len(self.numbers)
-        words = [np.array([numbers.setdefault(w, len(numbers)) for w in WORD_END.split(t)] if t else [], np.int64)
-                 for t in texts]
-        new, found, held = islice(numbers, known, None), [], []
-        for word in new:
+        texts = texts.fill_null("")
+        longer = pc.or_(pc.match_substring_regex(texts, LONGER_BLANK), pc.equal(texts, ""))
+        known, found, held = len(self.numbers), [], []
+        words: list[np.ndarray] = [None] * len(texts)
+        for chosen in (pc.invert(longer), longer):
+            own = texts.filter(chosen)
+            lists = pc.split_pattern(own, " ") if chosen is not longer else pa.array(
+                [WORD_END.split(t) if t else [] for t in own.to_pylist()], pa.list_(pa.string()))
+            for i, numbers in zip(np.flatnonzero(chosen.to_numpy(zero_copy_only=False)), self._numbers(lists),
+                                  strict=True):
+                words[i] = numbers
+        for word in islice(self.numbers, known, None):
             # Only a text's last word can end with a blank, which must not meet the next word.
             if word[-1].isspace():
                 found += [*self._aligned(held), *self._aligned([word])]
@@ -120,6 +131,12 @@ class Aligner:
                       for p in PARTS[2:]}
         return words
 
+    def _numbers(self, lists: pa.ListArray) -> list[np.ndarray]:
+        words = lists.flatten().dictionary_encode()
+        own = np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words.dictionary.to_pylist()], np.int64)
+        inside, cuts = own[words.indices.to_numpy()], lists.offsets.to_numpy()
+        return [inside[a:b] for a, b in pairwise(cuts - cuts[0])]
+
     def _aligned(self, words: list[str]) -> list[dict[str, np.ndarray]]:
         if not words:
             return []
@@ -128,8 +145,7 @@ class Aligner:
         character = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         a, b = self.a.encode(" " + text, add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
         ids_a = np.array(a.ids, np.int64)
-        ids_b, begins, ends = (np.fromiter(chain.from_iterable((p.id, p.begin, p.end) for p in b), np.int64)
-                               .reshape(-1, 3).T)
+        ids_b, ends = np.fromiter(chain.from_iterable((p.id, p.end) for p in b), np.int64).reshape(-1, 2).T
         if not (np.array_equal(self.bytes_a.joined(ids_a), data) and np.array_equal(self.bytes_b.joined(ids_b), data)):
             if len(words) > 1:
                 half = len(words) // 2
@@ -137,7 +153,7 @@ class Aligner:
             return [{p: np.array([-1] if p == "groups" else [], np.int32) for p in PARTS[2:]}]
         ends_a = exact_ends(character[np.array(a.offsets)[:, 1]], self.bytes_a.sizes[ids_a])
         # Of the bytes of one character only the last has a span.
-        spanned = np.flatnonzero(begins < ends)
+        spanned = np.flatnonzero(np.diff(ends, prepend=0))
         ends = ends[spanned[np.searchsorted(spanned, np.arange(len(ends)))]]
         ends_b = exact_ends(ends + 1, self.bytes_b.sizes[ids_b])
         cuts = np.intersect1d(ends_a, ends_b)
@@ -161,6 +177,16 @@ class Aligner:
         return out
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest one needs, and first how many that are."""
+    size = np.min_scalar_type(int(values.max(initial=0))).itemsize
+    return bytes([size]) + values.astype(f"<u{size}").tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+
+
 def starts(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
@@ -183,26 +209,29 @@ def aligner(byte_level: bytes, piece_model: bytes) -> Aligner:
 
 def _blocks(batches: Iterator[pa.RecordBatch], byte_level: bytes, piece_model: bytes) -> Iterator[pa.RecordBatch]:
     align, number = aligner(byte_level, piece_model), TaskContext.get().partitionId() << 32
-    for piece in pieces(batches):
+    for piece in pieces(batches, limit=BLOCK_BYTES):
         if len(align.numbers) > WORDS:
             align.forget()
-        words = align.number([t or "" for t in piece.column("text").to_pylist()])
+        words = align.number(piece.column("text"))
         # A text is aligned whole or not at all.
         words = [w if (align.parts["groups"][w] >= 0).all() else w[:0] for w in words]
         chosen, inside = np.unique(np.concatenate(words), return_inverse=True)
         parts = align.only(chosen)
         keys, first = links_of(parts)
         links, of_word = np.unique(keys, return_inverse=True)
-        n_docs, at = np.zeros(len(links), np.int64), 0
+        n_docs, held, at = np.zeros(len(links), np.int64), np.zeros(len(links), bool), 0
         for w in words:
-            n_docs[np.unique(of_word[spread(first, np.unique(inside[at:at + len(w)]))])] += 1
+            own = of_word[spread(first, inside[at:at + len(w)])]
+            held[own] = True
+            n_docs += held
+            held[own] = False
             at += len(w)
         parts |= {"sizes": np.array([len(w) for w in words]), "words": inside}
         pairs = pa.StructArray.from_arrays([pa.array((links >> 32).astype(np.int32)),
                                             pa.array(links.astype(np.int32)), pa.array(n_docs)], ["a", "b", "n_docs"])
         yield pa.RecordBatch.from_arrays(
             [pa.array([number]), pa.ListArray.from_arrays([0, len(piece)], piece.column("doc_id").cast(pa.int64())),
-             *(pa.array([parts[p].astype(np.int32).tobytes()], pa.binary()) for p in PARTS),
+             *(pa.array([packed(parts[p])], pa.binary()) for p in PARTS),
              pa.ListArray.from_arrays([0, len(links)], pairs)], ["block", "doc_ids", *PARTS, "links"])
         number += 1
 
@@ -222,7 +251,7 @@ def _spelled(parts: dict[str, np.ndarray]) -> list[str]:
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
-            parts = {p: np.frombuffer(batch.column(p)[row].as_buffer(), np.int32) for p in PARTS}
+            parts = {p: unpacked(batch.column(p)[row].as_py()) for p in PARTS}
             known = batch.column("known")[row].values
             keys, first = links_of(parts)
             per_link = np.zeros((2, len(keys)), np.int64)
