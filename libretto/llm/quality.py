@@ -2,8 +2,9 @@
 
 What is unusual differs between languages and sources, so each rule's limits come from
 the distribution of its measure there. The distributions are kept as quantile sketches.
-These can be merged, so a source with few documents uses the sketch of its whole
-language, or that of all documents.
+These can be merged, so limits for a whole language and for all documents come at no
+extra cost. A source's own limits count the more, the more documents it has, and those of
+its language fill up the rest.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from libretto.session import shared_dir
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 BLANKS = " \t\n\v\f\r"
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 #: Measures and how far beyond the usual range a text may always be.
 MEASURES = {
     "symbols": ("n_symbols / n_words", 0.2),
@@ -30,8 +31,8 @@ MEASURES = {
 }
 #: Limits lie so many times the distance between the quartiles outside of them.
 REACH = 3.0
-#: Fewer documents than this don't make a distribution.
-ENOUGH = 200
+#: With so many documents a source's own limits count half.
+ENOUGH = 20
 
 
 def repeated_words(hashes: np.ndarray) -> int:
@@ -63,12 +64,17 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = [repeated_lines(t.as_py() or "") for t in piece.column("text")]
         repeats = [repeated_words(hashes[a:b]) for a, b in zip(texts.first, texts.first[1:], strict=False)]
         columns = [np.diff(texts.first), per_text(letters), per_text(SYMBOLS[texts.data]),
-                   [n for n, _ in lines], [n for _, n in lines], repeats]
+                   [n for _, n in lines], repeats, [n for n, _ in lines]]
         yield pa.RecordBatch.from_arrays(
             [*(piece.column(c) for c in ("doc_id", "lang", "source")),
              *(pa.array(c, pa.int64()) for c in columns)], ["doc_id", "lang", "source", *COUNTS])
 
 
+def _counted(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", "lang", "source", "text").mapInArrow(
+        _counts, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
+
+
 def base_failed() -> Column:
     """Texts that no distribution needs to judge: short ones and mostly repeated ones."""
     return F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
@@ -83,16 +89,17 @@ def _limits(counts: DataFrame) -> DataFrame:
     def merged() -> list[Column]:
         return [F.kll_merge_agg_double(name).alias(f"wide_{name}") for name in MEASURES]
 
-    overall = sketches.agg(*merged()).first()
+    overall = sketches.agg(F.count("*").alias("n_groups"), *merged()).first()
     languages = sketches.groupBy("lang").agg(F.sum("n").alias("wide_n"), *merged())
     both = sketches.join(languages.withColumnRenamed("lang", "wide_lang"),
                          F.col("lang").eqNullSafe(F.col("wide_lang")))
+    own, wide = (F.col(n) / (F.col(n) + ENOUGH) for n in ("n", "wide_n"))
     limits = []
     for name, (_, slack) in MEASURES.items():
-        sketch = (F.when(F.col("n") >= ENOUGH, F.col(name))
-                  .when(F.col("wide_n") >= ENOUGH, F.col(f"wide_{name}"))
-                  .otherwise(F.lit(overall[f"wide_{name}"])))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        shares = [(F.col(name), own), (F.col(f"wide_{name}"), (1 - own) * wide),
+                  (F.lit(overall[f"wide_{name}"]) if overall.n_groups else F.col(name), (1 - own) * (1 - wide))]
+        low, high = (sum(share * F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for sketch, share in shares)
+                     for q in (0.25, 0.75))
         limits += [(low - REACH * (high - low) - slack).alias(f"least_{name}"),
                    (high + REACH * (high - low) + slack).alias(f"most_{name}")]
     return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits)
@@ -112,13 +119,11 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     are judged one by one, and other columns are ignored.
     """
     shared_dir(documents.sparkSession)
-    counts = documents.select("doc_id", "lang", "source", "text").mapInArrow(
-        _counts, "doc_id long, lang string, source string, "
-        + ", ".join(f"{c} long" for c in COUNTS)).checkpoint()
+    counts = _counted(documents).checkpoint()
     usual = " and ".join(f"{measure} between least_{name} and most_{name}"
                          for name, (measure, _) in MEASURES.items())
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     failed = base_failed()
     return (counts.join(_limits(counts), same, "left").select(
-        "doc_id", *COUNTS, failed.alias("base_failed"),
-        F.when(failed, False).otherwise(F.coalesce(F.expr(usual), F.lit(False))).alias("kept")))
+        "doc_id", *COUNTS[:-1], failed.alias("base_failed"),
+        F.when(failed, False).otherwise(F.coalesce(F.expr(usual), F.lit(False))).alias("kept"), COUNTS[-1]))

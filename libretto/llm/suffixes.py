@@ -9,6 +9,9 @@ and a match is extended word by word to the right and to the left.
 Others may stand between the two if they share only the right part of the passage, and so
 may the border of a partition. The order shows where this is possible. The passages in
 question there are found by their digests instead, so none is missed.
+
+Documents with equal texts share all of their words, which needs no search. One of them
+stays in it for the sake of other documents.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from libretto.llm.joins import join_groups
 from libretto.llm.text import Texts, minimisers, pieces, rolling
-from libretto.session import shared_dir
+from libretto.session import run_id, work_path
 
 LENGTH = 50
 PHRASE = 8
@@ -32,6 +35,7 @@ PHRASE = 8
 SPARSE = 32
 KEY = ["doc_id", "version"]
 MATCH = ["doc_id", "start", "end", "other_id"]
+FOUND = "doc_id long, start int, end int, other_id long, passage binary"
 SUFFIX = "doc_id long, position int, suffix binary, before binary"
 
 
@@ -151,20 +155,28 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < SPARSE + PHRASE:
         raise ValueError(f"length must be at least {SPARSE + PHRASE}")
-    shared_dir(documents.sparkSession)
+    spark = documents.sparkSession
     docs = (documents.where("doc_id is not null")
             .select("doc_id", "text", F.xxhash64("text").alias("version")))
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    whole = docs.select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest"), n_words.alias("end")).where(F.col("end") >= length)
+    equal = (whole.groupBy("digest").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+             .where("least < most"))
+    copies = join_groups(whole, equal, ["digest"]).select(
+        *KEY, F.lit(0).alias("start"), "end", F.expr("if(doc_id = least, most, least)").alias("other_id"))
     kept = docs.mapInArrow(_positions, "doc_id long, version long, position int, phrase long")
     # A suffix whose first words occur in no other document has no match.
     recurring = (kept.groupBy("phrase").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
                  .where("least < most").select("phrase"))
     positions = join_groups(kept, recurring, ["phrase"]).groupBy(KEY).agg(
-        F.collect_set("position").alias("positions"))
+        F.collect_set("position").alias("positions")).join(copies.where("doc_id > other_id"), KEY, "left_anti")
     order = ["suffix", "before", "doc_id", "position"]
-    found = (docs.join(positions, KEY).mapInArrow(partial(_suffixes, length=length), SUFFIX)
-             .repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInArrow(partial(_neighbours, length=length),
-                         "doc_id long, start int, end int, other_id long, passage binary").checkpoint())
+    path = work_path(spark, "suffixes", run_id())
+    (docs.join(positions, KEY).mapInArrow(partial(_suffixes, length=length), SUFFIX)
+     .repartitionByRange(*order).sortWithinPartitions(*order)
+     .mapInArrow(partial(_neighbours, length=length), FOUND)
+     .write.option("compression", "zstd").parquet(path))
+    found = spark.read.schema(FOUND).parquet(path)
     still_open = found.where("passage is not null")
     held = (still_open.groupBy("passage")
             .agg(F.min(F.least("doc_id", "other_id")).alias("least"),
@@ -172,7 +184,8 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     # Those with an `other_id` have their match already.
     apart = join_groups(still_open.where("other_id is null").drop("other_id"), held, ["passage"]).withColumn(
         "other_id", F.expr("if(doc_id = least, most, least)"))
-    return found.where("passage is null").select(*MATCH).unionAll(apart.select(*MATCH)).distinct()
+    return (found.where("passage is null").select(*MATCH).unionAll(apart.select(*MATCH))
+            .unionAll(copies.select(*MATCH)).distinct())
 
 
 def passages_by_document(matches: DataFrame) -> DataFrame:

@@ -81,12 +81,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def header_field(name: str) -> Column:
     """The value of one header line, or null if the record has no such line."""
-    return F.nullif(F.regexp_extract("header", rf"(?m)^{name}: ?([^\r\n]*)", 1), F.lit(""))
+    return F.nullif(F.regexp_extract("header", rf"\r\n{name}: ?([^\r\n]*)", 1), F.lit(""))
 
 
 def referred_page() -> Column:
     """The ``page_id`` of the response that a revisit refers to."""
-    return F.regexp_extract("header", f"WARC-Refers-To: <{RECORD_ID}(-?[0-9]+)>", 1).try_cast("long")
+    return F.regexp_extract(header_field("WARC-Refers-To"), f"^<{RECORD_ID}(-?[0-9]+)>$", 1).try_cast("long")
 
 
 def write_warc_files(records: DataFrame, path: str) -> None:

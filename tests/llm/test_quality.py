@@ -2,7 +2,7 @@
 
 import random
 
-from libretto.llm.quality import judge_quality
+from libretto.llm.quality import _counted, _limits, judge_quality
 
 SCHEMA = "doc_id long, lang string, source string, text string, n string, kept string"
 
@@ -14,8 +14,8 @@ def recount(text):
     repeated = {j for i, r in enumerate(runs) if runs.count(r) > 1 for j in range(i, i + 3)}
     lines = [x for x in (text or "").split("\n") if x.strip(" \t\n\v\f\r")]
     dup = sum(x in lines[:i] for i, x in enumerate(lines))
-    return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines), dup,
-            len(repeated), len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+    return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), dup, len(repeated),
+            len(words) < 50 or 100 * len(repeated) > 50 * len(words), len(lines))
 
 
 def test_counts(spark):
@@ -26,7 +26,7 @@ def test_counts(spark):
     rows = [(None if i == 3 else i, rng.choice([None, "en"]), None, t, "x", "x") for i, t in enumerate(texts)]
     rows.append(rows[-1])
     found = judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert sorted((tuple(r)[:-1] for r in found), key=str) == sorted(
+    assert sorted((tuple(r)[:-2] + (r.n_lines,) for r in found), key=str) == sorted(
         ((r[0], *recount(r[3])) for r in rows), key=str)
     assert not any(r.kept and r.base_failed for r in found)
 
@@ -46,5 +46,16 @@ def test_limits_follow_the_source(spark):
     assert all(kept.values())
 
 
+def test_one_more_document_hardly_moves_the_limits(spark):
+    rng = random.Random(12)
+    # Made-up texts of one source with few symbols, beside a language full of them.
+    rows = [(i, "en", "other", "word# " * 60 + f"x{i} " * 3, "", "") for i in range(600)]
+    rows += [(1000 + i, "en", "own", " ".join(f"w{rng.randrange(999)}" for _ in range(80)), "", "") for i in range(201)]
+    limits = [_limits(_counted(spark.createDataFrame(rows[:n], SCHEMA))).where("of_source = 'own'").first()
+              for n in (799, 800, 801)]
+    for a, b in zip(limits, limits[1:], strict=False):
+        assert all(abs(x - y) < 0.02 for x, y in zip(a[2:], b[2:], strict=True))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -17,6 +17,9 @@ PAGES = [
     (6, "http://a/6", "long " * 400_000, "x", "x"), (7, "http://a/7", "twice", "x", "x"),
     (7, "http://a/7", "twice", "x", "x"), (None, "http://a/0", "same", "x", "x"),
     (None, "http://a/0", "only without id", "x", "x"),
+    # Made-up addresses that imitate header lines.
+    (20, "http://a/WARC-Refers-To: <urn:page:5>", "imitated", "x", "x"),
+    (21, "http://a/\u2028WARC-Payload-Digest: sha1:FALSE\u0085WARC-Type: none", "imitated too", "x", "x"),
 ] + [(i, "http://copy", "hot", None, None) for i in range(100, 400)]
 
 
