@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from libretto.operators import measures, prepare
 from libretto.plans import reports
 from libretto.session import work_path
-from libretto.sources.schemas import STAR_TABLES
 from libretto.sources.sinks import publish_and_read
-from libretto.sources.tables import ChangedFiles, check_files, load_star, load_wide, read_table
+from libretto.sources.tables import ChangedFiles, load_star, load_wide, read_table
 from libretto.streaming import registrations as streams
 
 
@@ -68,8 +67,6 @@ def denormalize_exam_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and distinct key count of each star table."""
     from libretto.plans.quality import star_table_sizes
-    for name in STAR_TABLES:
-        check_files(spark, data_dir, name)
     return star_table_sizes(load_star(spark, data_dir))
 
 
@@ -508,3 +505,36 @@ def time_to_degree_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_show_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     from libretto.plans import analytics
     return analytics.no_show_rate(load_star(spark, data_dir))
+
+
+# ------------------------------------------------------- forecasts and study paths
+
+def signup_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected sign-ups per program and month, for the past year and the coming one."""
+    from libretto.plans import forecast
+    return forecast.signup_forecast(load_star(spark, data_dir))
+
+
+def outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outcome with the period in which it was on record, written as a table."""
+    from libretto.plans import registrations
+    history = registrations.outcome_history(read_table(spark, data_dir, "enrollments"))
+    return publish_and_read(history, output_location(spark, data_dir, "outcome_history"))
+
+
+def time_to_first_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each course's students that has passed within so many days."""
+    from libretto.plans import progress
+    return progress.time_to_first_pass(load_star(spark, data_dir))
+
+
+def courses_failed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of courses that the same students fail."""
+    from libretto.plans import progress
+    return progress.courses_failed_together(load_star(spark, data_dir))
+
+
+def common_study_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders in which many students pass three or more courses."""
+    from libretto.plans import progress
+    return progress.common_study_paths(load_star(spark, data_dir))

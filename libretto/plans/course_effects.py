@@ -3,77 +3,60 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libretto.functions.outcomes import graded_pass
 from libretto.session import shared_dir
 from libretto.sources.tables import StarTables
 
-TOLERANCE = 1e-10
-MAX_ITERATIONS = 500
+TOLERANCE = 1e-9
 
 
-def ability_adjusted_course_grades(star: StarTables, tolerance: float = TOLERANCE,
-                                   max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def ability_adjusted_course_grades(star: StarTables, tolerance: float = TOLERANCE) -> DataFrame:
     """Each course's mean passing grade beside one that allows for its students.
 
     A grade is taken as the overall mean plus a student effect plus a course effect. The
     effects minimize the squared error plus their own squares. For given course effects
-    the best student effects are plain sums, so only the course effects have to be solved
-    for. That is done with conjugate gradients: the courses, a fixed list, are a vector in
-    the program that runs the job, and each step's sums over all students run in Spark.
+    the best student effects are plain sums, which leaves one equation per course. Spark
+    sums up in one pass how much each two courses have to do with each other through
+    their students. The courses are a fixed list, so these equations stay small and are
+    solved at once. A missing program or course code counts as a code of its own.
     """
     spark = star.enrollments.sparkSession
     shared_dir(spark)
-    sessions = star.sessions.select("session_id", "program_id", "activity_id")
+    sessions = star.sessions.select("session_id", F.struct("program_id", "activity_id").alias("course"))
     cells = (star.enrollments.where(graded_pass() & F.col("student_id").isNotNull())
-             .join(sessions, "session_id").groupBy("student_id", "program_id", "activity_id")
+             .join(sessions, "session_id").groupBy("student_id", "course")
              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("grade").cast("long")).alias("total"))
              .checkpoint())
-    courses = (cells.groupBy("program_id", "activity_id")
-               .agg(F.sum("n").alias("n_graded"), F.sum("total").alias("total"))
-               .orderBy("program_id", "activity_id").collect())
+    courses = (cells.groupBy("course").agg(F.sum("n").alias("n_graded"), F.sum("total").alias("total"))
+               .orderBy("course").collect())
     result = ("program_id long, activity_id long, n_graded long, avg_grade double, "
               "adjusted_grade double")
     if not courses:
         return spark.createDataFrame([], result)
+    place = {tuple(c.course): i for i, c in enumerate(courses)}
     count = np.array([c.n_graded for c in courses], dtype=float)
     total = np.array([c.total for c in courses], dtype=float)
     mean = total.sum() / count.sum()
-    places = spark.createDataFrame([(c.program_id, c.activity_id, i) for i, c in enumerate(courses)],
-                                   "program_id long, activity_id long, course int")
-    student = Window.partitionBy("student_id")
-    rows = (cells.join(places, ["program_id", "activity_id"]).repartition("student_id")
-            .select("student_id", "course", "n", (F.col("total") - F.col("n") * mean).alias("surplus"),
-                    (F.sum("n").over(student) + 1).alias("weight")).checkpoint())
-
-    def through_students(value) -> np.ndarray:
-        """Sum ``value`` per student, shrink it, and sum that again per course."""
-        effect = F.sum(value).over(student) / F.col("weight")
-        found = (rows.withColumn("share", F.col("n") * effect)
-                 .groupBy("course").agg(F.sum("share").alias("share")).collect())
-        out = np.zeros(len(courses))
-        out[[r.course for r in found]] = [r.share for r in found]
-        return out
-
-    def product(effects: np.ndarray) -> np.ndarray:
-        each = F.lit(effects.tolist())[F.col("course")]
-        return (count + 1) * effects - through_students(F.col("n") * each)
-
-    effects = np.zeros(len(courses))
-    rest = total - count * mean - through_students(F.col("surplus"))
-    step, size = rest.copy(), rest @ rest
-    for _ in range(max_iterations):
-        if np.abs(rest / (count + 1)).max() < tolerance:
-            break
-        image = product(step)
-        length = size / (step @ image)
-        effects, rest = effects + length * step, rest - length * image
-        size, before = rest @ rest, size
-        step = rest + size / before * step
-    else:
-        raise RuntimeError(f"course effects have not settled after {max_iterations} iterations")
+    own = (cells.groupBy("student_id").agg(
+        F.collect_list(F.struct("course", "n")).alias("own"), (F.sum("n") + 1).alias("weight"),
+        (F.sum("total") - F.sum("n") * mean).alias("surplus"))
+        .select("own", "weight", "surplus", F.explode("own").alias("one")))
+    through = (own.groupBy("one.course").agg(F.sum(F.col("one.n") * F.col("surplus") / F.col("weight")).alias("share"))
+               .collect())
+    shared = (own.select("one", "weight", F.explode("own").alias("other"))
+              .groupBy(F.col("one.course").alias("course"), F.col("other.course").alias("other"))
+              .agg(F.sum(F.col("one.n") * F.col("other.n") / F.col("weight")).alias("share")).collect())
+    equations, wanted = np.diag(count + 1), total - count * mean
+    for r in through:
+        wanted[place[tuple(r.course)]] -= r.share
+    for r in shared:
+        equations[place[tuple(r.course)], place[tuple(r.other)]] -= r.share
+    effects = np.linalg.solve(equations, wanted)
+    if not np.abs((equations @ effects - wanted) / (count + 1)).max() < tolerance:
+        raise RuntimeError(f"course effects have not settled within {tolerance}")
     return spark.createDataFrame(
-        [(c.program_id, c.activity_id, c.n_graded, c.total / c.n_graded, float(mean + e))
+        [(*c.course, c.n_graded, c.total / c.n_graded, float(mean + e))
          for c, e in zip(courses, effects, strict=True)], result)

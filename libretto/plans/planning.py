@@ -12,10 +12,10 @@ from libretto.sources.tables import StarTables
 # Courses come in rank order. Each takes the lowest slot that no clashing course
 # before it has; `slots` maps the courses placed so far to theirs.
 LOWEST_FREE_SLOT = """
-aggregate(courses, cast(map() as map<bigint,int>), (slots, course) -> map_concat(slots, map(
-  course.activity_id,
+aggregate(courses, cast(map() as map<struct<activity_id:bigint>,int>), (slots, each) -> map_concat(slots, map(
+  each.course,
   array_min(array_except(sequence(1, size(slots) + 1),
-                         transform(course.clashes, other -> slots[other]))))))
+                         transform(each.clashes, other -> slots[other]))))))
 """
 
 
@@ -25,28 +25,29 @@ def clash_free_timetable(star: StarTables) -> DataFrame:
     Two courses clash if a student signed up for both in that program and year. Courses
     with more students choose first. Sign-ups are reduced to one row per student and
     course before a student's own courses are paired up; the slots are then dealt in
-    one row per program and year, which holds as many courses as the program has.
+    one row per program and year, which holds as many courses as the program has. A
+    missing program or course code counts as a code of its own.
     """
-    group = ["academic_year", "program_id"]
+    # Inside a struct, missing codes equal each other.
     taken = (enrollment_sessions(star)
              .where(F.col("student_id").isNotNull() & F.col("exam_date").isNotNull())
-             .select(academic_year("exam_date").alias("academic_year"), "program_id", "student_id",
-                     "activity_id")
-             .repartition(*group, "student_id").distinct())
-    size = taken.groupBy(*group, "activity_id").agg(F.count(F.lit(1)).alias("n_students"))
-    own = taken.groupBy(*group, "student_id").agg(F.collect_list("activity_id").alias("own"))
+             .select(F.struct(academic_year("exam_date").alias("academic_year"), "program_id").alias("group"),
+                     F.struct("activity_id").alias("course"), "student_id")
+             .repartition("group", "student_id").distinct())
+    size = taken.groupBy("group", "course").agg(F.count(F.lit(1)).alias("n_students"))
+    own = taken.groupBy("group", "student_id").agg(F.collect_list("course").alias("own"))
     clashes = (own.where(F.size("own") > 1)
-               .select(*group, "own", F.explode("own").alias("activity_id"))
-               .select(*group, "activity_id", F.explode("own").alias("other")).distinct()
-               .where("activity_id <> other")
-               .groupBy(*group, "activity_id").agg(F.collect_list("other").alias("clashes")))
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("n_students"), "activity_id"))
-    none = F.array().cast("array<bigint>")
-    slots = (size.join(clashes, [*group, "activity_id"], "left").withColumn("rank", rank)
-             .groupBy(*group).agg(F.array_sort(F.collect_list(F.struct(
-                 "rank", "activity_id", "n_students",
+               .select("group", "own", F.explode("own").alias("course"))
+               .select("group", "course", F.explode("own").alias("other")).distinct()
+               .where(~F.col("course").eqNullSafe(F.col("other")))
+               .groupBy("group", "course").agg(F.collect_list("other").alias("clashes")))
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("n_students"), "course"))
+    none = F.array().cast("array<struct<activity_id:bigint>>")
+    slots = (size.join(clashes, ["group", "course"], "left").withColumn("rank", rank)
+             .groupBy("group").agg(F.array_sort(F.collect_list(F.struct(
+                 "rank", "course", "n_students",
                  F.coalesce("clashes", none).alias("clashes")))).alias("courses"))
              .withColumn("slots", F.expr(LOWEST_FREE_SLOT)))
-    return (slots.select(*group, "slots", F.explode("courses").alias("course"))
-            .select(*group, "course.activity_id", "course.n_students",
-                    F.col("slots")[F.col("course.activity_id")].alias("day_slot")))
+    return (slots.select("group", "slots", F.explode("courses").alias("each"))
+            .select("group.*", "each.course.activity_id", "each.n_students",
+                    F.col("slots")[F.col("each.course")].alias("day_slot")))

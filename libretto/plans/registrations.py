@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OUTCOME_KEY = ["session_id", "student_id"]
@@ -57,3 +57,24 @@ def merge_outcomes(stored: DataFrame | None, arrivals: DataFrame) -> DataFrame:
         merged = (current.join(incoming, OUTCOME_KEY, "full_outer")
                   .select(*OUTCOME_KEY, F.greatest("old", "new").alias("v")))
     return merged.select(*OUTCOME_KEY, *_unpack("v"))
+
+
+def outcome_history(enrollments: DataFrame) -> DataFrame:
+    """Each outcome of a sitting and known student with the period in which it was on record.
+
+    ``valid_from`` is when it was recorded, NULL for the outcome on record from the start,
+    and ``valid_to`` when the next one replaced it, NULL for the present one. Of several
+    registrations recorded at one time the winning one counts, and repeats change nothing.
+    """
+    winners = (enrollments.where(F.col("student_id").isNotNull()).repartition(*OUTCOME_KEY)
+               .groupBy(*OUTCOME_KEY, F.col("recorded_at").alias("valid_from"))
+               .agg(F.max(outcome_version()).alias("v")))
+    later = F.lead("valid_from").over(Window.partitionBy(*OUTCOME_KEY).orderBy(F.asc_nulls_first("valid_from")))
+    return winners.select(*OUTCOME_KEY, "valid_from", later.alias("valid_to"),
+                          "v.enrolled", "v.passed", "v.failed", "v.grade")
+
+
+def outcomes_on_record(history: DataFrame, moment: Column) -> DataFrame:
+    """The outcomes of ``outcome_history`` that were on record at ``moment``."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
+    return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))

@@ -12,13 +12,12 @@ still prunes columns and pushes filters into the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from libretto.sources.schemas import SCHEMAS
 
@@ -49,24 +48,49 @@ def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame
 
 def read_table(spark: SparkSession, root: str, name: str,
                schema: StructType | None = None) -> DataFrame:
-    """Read table ``name`` under ``root`` and conform it to its declared schema."""
+    """Read table ``name`` under ``root`` and conform it to its declared schema.
+
+    Every part file must have the declared columns.
+    """
     schema = schema or SCHEMAS[name]
-    return conform(spark.read.parquet(table_path(root, name)), schema, name)
+    table = spark.read.parquet(table_path(root, name))
+    conformed = conform(table, schema, name)
+    check_files(table, table_path(root, name), schema)
+    return conformed
 
 
-def check_files(spark: SparkSession, root: str, name: str) -> None:
-    """Fail if any single file of table ``name`` lacks a declared column.
+# For each column type a value that real rows hardly have. It stands in for a column that
+# a file lacks.
+ABSENT = {
+    "tinyint": "-128Y", "smallint": "-32768S", "int": "-2147483647", "bigint": "-9223372036854775807L",
+    "boolean": "true", "float": "float('-3.4E38')", "double": "-1.7E308D", "string": "'\U0010ffff'", "date": "date'0001-01-01'",
+    "timestamp": "timestamp'0001-01-01 00:00:00'", "timestamp_ntz": "timestamp_ntz'0001-01-01 00:00:00'",
+}
 
-    Reading a folder looks at the columns of one file and takes them for all. This
-    looks at each file's own, in a small job per file.
-    """
-    files = spark.read.parquet(table_path(root, name)).inputFiles()
 
-    def check(file: str) -> None:
-        conform(spark.read.parquet(unquote(file)), SCHEMAS[name], file)
+def check_files(table: DataFrame, path: str, schema: StructType) -> None:
+    """Fail if any part file of the Parquet table in ``path`` lacks a column of ``schema``.
 
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(check, files))
+    Reading a folder looks at the columns of one file and gives NULL where another file
+    lacks one. Here a default value takes that place, as for columns added to a table
+    later, and one job searches all files for such values. Files that have the column
+    are passed over by the least and greatest values in their footers.
+    """
+    if len(table.inputFiles()) < 2:
+        return
+    wanted = [f for f in table.schema.fields if f.name in schema.names]
+    unsure = [f.name for f in wanted if f.dataType.simpleString() not in ABSENT]
+    if unsure:
+        raise SchemaMismatch(f"{path}: column(s) {unsure} are stored as a type that can't be checked")
+    marks = {f.name: ABSENT[f.dataType.simpleString()] for f in wanted}
+    fields = [StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": marks[f.name]}) for f in wanted]
+    spark = table.sparkSession
+    marked = spark.read.schema(StructType(fields)).parquet(path)
+    found = (marked.where(" or ".join(f"`{c}` = {value}" for c, value in marks.items()))
+             .select("_metadata.file_path").distinct())
+    for row in found.toLocalIterator():
+        # A row may really hold such a value. The file's own columns decide.
+        conform(spark.read.parquet(unquote(row.file_path)), schema, unquote(row.file_path))
 
 
 class ChangedFiles(ValueError):
@@ -112,7 +136,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     its timestamp is. A file that lacks a declared column is an error.
     """
     schema = SCHEMAS[name]
-    check_files(spark, root, name)
+    read_table(spark, root, name)
     reader = (spark.readStream.schema(schema).option("latestFirst", "false")
               .option("maxFileAge", "36500d"))
     if max_files_per_trigger:

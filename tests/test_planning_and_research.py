@@ -12,7 +12,7 @@ from made_up_exams import BY_SESSION, DAYS, ROWS, star_tables, year
 from libretto.plans.course_effects import ability_adjusted_course_grades
 from libretto.plans.planning import clash_free_timetable
 from libretto.plans.research import research_extract
-from libretto.sources.schemas import EXAM_FACTS
+from libretto.sources.schemas import EXAM_FACTS, EXAM_SESSIONS
 
 
 @pytest.fixture(scope="module")
@@ -68,4 +68,17 @@ def test_adjusted_grades_solve_the_least_squares(star):
         assert (r.n_graded, r.avg_grade) == (len(own), pytest.approx(np.mean(own)))
         assert r.adjusted_grade == pytest.approx(grades.mean() + best[courses[course]], abs=1e-7)
     with pytest.raises(RuntimeError, match="not settled"):
-        ability_adjusted_course_grades(star, max_iterations=1)
+        ability_adjusted_course_grades(star, tolerance=0)
+
+
+def test_missing_codes_are_codes_of_their_own(spark, star):
+    # Made-up sittings: the same exams with course 3 and program 2 left blank, or numbered 0.
+    def without(blank):
+        rows = [(i, blank if p == 2 else p, blank if a == 3 else a, day) for i, p, a, day in BY_SESSION.values()]
+        return star.with_sessions(spark.createDataFrame(rows, EXAM_SESSIONS))
+
+    def found(result):
+        return Counter(tuple(round(v or 0, 7) for v in r) for r in result.collect())
+
+    for job in (clash_free_timetable, ability_adjusted_course_grades):
+        assert found(job(without(None))) == found(job(without(0)))

@@ -12,10 +12,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import as_multiset
+from libretto import jobs
 from libretto.operators.prepare import dated_sessions, denormalize
 from libretto.plans.registrations import current_outcomes
+from libretto.sources.schemas import PROGRAMS
 from libretto.sources.sinks import latest_parts, publish, read_published
-from libretto.sources.tables import ChangedFiles, SchemaMismatch, check_files, load_star, read_table
+from libretto.sources.tables import ChangedFiles, SchemaMismatch, load_star, read_table
 from libretto.streaming import registrations
 
 DIMENSIONS = ("programs", "activities", "students", "exam_sessions")
@@ -206,7 +208,15 @@ def test_one_incomplete_file_of_several_is_refused(spark, landing):
     path = str(data / "enrollments.parquet")
     spark.read.parquet(path).limit(5).drop("grade").write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch, match="grade"):
-        check_files(spark, str(data), "enrollments")
+        jobs.current_outcomes(spark, str(data))
     for stream in STREAMS:
         with pytest.raises(SchemaMismatch, match="grade"):
             stream(spark, str(data), *_locations(tmp, stream.__name__))
+
+
+def test_extreme_values_are_no_missing_columns(spark, tmp_path):
+    # made-up rows with the values that stand in for missing columns
+    rows = spark.createDataFrame([(-9223372036854775807, "\U0010ffff", None)], PROGRAMS)
+    for _ in range(2):
+        rows.write.mode("append").parquet(str(tmp_path / "programs.parquet"))
+    assert read_table(spark, str(tmp_path), "programs").count() == 2
