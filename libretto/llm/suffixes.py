@@ -156,6 +156,7 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     if length < SPARSE + PHRASE:
         raise ValueError(f"length must be at least {SPARSE + PHRASE}")
     spark = documents.sparkSession
+    path = work_path(spark, "suffixes", run_id())
     docs = (documents.where("doc_id is not null")
             .select("doc_id", "text", F.xxhash64("text").alias("version")))
     n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
@@ -163,7 +164,7 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     equal = (whole.groupBy("digest").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
              .where("least < most"))
     copies = join_groups(whole, equal, ["digest"]).select(
-        *KEY, F.lit(0).alias("start"), "end", F.expr("if(doc_id = least, most, least)").alias("other_id"))
+        *KEY, F.lit(0).alias("start"), "end", F.expr("if(doc_id = least, most, least)").alias("other_id")).checkpoint()
     kept = docs.mapInArrow(_positions, "doc_id long, version long, position int, phrase long")
     # A suffix whose first words occur in no other document has no match.
     recurring = (kept.groupBy("phrase").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
@@ -171,7 +172,6 @@ def shared_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     positions = join_groups(kept, recurring, ["phrase"]).groupBy(KEY).agg(
         F.collect_set("position").alias("positions")).join(copies.where("doc_id > other_id"), KEY, "left_anti")
     order = ["suffix", "before", "doc_id", "position"]
-    path = work_path(spark, "suffixes", run_id())
     (docs.join(positions, KEY).mapInArrow(partial(_suffixes, length=length), SUFFIX)
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(partial(_neighbours, length=length), FOUND)
