@@ -1,36 +1,24 @@
 """Interleaving of sources in target proportions.
 
-The two sources of least weight are merged into one stream, which then counts as a source
-of their joint weight, until a single stream is left. Within each merged stream, a part
-has had its exact share of the places so far, rounded to whole documents. So the place of
-a source's next document follows from its number alone, step by step up to the whole mix.
-As streams are merged by weight, the roundings add up to less than 1.7 documents, however
-long the mix is and however small a source.
+The mix is a row of slots that take one block of documents each. From its weight, every
+source block gets a release time, before which the source would be ahead, and a deadline,
+after which it would be behind. Each slot then goes to the released block with the earliest
+deadline. This keeps every source within one block of its weight in every prefix. What a
+source has beyond its whole blocks, which may be all of a small source, shares the slots
+that stay free.
 """
 
 from __future__ import annotations
 
-import heapq
-from decimal import Decimal
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
+#: The mix has at most so many slots. A block is a single document until there are more.
+SLOTS = 1 << 16
 #: Weights are whole numbers that add up to about this.
-SCALE = 10**17
-WEIGHT = pa.decimal128(18, 0)
-PLAN = pa.schema([
-    ("origin", pa.string()), ("n", pa.int64()), ("turns", pa.int64()),
-    ("steps", pa.list_(pa.struct([("whole", WEIGHT), ("part", WEIGHT), ("first", pa.int32())])))])
-
-# The place of document `turn` in each larger stream, up to the mix. The first part of a
-# stream has round(t * part / whole) of its first t places, and the second part has the others.
-POSITION = """
-aggregate(steps, turn, (t, s) ->
-  (s.whole * cast(2 * t + 1 as decimal(19, 0)) - s.first) div (2 * s.part))
-"""
+SCALE = 10**15
+WHOLE = "decimal(18, 0)"
 
 
 def balanced_weights(documents: DataFrame, balance: float) -> DataFrame:
@@ -41,42 +29,57 @@ def balanced_weights(documents: DataFrame, balance: float) -> DataFrame:
     return documents.groupBy("source").agg(F.pow(F.count("*"), F.lit(balance)).alias("weight"))
 
 
-def _plan(sources: list[Row]) -> pa.Table:
-    """For each source how many places it has in the mix, and the steps that lead to them."""
-    rows = [s.asDict() | {"steps": []} for s in sorted(sources, key=lambda s: s.origin)]
-    total = sum(row["weight"] for row in rows)
-    heap = [(max(1, round(row["weight"] / total * SCALE)), i, (i,)) for i, row in enumerate(rows)]
-    heapq.heapify(heap)
-    while len(heap) > 1:
-        parts = heapq.heappop(heap), heapq.heappop(heap)
-        whole = parts[0][0] + parts[1][0]
-        for first, (part, _, members) in zip((1, 0), parts, strict=True):
-            for i in members:
-                rows[i]["steps"].append({"whole": whole, "part": part, "first": first})
-        heapq.heappush(heap, (whole, parts[0][1], parts[0][2] + parts[1][2]))
-    length = 0
-    for row in rows:
-        place = row["n"] - 1
-        for s in row["steps"]:
-            place = (s["whole"] * (2 * place + 1) - s["first"]) // (2 * s["part"])
-        length = max(length, place + 1)
-    for row in rows:
-        row["turns"] = length
-        for s in reversed(row["steps"]):
-            first = s["part"] if s["first"] else s["whole"] - s["part"]
-            taken = (2 * row["turns"] * first + s["whole"]) // (2 * s["whole"])
-            row["turns"] = taken if s["first"] else row["turns"] - taken
-        row["steps"] = [s | {k: Decimal(s[k]) for k in ("whole", "part")} for s in row["steps"]]
-    return pa.Table.from_pylist(rows, PLAN)
-
-
-def mix_sources(documents: DataFrame, weights: DataFrame) -> DataFrame:
+def earliest_deadline_first(blocks: DataFrame, slots: int) -> DataFrame:
+    """Give each slot to the released block with the earliest deadline.
+
+    ``blocks`` has ``origin, block, release, deadline``. Returns ``slot, origin, block``
+    for the slots ``0 .. slots - 1``; the last two are null where no block was waiting.
+
+    A block is never held up by those with later deadlines. So the earlier half of the
+    blocks can be placed on its own, the later half has the remaining slots, and each half
+    is divided again in the same way. Which slots a half takes follows from how many of
+    its blocks are released by then, a running count and a running minimum.
+    """
+    spark = blocks.sparkSession
+    ranked = blocks.withColumn("rank", F.row_number().over(
+        Window.orderBy("deadline", "origin", "block")).cast("long") - 1)
+    rows = (ranked.select("rank", F.lit(None).cast("long").alias("slot"), F.col("release").alias("at"))
+            .unionAll(spark.range(slots).select(F.lit(None).cast("long"), "id", "id"))
+            # Two rows a slot at most: the steps below are quicker in one task than with a shuffle each.
+            .withColumn("part", F.lit(0).cast("long")).coalesce(1))
+    # Blocks that are released at a slot come before it.
+    order = Window.partitionBy("part").orderBy("at", F.col("slot").isNotNull())
+    past, so_far = (order.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    bits = max(1, slots - 1).bit_length()
+    for bit in [*reversed(range(bits)), None]:
+        # Last, when each part has one block, that block is placed.
+        early = F.expr("if(rank is null, null, true)") if bit is None else F.expr(f"shiftright(rank, {bit}) % 2 = 0")
+        rows = rows.withColumn("early", early).withColumn(
+            "idle", F.when(F.col("slot").isNotNull(), F.count_if("early").over(so_far) - F.col("at") - 1))
+        rows = rows.select(
+            "rank", "slot", "at", "part", "early",
+            F.least(F.lit(0), F.min("idle").over(past)).alias("before"),
+            F.least(F.lit(0), F.min("idle").over(so_far)).alias("after"))
+        # The early half takes a slot unless the slot adds to those it left idle.
+        rows = rows.withColumn("early", F.coalesce("early", F.expr("after = before")))
+        if bit is not None:
+            rows = rows.select(
+                "rank", "slot", F.expr("if(early, at + before, -before)").alias("at"),
+                F.expr("2 * part + if(early, 0, 1)").alias("part"))
+    taken = rows.where("slot is not null").select("slot", F.expr("if(early, part, null)").alias("rank"))
+    return taken.join(ranked, "rank", "left").select("slot", "origin", "block")
+
+
+def mix_sources(documents: DataFrame, weights: DataFrame, slots: int = SLOTS) -> DataFrame:
     """Order documents so that every stretch holds the sources in their target weights.
 
     ``weights`` has ``source, weight``. Returns ``position, epoch, document``:
-    ``document`` is the whole input row, and positions count from 0 without gaps. The
-    mix ends once every document has been used. Until then a source that runs out
-    starts again, and ``epoch`` says how often the row was used before.
+    ``document`` is the whole input row, and positions count from 0 without gaps. In every
+    prefix, each source is less than one block away from its weight. A block has one
+    document, or as many as it takes for the mix to need no more than ``slots`` blocks.
+
+    The mix ends with the block in which every document has been used. Until then a source
+    that runs out starts again, and ``epoch`` says how often the row was used before.
 
     A null ``source`` is a source of its own. Documents whose source has no positive
     weight are left out; that is how a source is excluded. Repeated rows count as
@@ -87,16 +90,50 @@ def mix_sources(documents: DataFrame, weights: DataFrame) -> DataFrame:
                             F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns]).alias("draw"))
     rows = rows.withColumn("bucket", F.pmod("draw", F.lit(BUCKETS)))
     # Documents are numbered within buckets, so that no task orders a whole source.
-    counts = rows.groupBy("origin", "bucket").agg(F.count("*").alias("n"))
-    before = counts.select("origin", "bucket", (F.sum("n").over(
-        Window.partitionBy("origin").orderBy("bucket")) - F.col("n")).alias("before"))
+    counts = rows.groupBy("origin", "bucket").agg(F.count("*").alias("size"))
+    before = counts.select("origin", "bucket", (F.sum("size").over(
+        Window.partitionBy("origin").orderBy("bucket")) - F.col("size")).alias("before"))
+
     sources = (documents.groupBy(origin.alias("origin")).agg(F.count("*").alias("n"))
                .join(weights.where("weight > 0").groupBy(origin.alias("origin"))
                      .agg(F.sum("weight").cast("double").alias("weight")), "origin"))
-    plan = documents.sparkSession.createDataFrame(_plan(sources.collect()))
+    total = sources.agg(F.sum("weight")).first()[0] or 1.0
+    sources = sources.withColumn("weight", F.greatest(
+        F.lit(1), F.round(F.col("weight") / total * SCALE)).cast(WHOLE))
+    whole = sources.agg(F.sum("weight")).first()[0] or 1
+    length = sources.agg(F.max(F.expr(f"(n * cast({whole} as {WHOLE}) + weight - 1) div weight"))).first()[0] or 0
+    size = max(1, -(-length // slots))
+    slots = -(-length // size)
+
+    # Whole blocks of each source, and its share of a further one in units of 1 / `whole`.
+    sources = sources.withColumn("blocks", F.expr(f"weight * {slots} div {whole}")).withColumn(
+        "rest", F.expr(f"weight * {slots} % {whole}").cast(WHOLE))
+    blocks = sources.select("origin", "weight", F.explode(F.expr(
+        "if(blocks > 0, sequence(0L, blocks - 1), array())")).alias("block")).select(
+        "origin", "block", F.expr(f"block * cast({whole} as {WHOLE}) div weight").alias("release"),
+        F.expr(f"((block + 1) * cast({whole} as {WHOLE}) + weight - 1) div weight").alias("deadline"))
+    placed = earliest_deadline_first(blocks, slots)
+    free = F.row_number().over(Window.partitionBy("origin").orderBy("slot")) - 1
+    placed = placed.withColumn("block", F.coalesce("block", free.cast("long")))
+
+    # The rests follow one another in the free slots, in the order of their release.
+    release = F.expr(f"blocks * cast({whole} as {WHOLE}) div weight")
+    end = F.floor((F.sum(F.col("rest") * size).over(
+        Window.orderBy(release, "origin").rowsBetween(Window.unboundedPreceding, 0)) + whole // 2) / whole)
+    shares = sources.withColumn("end", end.cast("long")).withColumn("start", F.coalesce(
+        F.lag("end").over(Window.orderBy(release, "origin")), F.lit(0)))
+
     number = F.row_number().over(Window.partitionBy("origin", "bucket").orderBy("draw")) - 1
-    # The plan has one row per source.
-    return (rows.withColumn("number", number).join(before, ["origin", "bucket"])
-            .join(F.broadcast(plan), "origin")
-            .withColumn("turn", F.explode(F.expr("sequence(before + number, turns - 1, n)")))
-            .select(F.expr(POSITION).alias("position"), F.expr("turn div n").alias("epoch"), "document"))
+    own = f"turn < blocks * {size}"
+    turns = (rows.withColumn("number", number)
+             .join(before.join(shares.drop("weight", "rest"), "origin"), ["origin", "bucket"])
+             .withColumn("turn", F.explode(F.expr(
+                 f"sequence(before + number, blocks * {size} + end - start - 1, n)")))
+             .select("document", F.expr("turn div n").alias("epoch"),
+                     F.expr(f"if({own}, origin, null)").alias("origin"),
+                     F.expr(f"if({own}, turn, turn - blocks * {size} + start)").alias("turn"))
+             .withColumn("block", F.expr(f"turn div {size}")))
+    # There are at most `slots` places to send along.
+    places = F.broadcast(placed.withColumnRenamed("origin", "owner").withColumnRenamed("block", "place"))
+    return (turns.join(places, F.expr("origin <=> owner and block = place"))
+            .select(F.expr(f"slot * {size} + turn % {size}").alias("position"), "epoch", "document"))
