@@ -10,9 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from libretto.session import shared_dir
@@ -20,10 +20,9 @@ from libretto.session import shared_dir
 #: At most so many labelled rows are learned from.
 SAMPLE = 50_000
 BUCKETS = 1 << 20
-#: The machine sees at most so many hashed terms, each of which occurs in one of the
-#: classes more often than chance allows, by so many standard deviations.
-TERMS = 1000
-DEVIATIONS = 8
+#: The machine sees the hashed terms whose number of toxic texts differs from chance by so
+#: many standard deviations.
+DEVIATIONS = 5
 #: Beginnings of words, in letters. They tie inflected forms together.
 STEMS = (4, 6)
 
@@ -47,14 +46,33 @@ def _terms(text: Column) -> Column:
                                         lambda w: F.pmod(F.hash(w), F.lit(BUCKETS))))
 
 
-def _features(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 13,
-                     binary=True).transform(rows)
+def _features(rows: DataFrame, terms: list[int]) -> DataFrame:
+    index = CountVectorizerModel.from_vocabulary([str(t) for t in terms], "terms", "features")
+    return index.setBinary(True).transform(
+        rows.withColumn("terms", F.col("terms").cast("array<string>")))
+
+
+def _telling_terms(rows: DataFrame) -> list[Row]:
+    """Terms that tell the classes of ``rows`` apart: ``term, n, toxic``, with numbers of texts."""
+    n, toxic = rows.agg(F.count("*"), F.sum("label")).first()
+    if not toxic or toxic == n:
+        return []
+    expected = F.col("n") * (toxic / n)
+    # The deviance of a Poisson count. Unlike a plain difference it also holds for rare terms.
+    surplus = F.sqrt(2 * (F.when(F.col("toxic") > 0, F.col("toxic") * F.log(F.col("toxic") / expected))
+                          .otherwise(0) - F.col("toxic") + expected))
+    return (rows.select("label", F.explode("terms").alias("term")).groupBy("term")
+            .agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+            .where(surplus > DEVIATIONS).collect())
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id, toxic``) which texts of ``documents`` are toxic.
 
+    The machine learns from terms that stand out in toxic or in clean texts. Words that are
+    toxic only together hardly do, as long as insults make other texts toxic. So terms are
+    also searched for in the texts without any that is mostly toxic.
+
     If there are more than ``sample`` labelled rows, those whose hashed ``doc_id`` is
     least are used, which is a random choice that stays the same. Rows with a null
     label or id are ignored. If the labels tell no term of one class from the other,
@@ -68,17 +86,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     # count once, or their own words would look like signs of their class.
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("label", _terms(F.col("text")).alias("terms")).distinct().checkpoint())
-    n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    share = toxic / n if n else 0.0
-    surplus = (F.sum("label") - F.count("*") * share) / F.sqrt(F.count("*") * share * (1 - share))
-    terms = [r.term for r in rows.select("label", F.explode("terms").alias("term")).groupBy("term")
-             .agg(F.abs(surplus).alias("surplus")).where(F.col("surplus") > DEVIATIONS)
-             .orderBy(F.desc("surplus"), "term").limit(TERMS).collect()] if 0 < share < 1 else []
+    share = rows.agg(F.avg("label")).first()[0] or 0.0
+    telling = _telling_terms(rows)
+    insults = [r.term for r in telling if r.toxic > r.n / 2]
+    if insults:
+        telling += _telling_terms(rows.where(~F.arrays_overlap("terms", F.lit(insults))))
+    terms = sorted({r.term for r in telling})
     if not terms:
         return ToxicityModel([], None, share)
-    known = rows.select("label", F.array_intersect("terms", F.lit(terms)).alias("terms"))
     machine = FMClassifier(factorSize=4, maxIter=100, stepSize=0.1, regParam=1e-5, seed=1)
-    return ToxicityModel(terms, machine.fit(_features(known).coalesce(8)), share)
+    return ToxicityModel(terms, machine.fit(_features(rows, terms).select("label", "features").coalesce(8)), share)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -86,9 +103,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``document`` holds all columns of the input. A null text is scored like an empty one.
     """
-    rows = documents.select(F.struct("*").alias("document"), F.array_intersect(
-        _terms(F.col("text")), F.lit(model.terms).cast("array<int>")).alias("terms"))
+    rows = documents.select(F.struct("*").alias("document"), _terms(F.col("text")).alias("terms"))
     if model.machine is None:
         return rows.select("document", F.lit(model.share).alias("score"))
-    return model.machine.transform(_features(rows)).select(
+    return model.machine.transform(_features(rows, model.terms)).select(
         "document", vector_to_array("probability")[1].alias("score"))

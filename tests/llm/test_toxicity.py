@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from libretto.llm.toxicity import fit_toxicity, score_toxicity
@@ -32,6 +33,27 @@ def test_learns_terms_and_pairs(spark):
     assert sum(held_out) > 0.97 * len(held_out)
 
 
+@pytest.mark.parametrize("shares", [(0.08, 0.08), (0.04, 0.16)])
+def test_finds_pairs_beside_common_insults(spark, shares):
+    rng = random.Random(8)
+    rows, labels = [], []
+    for i in range(10_000):
+        text = [f"w{rng.randrange(2000)}" for _ in range(rng.randint(5, 60))]
+        # Made-up rule: "vile" makes a tenth of all texts toxic, "lot" and "those" only do together.
+        text += [w for w, share in zip(("vile", "lot", "those"), (0.1, *shares), strict=True) if rng.random() < share]
+        rng.shuffle(text)
+        rows.append((i, " ".join(text)))
+        labels.append((i, int("vile" in text or {"lot", "those"} <= set(text))))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit_toxicity(documents, spark.createDataFrame(labels, "doc_id long, toxic int").where("doc_id % 2 = 0"))
+    scores = {r.document.doc_id: r.score for r in score_toxicity(documents, model).collect()}
+    unseen = [(scores[i] >= 0.5, toxic, "vile" in rows[i][1]) for i, toxic in labels if i % 2]
+    pairs = [caught for caught, toxic, insult in unseen if toxic and not insult]
+    clean = [caught for caught, toxic, _ in unseen if not toxic]
+    assert len(pairs) > 15 and sum(pairs) >= 0.9 * len(pairs)
+    assert sum(clean) < 0.01 * len(clean)
+
+
 def test_without_labels_or_documents(spark):
     documents = spark.createDataFrame([(1, "a"), (None, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
