@@ -11,6 +11,7 @@ per sequence, so a reader that stops can go on from a byte position that it comp
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -34,6 +35,9 @@ MOST_RANGES = 20_000
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
            r"""|\s+(?!\S)|\s+""")
+#: The tokenizer fails on about a million blanks in a row, so longer runs than this are cut.
+MOST_BLANKS = 100_000
+LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{MOST_BLANKS + 1},}}")
 PACKED = "part int, number long, doc_ids array<long>, n_tokens int, tokens binary"
 
 
@@ -44,6 +48,13 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
         base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
 
 
+def encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The token ids of a whole text, which may hold any number of blanks in a row."""
+    cuts = [at for run in LONG_BLANKS.finditer(text) for at in range(*run.span(), MOST_BLANKS)]
+    return np.concatenate([tokenizer.encode_to_numpy(text[a:b])
+                           for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)])
+
+
 def token_type(ranks: bytes) -> np.dtype:
     """Two bytes a token if all ids and the end mark fit, else four."""
     return np.dtype("<u2" if encoding(ranks).n_vocab < 1 << 16 else "<u4")
@@ -112,8 +123,7 @@ def _packed(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int,
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
             if text.as_py():
-                held.append(np.concatenate(
-                    [tokenizer.encode_to_numpy(text.as_py()).astype(kind), end]))
+                held.append(np.concatenate([encode(tokenizer, text.as_py()).astype(kind), end]))
                 ids.append(doc_id)
                 size += len(held[-1])
                 if size >= 64 * length:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from libretto.llm.training_order import encoding, permuted, read_shard, write_training_order
+from libretto.llm.training_order import encode, encoding, permuted, read_shard, write_training_order
 
 # A small vocabulary made up for the test: all single bytes and two merges.
 RANKS = b"\n".join(base64.b64encode(token) + b" %d" % i for i, token in enumerate(
@@ -60,6 +60,18 @@ def test_round_trip(spark, tmp_path):
     assert holders[71] >= 15_000 // 16
 
 
+def test_long_runs_of_blanks(spark, tmp_path):
+    texts = ["ab" + " " * 2_000_000 + "ab", "\n" * 1_000_001, " \n" * 600_000 + "a b"]
+    for text in texts:
+        assert encoding(RANKS).decode(encode(encoding(RANKS), text).tolist()) == text
+    rows = spark.createDataFrame([(0, texts[0])], "doc_id long, text string").coalesce(1)
+    index = write_training_order(rows, RANKS, f"{tmp_path}/out", length=1 << 20).orderBy("slot").collect()
+    tokens = {r.slot: t[:r.n_tokens] for r, t in zip(index, read_shard(b"".join(
+        f.read_bytes() for f in tmp_path.glob("out/shards/shard=0/*.txt")), RANKS, 1 << 20), strict=True)}
+    order = permuted(np.arange(len(index)), len(index), 0)
+    assert encoding(RANKS).decode(np.concatenate([tokens[i] for i in order])[:-1].tolist()) == texts[0]
+
+
 def test_empty_table(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     assert write_training_order(empty, RANKS, f"{tmp_path}/out").collect() == []
