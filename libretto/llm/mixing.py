@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from libretto.session import shared_dir
+
 BUCKETS = 4096
 #: The mix has at most so many slots. A block is a single document until there are more.
 SLOTS = 1 << 16
@@ -85,6 +87,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, slots: int = SLOTS) ->
     weight are left out; that is how a source is excluded. Repeated rows count as
     documents of their own. The sources are counted when this is called.
     """
+    shared_dir(documents.sparkSession)
     origin = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     rows = documents.select(F.struct("*").alias("document"), origin.alias("origin"),
                             F.xxhash64(*[F.col(f"`{c}`") for c in documents.columns]).alias("draw"))
@@ -96,7 +99,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, slots: int = SLOTS) ->
 
     sources = (documents.groupBy(origin.alias("origin")).agg(F.count("*").alias("n"))
                .join(weights.where("weight > 0").groupBy(origin.alias("origin"))
-                     .agg(F.sum("weight").cast("double").alias("weight")), "origin"))
+                     .agg(F.sum("weight").cast("double").alias("weight")), "origin")).checkpoint()
     total = sources.agg(F.sum("weight")).first()[0] or 1.0
     sources = sources.withColumn("weight", F.greatest(
         F.lit(1), F.round(F.col("weight") / total * SCALE)).cast(WHOLE))
