@@ -18,7 +18,10 @@ from libretto.session import run_id, work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic."""
+    """Documents that are more likely clean than toxic.
+
+    A null text is judged like an empty one, and repeated rows are judged alike.
+    """
     model = fit_toxicity(docs, table(spark, sf_dir, "labels").where(~held_out()))
     return score_toxicity(docs, model).where("score < 0.5").select("document.*")
 
@@ -44,13 +47,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in an order that interleaves sources in their target weights.
 
     Each document is used, and those of small sources again until all sources end together.
+    A null source is a source of its own, and repeated rows are documents of their own.
     """
     return (mix_sources(docs, balanced_weights(docs, BALANCE)).orderBy("position")
             .select("document.*"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token shards in training order; returns the index of their sequences."""
+    """Token shards in training order; returns the index of their sequences.
+
+    Null and empty texts have no tokens, and repeated rows are written as often as they occur.
+    """
     return tokens_in_order(spark, docs)
 
 
