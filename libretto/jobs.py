@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from libretto.operators import measures, prepare
 from libretto.plans import reports
-from libretto.session import work_path
+from libretto.session import run_id, work_path
 from libretto.sources.sinks import publish_and_read
 from libretto.sources.tables import ChangedFiles, load_star, load_wide, read_table
 from libretto.streaming import registrations as streams
@@ -538,3 +538,34 @@ def common_study_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders in which many students pass three or more courses."""
     from libretto.plans import progress
     return progress.common_study_paths(load_star(spark, data_dir))
+
+
+def expected_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grades that students can expect in the courses still ahead of them."""
+    from libretto.plans import expected_grades as plan
+    return plan.expected_grades(load_star(spark, data_dir))
+
+
+def pass_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady pass rate in the history of each course."""
+    from libretto.plans import shifts
+    return shifts.pass_rate_shifts(load_star(spark, data_dir))
+
+
+def registration_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds of registration per sitting, with the outcomes that arrived since the last run."""
+    return _kept_current(streams.registration_rounds, spark, data_dir, "registration_rounds")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that probably differ only in spelling, for people to merge."""
+    from libretto.plans import spelling
+    return spelling.spelling_variants([read_table(spark, data_dir, name) for name in (
+        "programs", "activities", "students", "exam_facts")])
+
+
+def star_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the five star tables from the wide one, in a new folder for each run."""
+    from libretto.operators import normalize
+    return normalize.star_from_wide(load_wide(spark, data_dir),
+                                    f"{output_location(spark, data_dir, 'star_from_wide')}/{run_id()}")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 OUTCOME_KEY = ["session_id", "student_id"]
 OUTCOME_VALUES = ["enrolled", "passed", "failed", "grade", "recorded_at"]
+#: A sitting's round of registration is over when nothing was recorded for so long.
+ROUND_GAP = "interval 7 days"
 
 
 def outcome_version() -> Column:
@@ -78,3 +80,28 @@ def outcomes_on_record(history: DataFrame, moment: Column) -> DataFrame:
     """The outcomes of ``outcome_history`` that were on record at ``moment``."""
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= moment)
     return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+
+
+def merge_rounds(stored: DataFrame | None, arrivals: DataFrame) -> DataFrame:
+    """Merge arriving registrations into the rounds of registration of each sitting.
+
+    A round ends when nothing is recorded for ``ROUND_GAP``. Late rows count like others and
+    may join two rounds. Rows of one day always share a round, so they are added up first,
+    and a sitting is never more than a row per day and one per stored round.
+    """
+    totals = {"n_registered": F.count(F.lit(1)), "n_passed": F.count_if(F.col("passed") == 1),
+              "n_failed": F.count_if(F.col("failed") == 1)}
+    spans = (arrivals.where(F.col("recorded_at").isNotNull())
+             .groupBy("session_id", F.to_date("recorded_at").alias("day"))
+             .agg(F.min("recorded_at").alias("started_at"), F.max("recorded_at").alias("ended_at"),
+                  *[total.alias(name) for name, total in totals.items()]).drop("day"))
+    if stored is not None:
+        spans = spans.unionByName(stored)
+    in_order = Window.partitionBy("session_id").orderBy("started_at", "ended_at")
+    quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("started_at") < quiet_since + F.expr(ROUND_GAP), 0).otherwise(1)
+    return (spans.withColumn("opens", opens)
+            .withColumn("round", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("session_id", "round")
+            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                 *[F.sum(name).alias(name) for name in totals]).drop("round"))

@@ -22,11 +22,13 @@ nothing is lost and nothing is counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from libretto.operators.prepare import dated_sessions, denormalize
-from libretto.plans.registrations import merge_outcomes
+from libretto.plans.registrations import merge_outcomes, merge_rounds
 from libretto.sources.schemas import DENORMALIZED
 from libretto.sources.sinks import (PART, latest_parts, publish, publish_parts, read_parts,
                                     read_published)
@@ -98,29 +100,46 @@ def late_registrations(spark: SparkSession, data_dir: str, output: str,
     return spark.read.parquet(output)
 
 
-def outcome_upsert(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge each batch of registrations into the current-outcomes table by key.
+def _merged_by_sitting(merge: Callable[[DataFrame | None, DataFrame], DataFrame], spark: SparkSession,
+                       data_dir: str, output: str, checkpoint: str,
+                       max_files_per_trigger: int | None) -> DataFrame:
+    """Merge each batch of registrations into a table with rows per sitting.
 
     The table is split by sitting into a fixed number of parts, and a batch rewrites
     only those that hold its sittings.
     """
     part = F.pmod(F.xxhash64("session_id"), F.lit(OUTCOME_PARTS)).cast("int")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
         parts = latest_parts(spark, output, before=batch_id)
         touched = {r[PART] for r in batch.select(part.alias(PART)).distinct().collect()}
         stored = read_parts(spark, {n: path for n, path in parts.items() if n in touched})
-        merged = merge_outcomes(stored, batch).withColumn(PART, part)
+        merged = merge(stored, batch).withColumn(PART, part)
         publish_parts(merged.repartition(PART), output, parts, batch_id)
 
     arrivals = _arrivals(spark, data_dir, checkpoint, max_files_per_trigger)
-    _run(arrivals.writeStream.foreachBatch(merge), checkpoint)
+    _run(arrivals.writeStream.foreachBatch(merge_batch), checkpoint)
     if not latest_parts(spark, output):
-        return merge_outcomes(None, read_table(spark, data_dir, "enrollments").where(F.lit(False)))
+        return merge(None, read_table(spark, data_dir, "enrollments").where(F.lit(False)))
     return read_published(spark, output)
 
 
+def outcome_upsert(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge each batch of registrations into the current-outcomes table by key."""
+    return _merged_by_sitting(merge_outcomes, spark, data_dir, output, checkpoint, max_files_per_trigger)
+
+
+def registration_rounds(spark: SparkSession, data_dir: str, output: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each sitting's rounds of registration, extended or joined as registrations arrive.
+
+    A watermark would drop late rows, so the rounds are kept in a table and not in the
+    stream's state.
+    """
+    return _merged_by_sitting(merge_rounds, spark, data_dir, output, checkpoint, max_files_per_trigger)
+
+
 def incremental_denormalize(spark: SparkSession, data_dir: str, output: str,
                             checkpoint: str, max_files_per_trigger: int | None = None
                             ) -> DataFrame:

@@ -46,7 +46,24 @@ SELECT session_id, student_id, recorded_at, exam_date, delay_days,
 FROM delays WHERE delay_days > 90 OR delay_days < 0
 """
 
+REGISTRATION_ROUNDS_SQL = """
+WITH gaps AS (
+  SELECT *, lag(recorded_at) OVER (PARTITION BY session_id ORDER BY recorded_at) AS previous
+  FROM enrollments WHERE recorded_at IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (previous IS NULL OR recorded_at >= previous + INTERVAL 168 HOURS)
+              OVER (PARTITION BY session_id ORDER BY recorded_at) AS round
+  FROM gaps
+)
+SELECT session_id, min(recorded_at) AS started_at, max(recorded_at) AS ended_at,
+       count(*) AS n_registered, count(*) FILTER (passed = 1) AS n_passed,
+       count(*) FILTER (failed = 1) AS n_failed
+FROM numbered GROUP BY session_id, round
+"""
+
 REFERENCE_SQL = {
+    "registration_rounds": REGISTRATION_ROUNDS_SQL,
     "current_outcomes": CURRENT_OUTCOMES_SQL,
     "streaming_outcome_upsert": STREAMING_OUTCOME_UPSERT_SQL,
     "streaming_signup_counts": STREAMING_SIGNUP_COUNTS_SQL,

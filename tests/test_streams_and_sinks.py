@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from conftest import as_multiset
 from libretto import jobs
 from libretto.operators.prepare import dated_sessions, denormalize
-from libretto.plans.registrations import current_outcomes
-from libretto.sources.schemas import PROGRAMS
+from libretto.plans.registrations import current_outcomes, merge_rounds
+from libretto.sources.schemas import ENROLLMENTS, PROGRAMS
 from libretto.sources.sinks import latest_parts, publish, read_published
 from libretto.sources.tables import ChangedFiles, SchemaMismatch, load_star, read_table
 from libretto.streaming import registrations
@@ -220,3 +221,26 @@ def test_extreme_values_are_no_missing_columns(spark, tmp_path):
     for _ in range(2):
         rows.write.mode("append").parquet(str(tmp_path / "programs.parquet"))
     assert read_table(spark, str(tmp_path), "programs").count() == 2
+
+
+def test_registration_rounds_extend_and_join_with_late_files(spark, landing, sf0001):
+    data, arrive, tmp = landing
+    out, ckpt = _locations(tmp, "rounds")
+    whole = _rows(merge_rounds(None, read_table(spark, sf0001, "enrollments")))
+    counts = []
+    for part in (3, 1, 2):
+        arrive(part)
+        rounds = registrations.registration_rounds(spark, str(data), out, ckpt)
+        counts.append(rounds.agg(F.sum("n_registered")).first()[0])
+    assert counts == sorted(set(counts))
+    assert _rows(rounds) == whole
+    assert _rows(registrations.registration_rounds(spark, str(data), out, ckpt)) == whole
+
+
+def test_rounds_join_when_the_gap_between_them_is_filled(spark):
+    def rows(*days):
+        return spark.createDataFrame([(1, 2, 1, 1, 0, 20, dt.datetime(2020, 1, day)) for day in days], ENROLLMENTS)
+    apart = merge_rounds(None, rows(1, 8, 20))
+    assert sorted(r.started_at.day for r in apart.collect()) == [1, 8, 20]
+    joined = merge_rounds(merge_rounds(apart, rows(7)), rows(14))
+    assert [(r.started_at.day, r.ended_at.day, r.n_registered) for r in joined.collect()] == [(1, 20, 5)]
