@@ -41,15 +41,19 @@ class ToxicityModel:
 
 def _terms(text: Column) -> Column:
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"))
-    stems = [F.transform(words, lambda w, n=n: F.left(w, F.lit(n))) for n in STEMS]
-    return F.array_distinct(F.transform(F.concat(words, *stems),
-                                        lambda w: F.pmod(F.hash(w), F.lit(BUCKETS))))
+
+    def hashed(word: Column) -> Column:
+        return F.pmod(F.hash(word), F.lit(BUCKETS))
+
+    # One pass over the words: Spark would split the text again for each further mention of them.
+    return F.array_distinct(F.flatten(F.transform(
+        words, lambda w: F.array(hashed(w), *[hashed(F.left(w, F.lit(n))) for n in STEMS]))))
 
 
 def _features(rows: DataFrame, terms: list[int]) -> DataFrame:
     index = CountVectorizerModel.from_vocabulary([str(t) for t in terms], "terms", "features")
-    return index.setBinary(True).transform(
-        rows.withColumn("terms", F.col("terms").cast("array<string>")))
+    known = F.array_intersect("terms", F.lit(terms))
+    return index.setBinary(True).transform(rows.withColumn("terms", known.cast("array<string>")))
 
 
 def _telling_terms(rows: DataFrame) -> list[Row]:
