@@ -1,9 +1,9 @@
 """Removal of blocks of lines that occur earlier in the corpus.
 
 A block has two or more lines with a word. Each line with a word forms a pair with the
-next such line, and a block recurs exactly if all of its pairs do. So every pair gets a
-digest, and the lines of each pair that an earlier place already holds are removed. No
-block is missed, whatever its length and wherever it stands.
+next such line. Every pair gets a digest, and the lines of each pair that an earlier place
+already holds are removed. No repeated block is missed, whatever its length and wherever it
+stands. A block also goes if its pairs occur earlier in different documents.
 """
 
 from __future__ import annotations
