@@ -38,6 +38,9 @@ WORD_END = re.compile(r"(?<=\S) (?!\Z)")
 #: Texts without these can be cut at every space.
 LONGER_BLANK = r"[\s\x0b\x1c-\x1f\x{85}\pZ]( |\z)|^ "
 BLOCK_BYTES = 4 << 20
+#: Parquet writes and Spark reads a whole row group at once. With so few blocks in each, a task's memory
+#: stays the same however many blocks it has.
+FEW_BLOCKS = {"parquet.block.row.count.limit": 3}
 #: So many distinct words are encoded at once.
 BATCH = 2000
 #: A task remembers about so many aligned words.
@@ -295,7 +298,7 @@ def align_tokens(documents: DataFrame, byte_level: bytes, piece_model: bytes, pa
     spark = documents.sparkSession
     (documents.select("doc_id", "text")
      .mapInArrow(partial(_blocks, byte_level=byte_level, piece_model=piece_model), BLOCK)
-     .write.option("compression", "zstd").parquet(f"{path}/blocks"))
+     .write.options(compression="zstd", **FEW_BLOCKS).parquet(f"{path}/blocks"))
     blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
     links = blocks.select("block", F.inline("links"))
     counts = links.groupBy("a", "b").agg(F.sum("n_docs").alias("n_docs"))

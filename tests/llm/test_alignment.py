@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from libretto.llm.alignment import align_tokens, byte_level_alphabet
+from libretto.llm.alignment import BLOCK_BYTES, align_tokens, byte_level_alphabet
 
 SCHEMA = "doc_id long, text string, groups string, known string"
 
@@ -83,3 +84,14 @@ def test_very_long_text_and_empty_table(spark, files):
     assert not aligned(spark, [], files, "alignment-empty")
     (row, n), = aligned(spark, [(1, "tree " * 400_000, None, None)], files, "alignment-long").items()
     assert n == 1 and row[2:5] == (400_001, 400_001, 400_001)
+
+
+def test_blocks_are_stored_in_small_row_groups(spark, files):
+    text = " ".join(f"w{i % 300}" for i in range(BLOCK_BYTES // 5))
+    docs = spark.range(24, numPartitions=1).selectExpr("id as doc_id", f"'{text}' as text")
+    path = f"{spark.sparkContext.getCheckpointDir()}/alignment-row-groups"
+    align_tokens(docs, *files, path)
+    (stored,) = Path(path.removeprefix("file:"), "blocks").glob("*.parquet")
+    footer = pq.ParquetFile(stored).metadata
+    assert footer.num_rows == 24
+    assert max(footer.row_group(i).total_byte_size for i in range(footer.num_row_groups)) <= 16 << 20
