@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from made_up_exams import BY_SESSION, DAYS, ROWS, star_tables, year
 
@@ -71,6 +72,19 @@ def test_adjusted_grades_solve_the_least_squares(star):
         ability_adjusted_course_grades(star, tolerance=0)
 
 
+def test_adjusted_grades_bring_back_no_pairs_of_courses(star, monkeypatch):
+    sizes, collect = [], DataFrame.collect
+
+    def counted(frame):
+        rows = collect(frame)
+        sizes.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(DataFrame, "collect", counted)
+    n_courses = len(ability_adjusted_course_grades(star).collect())
+    assert max(sizes) == n_courses
+
+
 def test_missing_codes_are_codes_of_their_own(spark, star):
     # Made-up sittings: the same exams with course 3 and program 2 left blank, or numbered 0.
     def without(blank):
