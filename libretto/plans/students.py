@@ -10,7 +10,7 @@ from libretto.functions.numeric import ratio, ratio_half_up
 from libretto.functions.outcomes import attempt, graded_pass, is_one
 from libretto.operators.measures import enrollment_sessions
 from libretto.operators.order_stats import nearest_rank
-from libretto.operators.prepare import dated_sessions
+from libretto.operators.prepare import by_student, dated_sessions, join_sittings
 from libretto.operators.ranking import top_k_per_group
 from libretto.plans.registrations import current_outcomes
 from libretto.plans.reports import student_pace_rows
@@ -23,7 +23,7 @@ def _attempt_rows(star: StarTables) -> DataFrame:
     sessions = (dated_sessions(star.sessions).where(F.col("exam_date").isNotNull())
                 .select("session_id", "program_id", "activity_id", "exam_date"))
     return (star.enrollments.where(attempt() & F.col("student_id").isNotNull())
-            .join(sessions, "session_id"))
+            .transform(join_sittings, sessions))
 
 
 def student_career_summary(star: StarTables) -> DataFrame:
@@ -217,7 +217,7 @@ def time_to_degree_progress(star: StarTables) -> DataFrame:
     """
     rows = (_attempt_rows(star).select("student_id", "program_id", "activity_id", "exam_date",
                                        "passed")
-            .repartition("student_id", "program_id"))
+            .transform(by_student, "program_id"))
     per_course_day = (rows.groupBy("student_id", "program_id", "activity_id", "exam_date")
                       .agg(F.count(F.lit(1)).alias("n_attempts"),
                            F.count_if(is_one("passed")).alias("n_passes")))
