@@ -110,7 +110,7 @@ def student_same_day_conflicts(star: StarTables) -> DataFrame:
             .where(F.col("student_id").isNotNull() & F.col("exam_date").isNotNull()
                    & F.col("activity_id").isNotNull())
             .select("student_id", "exam_date", "activity_id")
-            .repartition("student_id", "exam_date"))
+            .transform(by_student, "exam_date"))
     per_course = (rows.groupBy("student_id", "exam_date", "activity_id")
                   .agg(F.count(F.lit(1)).alias("n")))
     return (per_course.groupBy("student_id", "exam_date")

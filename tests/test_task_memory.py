@@ -8,6 +8,7 @@ from libretto.operators.prepare import by_student
 #: Jobs that join sign-ups to sittings, and whether they then group them by student.
 JOBS = {
     "time_to_degree_progress": True,
+    "student_same_day_conflicts": True,
 }
 
 
