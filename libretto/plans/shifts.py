@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from libretto.operators.measures import attempts
+from libretto.operators.prepare import by_student
 from libretto.sources.tables import StarTables
 
 COURSE = ["program_id", "activity_id"]
@@ -70,7 +71,7 @@ def pass_rate_shifts(star: StarTables) -> DataFrame:
     series, which the calendar bounds, are searched for changes.
     """
     known = attempts(star).where("student_id is not null and exam_date is not null")
-    students = (known.groupBy(*COURSE, "exam_date", "student_id")
+    students = (by_student(known).groupBy(*COURSE, "exam_date", "student_id")
                 .agg(F.max(F.when(F.col("passed") == 1, 1).otherwise(0)).alias("passed")))
     dates = (students.groupBy(*COURSE, "exam_date")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("passed").alias("passed")))

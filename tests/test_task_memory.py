@@ -9,6 +9,7 @@ from libretto.operators.prepare import by_student
 JOBS = {
     "time_to_degree_progress": True,
     "student_same_day_conflicts": True,
+    "pass_rate_shifts": True,
     "enrollment_sessions": False,
     "attempts": False,
 }
