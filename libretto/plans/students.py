@@ -263,7 +263,7 @@ def course_prerequisite_effect(star: StarTables, min_students: int = 10) -> Data
     at the second. Only these are paired up, from each student's own courses; those
     'without' are the other students of the second course.
     """
-    per_day = (_attempt_rows(star).repartition("student_id")
+    per_day = (_attempt_rows(star).transform(by_student)
                .groupBy("student_id", "activity_id", "exam_date")
                .agg(F.max(is_one("passed")).alias("passed")))
     courses = per_day.groupBy("student_id", "activity_id").agg(

@@ -10,6 +10,7 @@ JOBS = {
     "time_to_degree_progress": True,
     "student_same_day_conflicts": True,
     "pass_rate_shifts": True,
+    "course_prerequisite_effect": True,
     "enrollment_sessions": False,
     "attempts": False,
 }
