@@ -250,7 +250,7 @@ def participant_pass_rate(star: StarTables) -> DataFrame:
              .join(star.programs.select("program_id", "program_name"), "program_id")
              .join(star.activities.select("activity_id", "activity_name"), "activity_id"))
     group = ["academic_year", "program_name", "activity_name"]
-    per_student = names.groupBy(*group, "student_id").agg(F.max(is_one("passed")).alias("has_passed"))
+    per_student = by_student(names).groupBy(*group, "student_id").agg(F.max(is_one("passed")).alias("has_passed"))
     return (per_student.groupBy(*group)
             .agg(F.count(F.lit(1)).alias("n_sat"), F.count_if("has_passed").alias("n_passed"))
             .withColumn("pass_rate", ratio_half_up("n_passed", "n_sat", 3)))

@@ -11,6 +11,7 @@ JOBS = {
     "student_same_day_conflicts": True,
     "pass_rate_shifts": True,
     "course_prerequisite_effect": True,
+    "participant_pass_rate": True,
     "enrollment_sessions": False,
     "attempts": False,
 }
