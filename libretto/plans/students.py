@@ -68,7 +68,7 @@ def attempts_before_first_pass(star: StarTables) -> DataFrame:
     per_sitting = (_attempt_rows(star)
                    .select("student_id", "program_id", "activity_id", "session_id",
                            "exam_date", "passed", "failed")
-                   .repartition("student_id")
+                   .transform(by_student)
                    .groupBy("student_id", "program_id", "activity_id", "session_id", "exam_date")
                    .agg(F.max(is_one("passed").cast("int")).alias("has_pass"),
                         F.max(is_one("failed").cast("int")).alias("has_fail")))

@@ -12,6 +12,7 @@ JOBS = {
     "pass_rate_shifts": True,
     "course_prerequisite_effect": True,
     "participant_pass_rate": True,
+    "attempts_before_first_pass": True,
     "enrollment_sessions": False,
     "attempts": False,
 }
