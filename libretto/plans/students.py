@@ -165,7 +165,7 @@ def program_switchers(star: StarTables) -> DataFrame:
     per-student reductions both run inside those partitions.
     """
     rows = (_attempt_rows(star).where(F.col("program_id").isNotNull())
-            .select("student_id", "program_id", "exam_date").repartition("student_id"))
+            .select("student_id", "program_id", "exam_date").transform(by_student))
     per_program = (rows.groupBy("student_id", "program_id")
                    .agg(F.min("exam_date").alias("first_day"), F.max("exam_date").alias("last_day")))
     return (per_program.groupBy("student_id")

@@ -15,6 +15,7 @@ JOBS = {
     "attempts_before_first_pass": True,
     "enrollment_sessions": False,
     "attempts": False,
+    "program_switchers": True,
 }
 
 
