@@ -13,6 +13,7 @@ JOBS = {
     "course_prerequisite_effect": True,
     "participant_pass_rate": True,
     "attempts_before_first_pass": True,
+    "trial_and_error_by_date": True,
     "enrollment_sessions": False,
     "attempts": False,
     "program_switchers": True,
