@@ -17,6 +17,7 @@ JOBS = {
     "enrollment_sessions": False,
     "attempts": False,
     "program_switchers": True,
+    "activity_span": True,
 }
 
 
