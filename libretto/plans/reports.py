@@ -23,7 +23,7 @@ from libretto.operators.measures import (ACADEMIC_YEAR_END, ACADEMIC_YEAR_START,
                                          program_day_counts, sitting_outcomes,
                                          student_attempt_summary, top_grades,
                                          trial_and_error_rank, wide_activity_grades)
-from libretto.operators.prepare import dated_facts, dated_sessions
+from libretto.operators.prepare import dated_facts, dated_sessions, join_sittings
 from libretto.operators.ranking import top_k_per_group
 from libretto.sources.tables import StarTables
 
@@ -190,7 +190,7 @@ def student_pace_rows(star: StarTables, min_passes: int = 4) -> DataFrame:
     """Fast-and-furious students with program name, mean grade, active days and
     the unrounded pace (grade sum over passes times days)."""
     sessions = dated_sessions(star.sessions).select("session_id", "program_id", "exam_date")
-    summary = student_attempt_summary(star.enrollments.join(sessions, "session_id"))
+    summary = student_attempt_summary(join_sittings(star.enrollments, sessions))
     qualified = summary.where((F.col("n_graded") >= min_passes) & (F.col("active_days") > 0))
     named = qualified.join(_programs(star, "program_name"), "program_id")
     return (named.withColumn("avg_grade", ratio("sum_grade", "n_graded"))

@@ -14,6 +14,7 @@ JOBS = {
     "participant_pass_rate": True,
     "attempts_before_first_pass": True,
     "trial_and_error_by_date": True,
+    "student_pace_star": True,
     "enrollment_sessions": False,
     "attempts": False,
     "program_switchers": True,
