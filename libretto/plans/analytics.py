@@ -16,7 +16,7 @@ from libretto.functions.dates import academic_year, exam_year
 from libretto.functions.numeric import ratio, ratio_half_up
 from libretto.functions.outcomes import attempt, graded_pass, is_one
 from libretto.operators.measures import sitting_grades, sitting_outcomes
-from libretto.operators.prepare import dated_sessions
+from libretto.operators.prepare import by_student, dated_sessions, join_sittings
 from libretto.operators.ranking import top_k_per_group
 from libretto.sources.tables import StarTables
 
@@ -333,8 +333,8 @@ def retake_success_by_attempt(star: StarTables) -> DataFrame:
     sessions = _dated(star)
     per_sitting = (star.enrollments.where(attempt() & F.col("student_id").isNotNull())
                    .select("session_id", "student_id", "passed")
-                   .join(sessions, "session_id")
-                   .repartition("student_id")
+                   .transform(join_sittings, sessions)
+                   .transform(by_student)
                    .groupBy("student_id", "program_id", "activity_id", "session_id", "exam_date")
                    .agg(F.max(is_one("passed").cast("int")).alias("passed")))
     order = (Window.partitionBy("student_id", "program_id", "activity_id")

@@ -15,6 +15,7 @@ JOBS = {
     "attempts_before_first_pass": True,
     "trial_and_error_by_date": True,
     "student_pace_star": True,
+    "retake_success_by_attempt": True,
     "enrollment_sessions": False,
     "attempts": False,
     "program_switchers": True,
