@@ -3,7 +3,8 @@
 import pytest
 
 from libretto import jobs
-from libretto.operators.prepare import by_student
+from libretto.operators.prepare import by_student, denormalize
+from libretto.sources.tables import load_star
 
 #: Jobs that join sign-ups to sittings, and whether they then group them by student.
 JOBS = {
@@ -47,3 +48,8 @@ def test_sign_ups_are_joined_unsorted_and_widely_spread(spark, sf0001, large_tab
 def test_small_partitions_of_students_are_not_merged(spark):
     rows = by_student(spark.range(1000).withColumnRenamed("id", "student_id"))
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_sign_ups_are_shuffled_without_names(spark, sf0001, large_tables):
+    found = plan(denormalize(load_star(spark, sf0001)))
+    assert max(found.index("Join [program_id"), found.index("Join [activity_id")) < found.index("Join [student_id")
