@@ -33,11 +33,13 @@ DICTIONARY_BYTES = 112_640
 #: With more shards than this, a task writes several of them, one after the other.
 MOST_RANGES = 20_000
 #: How byte-level BPE vocabularies of this kind split a text before merging.
-PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
-           r"""|\s+(?!\S)|\s+""")
+PATTERN = (r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"""
+           r"""|\s++$|\s+(?!\S)|\s""")
 #: The tokenizer fails on about a million blanks in a row, so longer runs than this are cut.
 MOST_BLANKS = 100_000
 LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{MOST_BLANKS + 1},}}")
+#: So many sequences are unpacked at once, so that a task's memory doesn't depend on how many it writes.
+UNPACKED = 128
 PACKED = "part int, number long, doc_ids array<long>, n_tokens int, tokens binary"
 
 
@@ -51,7 +53,7 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
 def encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
     """The token ids of a whole text, which may hold any number of blanks in a row."""
     cuts = [at for run in LONG_BLANKS.finditer(text) for at in range(*run.span(), MOST_BLANKS)]
-    return np.concatenate([tokenizer.encode_to_numpy(text[a:b])
+    return np.concatenate([np.array(tokenizer.encode_ordinary(text[a:b]), np.uint32)
                            for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)])
 
 
@@ -122,8 +124,8 @@ def _packed(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int,
 
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-            if text.as_py():
-                held.append(np.concatenate([encode(tokenizer, text.as_py()).astype(kind), end]))
+            if text := text.as_py():
+                held.append(np.concatenate([encode(tokenizer, text).astype(kind), end]))
                 ids.append(doc_id)
                 size += len(held[-1])
                 if size >= 64 * length:
@@ -139,10 +141,11 @@ def _records(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int,
     press = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     padding = np.full(length, encoding(ranks).n_vocab, dtype=kind).tobytes()
     for batch in batches:
-        rows = [press.decompress(t) for t in batch.column("tokens").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("shard"), pa.array([r + padding[len(r):] for r in rows], pa.binary())],
-            ["shard", "record"])
+        for few in (batch.slice(at, UNPACKED) for at in range(0, len(batch), UNPACKED)):
+            rows = [press.decompress(t) for t in few.column("tokens").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [few.column("shard"), pa.array([r + padding[len(r):] for r in rows], pa.binary())],
+                ["shard", "record"])
 
 
 def write_training_order(documents: DataFrame, ranks: bytes, path: str, key: int = 0,

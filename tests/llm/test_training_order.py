@@ -4,8 +4,11 @@ import base64
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import zstandard
 
-from libretto.llm.training_order import encode, encoding, permuted, read_shard, write_training_order
+from libretto.llm.training_order import (UNPACKED, _records, encode, encoding, permuted, read_shard,
+                                         write_training_order)
 
 # A small vocabulary made up for the test: all single bytes and two merges.
 RANKS = b"\n".join(base64.b64encode(token) + b" %d" % i for i, token in enumerate(
@@ -72,6 +75,16 @@ def test_long_runs_of_blanks(spark, tmp_path):
     assert encoding(RANKS).decode(np.concatenate([tokens[i] for i in order])[:-1].tolist()) == texts[0]
 
 
+def test_sequences_are_unpacked_a_few_at_a_time():
+    n = 10 * UNPACKED + 3
+    tokens = [np.full(16, i % 256, "<u2").tobytes() for i in range(n)]
+    batch = pa.record_batch({"shard": pa.array(range(n), pa.int64()),
+                             "tokens": pa.array(map(zstandard.ZstdCompressor().compress, tokens), pa.binary())})
+    found = list(_records(iter([batch]), RANKS, length=16, dictionary=b""))
+    assert max(map(len, found)) <= 128
+    assert [(r["shard"], r["record"]) for part in found for r in part.to_pylist()] == list(enumerate(tokens))
+
+
 def test_empty_table(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     assert write_training_order(empty, RANKS, f"{tmp_path}/out").collect() == []
