@@ -5,8 +5,8 @@ The tokens between two cuts form a group, and each pair across the tokenizers wi
 group is a link. How many documents hold a link tells which token of one vocabulary
 corresponds to which of the other.
 
-The spans that the tokenizers report give the cuts, but only between whole characters.
-Where one character takes several tokens, the bytes of each token say where it ends.
+Texts count only if the bytes of their tokens, put together, are the text again. So the sizes
+of the tokens say where each one ends, also where one character takes several tokens.
 
 No token reaches from one word into the next, so each task aligns a distinct word once.
 What documents and links have in common goes through blocks of documents: a block counts
@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain, islice, pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,17 +74,6 @@ class TokenBytes:
         return self.data[spread(self.first, ids)]
 
 
-def exact_ends(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where each token ends, from the ends of spans that tokens inside one character share.
-
-    The last of these tokens ends with the character. The others end as many bytes earlier
-    as the tokens after them have.
-    """
-    upto = np.cumsum(sizes)
-    last = np.searchsorted(ends, ends, side="right") - 1
-    return ends - (upto[last] - upto)
-
-
 class Aligner:
     """Aligns words, each with the space before it, and remembers the result."""
 
@@ -146,20 +135,16 @@ class Aligner:
         text = " ".join(words)
         data = np.frombuffer(b" " + text.encode(), np.uint8)
         character = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        a, b = self.a.encode(" " + text, add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
-        ids_a = np.array(a.ids, np.int64)
-        ids_b, ends = np.fromiter(chain.from_iterable((p.id, p.end) for p in b), np.int64).reshape(-1, 2).T
+        # The fast encoding leaves out the spans, which cost as much as the tokens and aren't needed.
+        ids_a = np.array(self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, np.int64)
+        ids_b = np.array(self.b.encode(text), np.int64)
         if not (np.array_equal(self.bytes_a.joined(ids_a), data) and np.array_equal(self.bytes_b.joined(ids_b), data)):
             if len(words) > 1:
                 half = len(words) // 2
                 return [*self._aligned(words[:half]), *self._aligned(words[half:])]
             return [{p: np.array([-1] if p == "groups" else [], np.int32) for p in PARTS[2:]}]
-        ends_a = exact_ends(character[np.array(a.offsets)[:, 1]], self.bytes_a.sizes[ids_a])
-        # Of the bytes of one character only the last has a span.
-        spanned = np.flatnonzero(np.diff(ends, prepend=0))
-        ends = ends[spanned[np.searchsorted(spanned, np.arange(len(ends)))]]
-        ends_b = exact_ends(ends + 1, self.bytes_b.sizes[ids_b])
-        cuts = np.intersect1d(ends_a, ends_b)
+        ends_a, ends_b = np.cumsum(self.bytes_a.sizes[ids_a]), np.cumsum(self.bytes_b.sizes[ids_b])
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         word_ends = character[np.cumsum([len(w) + 1 for w in words])]
         upto = np.searchsorted(cuts, word_ends, side="right")
         if not np.array_equal(cuts[upto - 1], word_ends):

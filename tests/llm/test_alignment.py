@@ -5,13 +5,15 @@ import random
 from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from libretto.llm.alignment import BLOCK_BYTES, align_tokens, byte_level_alphabet
+from libretto.llm.alignment import BLOCK_BYTES, Aligner, align_tokens, byte_level_alphabet
 
 SCHEMA = "doc_id long, text string, groups string, known string"
 
@@ -80,6 +82,15 @@ def test_equals_whole_texts_of_the_tables(spark, files, sf0001):
     assert aligned(spark, rows, files, "alignment-tables") == plain_alignment(rows, files)
 
 
+def test_token_ids_are_enough(files):
+    """Asking the tokenizers for spans too would take about as long again."""
+    align = Aligner(*files)
+    piece_model = align.b
+    align.b = SimpleNamespace(encode=lambda text: piece_model.encode(text))
+    words, = align.number(pa.array(["naïve 日本語 the"]))
+    assert len(words) == 3 and (align.parts["groups"][words] > 0).all()
+
+
 def test_very_long_text_and_empty_table(spark, files):
     assert not aligned(spark, [], files, "alignment-empty")
     (row, n), = aligned(spark, [(1, "tree " * 400_000, None, None)], files, "alignment-long").items()
