@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from libretto.operators.prepare import by_student
+
 OUTCOME_KEY = ["session_id", "student_id"]
 OUTCOME_VALUES = ["enrolled", "passed", "failed", "grade", "recorded_at"]
 #: A sitting's round of registration is over when nothing was recorded for so long.
@@ -49,8 +51,11 @@ def merge_outcomes(stored: DataFrame | None, arrivals: DataFrame) -> DataFrame:
     replaced only when the arriving winner ranks strictly higher, so older,
     equal and repeated arrivals change nothing and merging the same batch
     twice gives the same table.
+
+    Spark sorts arrivals to compare their versions, so they are spread over many small
+    partitions first.
     """
-    incoming = (arrivals.where(F.col("student_id").isNotNull())
+    incoming = (by_student(arrivals.where(F.col("student_id").isNotNull()), "session_id")
                 .groupBy(*OUTCOME_KEY).agg(F.max(outcome_version()).alias("new")))
     if stored is None:
         merged = incoming.select(*OUTCOME_KEY, F.col("new").alias("v"))

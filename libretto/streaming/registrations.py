@@ -115,7 +115,8 @@ def _merged_by_sitting(merge: Callable[[DataFrame | None, DataFrame], DataFrame]
         touched = {r[PART] for r in batch.select(part.alias(PART)).distinct().collect()}
         stored = read_parts(spark, {n: path for n, path in parts.items() if n in touched})
         merged = merge(stored, batch).withColumn(PART, part)
-        publish_parts(merged.repartition(PART), output, parts, batch_id)
+        # A large part is written by several tasks, which sort only their own rows of it.
+        publish_parts(merged.hint("rebalance", F.col(PART)), output, parts, batch_id)
 
     arrivals = _arrivals(spark, data_dir, checkpoint, max_files_per_trigger)
     _run(arrivals.writeStream.foreachBatch(merge_batch), checkpoint)

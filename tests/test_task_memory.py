@@ -4,6 +4,7 @@ import pytest
 
 from libretto import jobs
 from libretto.operators.prepare import by_student, denormalize
+from libretto.plans.registrations import merge_outcomes
 from libretto.sources.tables import load_star
 
 #: Jobs that join sign-ups to sittings, and whether they then group them by student.
@@ -53,3 +54,9 @@ def test_small_partitions_of_students_are_not_merged(spark):
 def test_sign_ups_are_shuffled_without_names(spark, sf0001, large_tables):
     found = plan(denormalize(load_star(spark, sf0001)))
     assert max(found.index("Join [program_id"), found.index("Join [activity_id")) < found.index("Join [student_id")
+
+
+def test_arriving_outcomes_are_widely_spread_before_they_are_sorted(spark, sf0001):
+    found = plan(merge_outcomes(None, load_star(spark, sf0001).enrollments))
+    assert "SortAggregate" in found.split("REPARTITION_BY_NUM")[0]
+    assert "SortAggregate" not in found.split("REPARTITION_BY_NUM")[1]
