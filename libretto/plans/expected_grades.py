@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from libretto.operators.measures import activity_span, attempts
+from libretto.operators.prepare import by_student
 from libretto.session import shared_dir
 from libretto.sources.tables import StarTables
 
@@ -36,6 +37,22 @@ def _expect(wanted: DataFrame, grades: DataFrame) -> DataFrame:
             .select("student_id", "activity_id", "actual_grade", expected.alias("expected_grade")))
 
 
+def course_grades(graded: DataFrame, old: Column) -> DataFrame:
+    """Per student and course all grades, the ``old`` ones, and the highest of the first day.
+
+    One number orders grades by day, then from high to low. Spark would sort all rows to
+    compare structs.
+    """
+    grade = F.col("grade").cast("long")
+    return (by_student(graded.where("activity_id is not null")
+                       .select("student_id", "activity_id", "exam_date", "grade"))
+            .groupBy("student_id", "activity_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(grade).alias("total"),
+                 F.count_if(old).alias("n_old"), F.sum(F.when(old, grade)).alias("total_old"),
+                 F.min("exam_date").alias("first_date"),
+                 F.min_by("grade", F.unix_date("exam_date") * F.lit(1 << 33) - grade).alias("first_grade")))
+
+
 def expected_grades(star: StarTables) -> DataFrame:
     """The grade each student can expect in the courses of their program not yet passed.
 
@@ -50,21 +67,15 @@ def expected_grades(star: StarTables) -> DataFrame:
     latest = graded.agg(F.max("exam_date")).first()[0]
     until = F.date_sub(F.lit(latest).cast("date"), TESTED_DAYS)
     old = F.col("exam_date") <= until
-    grade = F.col("grade").cast("long")
-    # The least pair is the first day with its highest grade.
-    pairs = (graded.where("activity_id is not null").groupBy("student_id", "activity_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(grade).alias("total"),
-                  F.count_if(old).alias("n_old"), F.sum(F.when(old, grade)).alias("total_old"),
-                  F.min(F.struct("exam_date", (-F.col("grade")).alias("minus"))).alias("first"))
-             .checkpoint())
-    tested = pairs.where(F.col("first.exam_date") > until).select(
-        "student_id", "activity_id", (-F.col("first.minus")).alias("actual_grade"))
+    pairs = course_grades(graded, old).checkpoint()
+    tested = pairs.where(F.col("first_date") > until).select(
+        "student_id", "activity_id", F.col("first_grade").alias("actual_grade"))
     known = pairs.where("n_old > 0").select("student_id", "activity_id", F.col("n_old").alias("n"),
                                             F.col("total_old").alias("total"))
     # Programs and courses are fixed lists, so a program's courses fit into one row.
     programs = (graded.where("activity_id is not null").groupBy("program_id")
                 .agg(F.collect_set("activity_id").alias("courses")))
-    done = passes.groupBy("student_id").agg(F.collect_set("activity_id").alias("done"))
+    done = by_student(passes.select("student_id", "activity_id")).groupBy("student_id").agg(F.collect_set("activity_id").alias("done"))
     ahead = F.array_except("courses", F.coalesce("done", F.array().cast("array<bigint>")))
     open_courses = (activity_span(star).select("student_id", "program_id").join(programs, "program_id")
                     .join(done, "student_id", "left")

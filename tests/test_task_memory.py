@@ -1,9 +1,12 @@
 """Tasks that join and group sign-ups neither sort them nor take more of them as the tables grow."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from libretto import jobs
+from libretto.operators.measures import attempts
 from libretto.operators.prepare import by_student, denormalize
+from libretto.plans.expected_grades import course_grades
 from libretto.plans.registrations import merge_outcomes
 from libretto.sources.tables import load_star
 
@@ -60,3 +63,8 @@ def test_arriving_outcomes_are_widely_spread_before_they_are_sorted(spark, sf000
     found = plan(merge_outcomes(None, load_star(spark, sf0001).enrollments))
     assert "SortAggregate" in found.split("REPARTITION_BY_NUM")[0]
     assert "SortAggregate" not in found.split("REPARTITION_BY_NUM")[1]
+
+
+def test_grades_of_a_course_are_not_sorted(spark, sf0001):
+    found = plan(course_grades(attempts(load_star(spark, sf0001)), F.lit(True)))
+    assert "HashAggregate" in found and "SortAggregate" not in found and "REPARTITION_BY_NUM" in found
