@@ -8,14 +8,15 @@ from itertools import combinations, permutations
 from math import prod
 
 import pytest
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import functions as F
 
 from libretto import jobs
 from libretto.plans.forecast import signup_forecast
 from libretto.plans.progress import common_study_paths, courses_failed_together, time_to_first_pass
 from libretto.plans.registrations import current_outcomes, outcome_history, outcomes_on_record
-from libretto.sources.schemas import ENROLLMENTS
-from libretto.sources.tables import load_star
+from libretto.sources.schemas import ENROLLMENTS, EXAM_SESSIONS
+from libretto.sources.tables import StarTables, load_star
 from made_up_exams import BY_SESSION, DAYS, ROWS, star_tables
 
 
@@ -114,3 +115,21 @@ def test_common_study_paths(star, fewest=2):
                 expected[path] = k
     assert expected
     assert {tuple(r.activity_ids): r.n_students for r in common_study_paths(star, fewest=2).collect()} == expected
+
+
+def test_study_paths_are_searched_among_few_courses(spark, monkeypatch):
+    # Made-up passes: course n is examined on day n, and no common path holds course 5 or student 4.
+    passed = {1: [1, 2, 3], 2: [1, 2, 3, 4], 3: [1, 2, 4, 5], 4: [3, 4, 5]}
+    rows = [(course, student, 1, 1, 0, 25, None) for student, own in passed.items() for course in own]
+    few = StarTables(enrollments=spark.createDataFrame(rows, ENROLLMENTS), sessions=spark.createDataFrame(
+        [(n, 1, n, f"{n}/6/2017") for n in range(1, 6)], EXAM_SESSIONS))
+    searched, search = [], PrefixSpan.findFrequentSequentialPatterns
+
+    def spy(self, sequences):
+        searched.extend(sorted(r.sequence for r in sequences.collect()))
+        return search(self, sequences)
+
+    monkeypatch.setattr(PrefixSpan, "findFrequentSequentialPatterns", spy)
+    found = {tuple(r.activity_ids): r.n_students for r in common_study_paths(few, fewest=2).collect()}
+    assert found == {(1, 2, 3): 2, (1, 2, 4): 2}
+    assert searched == [[[1], [2], [3]], [[1], [2], [3], [4]], [[1], [2], [4]]]
