Sum up sign-ups once for the reports of exam_reports_batch

Symptom: The reporting run read the sign-ups once per report, and again in each thread that opened the table.
Evidence: Over 0.11 GB it read 122.7 million rows and took 1735 task seconds and 1251 JVM CPU seconds a GB. Student pace summed up all attempts twice, once for the sample that its sort takes.
Fix: Tables are opened before the reports start. Four reports share one stored table of outcomes per sitting. Student pace shuffles its few qualified students before it sorts them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1881 -> 1606 s, shuffle 5.49 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 4.48 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 806 -> 705 MB; at 6 GB of input CPU 7931 -> 6027 s, shuffle 40.63 -> 37.19 GB, spill 0.35 -> 0.35 GB, read 57.00 -> 26.85 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 1344 -> 1344 MB; with hot keys, at 1 GB of input CPU 1578 -> 1541 s, shuffle 4.92 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 4.29 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 940 -> 806 MB.

@@ -58,21 +58,31 @@ def sitting_outcomes(enrollments: DataFrame) -> DataFrame:
     """One row per sitting: sign-up rows, non-NULL students, passes, markers, graded passes.
 
     Unreferenced columns are pruned by the optimizer, so callers pay only for
-    the sums they use.
+    the sums they use. Outcomes that were stored before are returned as they are.
     """
+    if "n_rows" in enrollments.columns:
+        return enrollments
     g = graded_pass()
+    grade = F.col("grade").cast("long")
     return enrollments.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("student_id").alias("n_students"),
         F.sum("passed").alias("n_passed"),
         F.count("enrolled").alias("n_enrolled"),
         F.count_if(g).alias("n_graded"),
-        F.sum(F.when(g, F.col("grade"))).alias("sum_grade"),
+        F.sum(F.when(g, grade)).alias("sum_grade"),
+        F.sum(F.when(g, grade * grade)).alias("sum_sq_grade"),
     )
 
 
 def sitting_grades(enrollments: DataFrame) -> DataFrame:
-    """Graded passes per sitting: count, sum and sum of squares of grades."""
+    """Graded passes per sitting: count, sum and sum of squares of grades.
+
+    They are taken from stored outcomes of sittings if these are given.
+    """
+    if "n_rows" in enrollments.columns:
+        return (enrollments.where(F.col("n_graded") > 0)
+                .select("session_id", "n_graded", "sum_grade", "sum_sq_grade"))
     grade = F.col("grade").cast("long")
     return (enrollments.where(graded_pass())
                        .groupBy("session_id")

@@ -200,10 +200,19 @@ def student_pace_rows(star: StarTables, min_passes: int = 4) -> DataFrame:
                                                    F.col("n_graded") * F.col("active_days"), 3)))
 
 
+def _summed_once(students: DataFrame) -> DataFrame:
+    """The given students, shuffled once more before they are sorted.
+
+    Sorting first takes a sample of its input. Both now read these few rows from the
+    shuffle, where each would sum up all attempts again.
+    """
+    return students.repartition("program_name", "student_id")
+
+
 def student_pace_star(star: StarTables, min_passes: int = 4) -> DataFrame:
     """Students with at least ``min_passes`` graded passes: mean grade over the
     days between first and last attempt, with the program of the latest attempt."""
-    return (student_pace_rows(star, min_passes)
+    return (_summed_once(student_pace_rows(star, min_passes))
             .orderBy(F.col("program_name").asc_nulls_first(), F.col("pace").desc_nulls_last(),
                      "student_id")
             .select("program_name", "student_id", "avg_grade", "active_days", "pace"))
@@ -220,7 +229,7 @@ def student_pace_wide(facts: DataFrame, min_passes: int = 4) -> DataFrame:
                         .withColumn("pace", ratio(F.col("avg_grade"), F.col("active_days"))))
     names = (rows.groupBy("program_id", "program_name")
                  .agg(F.count(F.lit(1)).alias("multiplicity")))
-    return (qualified.join(names, "program_id")
+    return (_summed_once(qualified.join(names, "program_id"))
             .orderBy(F.col("program_name").asc_nulls_first(), F.col("pace").desc_nulls_last(),
                      "student_id")
             .select("program_name", "student_id", "avg_grade", "active_days", "pace",
@@ -322,6 +331,10 @@ STAR_REPORTS = {
     "monthly_grades_by_gender_star": monthly_grades_by_gender_star,
 }
 
+# These need sign-ups only as sums over each sitting, so stored outcomes of sittings will do.
+SITTING_REPORTS = {"enrollments_by_year_star", "hardest_exams_star", "highest_grades_star",
+                   "lowest_grades_star"}
+
 WIDE_REPORTS = {
     "enrollments_by_year_wide": enrollments_by_year_wide,
     "hardest_exams_wide": hardest_exams_wide,

@@ -60,6 +60,14 @@ def test_enrollments_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<session_id:bigint,student_id:bigint>" in text
 
 
+@pytest.mark.parametrize("name", ["student_pace_star", "student_pace_wide"])
+def test_sorting_students_does_not_sum_up_their_attempts_twice(spark, sf001, name):
+    exchanges = [line for line in plan_text(getattr(jobs, name)(spark, sf001)).splitlines()
+                 if " Exchange " in line]
+    assert "rangepartitioning" in exchanges[0]
+    assert "hashpartitioning(program_name" in exchanges[1]
+
+
 @pytest.mark.parametrize("name", ["hardest_exams_star", "trial_and_error_star",
                                   "student_pace_star", "top_students_by_program",
                                   "commitment_rate_wide"])

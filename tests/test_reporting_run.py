@@ -5,12 +5,15 @@ from __future__ import annotations
 import pytest
 
 from conftest import as_multiset
+from libretto.operators.measures import sitting_outcomes
 from libretto.operators.prepare import clean_wide_dates
 from libretto.plans import batch
 from libretto.plans.graph import course_transition_rank
-from libretto.plans.reports import STAR_REPORTS, WIDE_REPORTS
+from libretto.plans.reports import SITTING_REPORTS, STAR_REPORTS, WIDE_REPORTS
+from libretto.sources import tables
 from libretto.sources.sinks import read_published
-from libretto.sources.tables import load_star, load_wide
+from libretto.sources.tables import load_star, load_wide, read_table
+from made_up_exams import star_tables
 
 
 def _rows(df):
@@ -42,6 +45,32 @@ def test_every_report_table_holds_its_report(spark, sf0001, tmp_path, monkeypatc
     assert published() == expected
 
 
+def test_reports_that_start_together_share_open_tables(spark, sf0001, tmp_path, monkeypatch):
+    opened = []
+
+    def counting(spark, root, name, *schema):
+        opened.append(name)
+        return read_table(spark, root, name, *schema)
+
+    monkeypatch.setattr(tables, "read_table", counting)
+    monkeypatch.setattr(batch, "STAR_REPORTS", {
+        f"sign_ups_{n}": lambda star: star.enrollments.join(star.students, "student_id").limit(1) for n in range(8)})
+    monkeypatch.setattr(batch, "WIDE_REPORTS", {})
+    assert batch.run_exam_reports(spark, sf0001, str(tmp_path)).count() == 8
+    assert sorted(opened) == ["activities", "enrollments", "exam_facts", "exam_sessions", "programs", "students"]
+
+
+def test_stored_outcomes_of_sittings_give_the_same_reports(spark):
+    star = star_tables(spark)
+    stored = star.with_enrollments(sitting_outcomes(star.enrollments))
+    small = {"enrollments_by_year_star": {}, "hardest_exams_star": {"min_rows": 1},
+             "highest_grades_star": {"min_activities": 1}, "lowest_grades_star": {"min_activities": 1}}
+    assert small.keys() == SITTING_REPORTS
+    for name, limits in small.items():
+        expected = _rows(STAR_REPORTS[name](star, **limits))
+        assert expected and _rows(STAR_REPORTS[name](stored, **limits)) == expected
+
+
 def test_unsettled_course_ranks_are_an_error(spark):
     edges = spark.createDataFrame([(1, 2, 3), (2, 3, 1), (3, 1, 1), (1, 3, 1)],
                                   "from_activity_id long, to_activity_id long, n long")
