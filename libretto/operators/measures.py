Shuffle exam names with failures only in exam_reports_batch

Symptom: Trial and error shuffled program and course names with each sign-up, the largest shuffle of the reporting run.
Evidence: Spark's event log over 5.9 million sign-ups: 133.6 MB shuffled and a peak of 336 MB in a task for the star tables, 63.1 and 143 MB for the wide table.
Fix: Passes only say that a student has passed something, so they are shuffled without names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1881 -> 1606 s, shuffle 5.49 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 4.48 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 806 -> 705 MB; at 6 GB of input CPU 7931 -> 6027 s, shuffle 40.63 -> 37.19 GB, spill 0.35 -> 0.35 GB, read 57.00 -> 26.85 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 1344 -> 1344 MB; with hot keys, at 1 GB of input CPU 1578 -> 1541 s, shuffle 4.92 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 4.29 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 940 -> 806 MB.

@@ -247,9 +247,11 @@ def failure_counts(rows: DataFrame) -> DataFrame:
     window over each student's groups (does any of them hold a graded pass?)
     both key on the student, so they run inside those partitions without
     another shuffle or a self-join. A student's groups are few, bounded by
-    the course list, so no window partition grows with the data.
+    the course list, so no window partition grows with the data. Names are
+    shuffled with failures only, as it doesn't matter which exams were passed.
     """
-    per_group = (rows.repartition("student_id")
+    names = [F.when(F.col("is_failure"), F.col(c)).alias(c) for c in ("program_name", "activity_name")]
+    per_group = (rows.select("student_id", *names, "is_failure", "is_graded_pass").repartition("student_id")
                      .groupBy("program_name", "activity_name", "student_id")
                      .agg(F.count_if("is_failure").alias("failures"),
                           F.max(F.col("is_graded_pass").cast("int")).alias("has_pass")))

@@ -68,6 +68,20 @@ def test_sorting_students_does_not_sum_up_their_attempts_twice(spark, sf001, nam
     assert "hashpartitioning(program_name" in exchanges[1]
 
 
+def test_failures_are_counted_by_name_and_passes_by_student(spark):
+    # Made-up outcomes: student 1 passes, 2 doesn't, 3 fails and passes exams without a name.
+    rows = spark.createDataFrame(
+        [(1, "Law", "A", True, False), (1, "Law", "A", True, False), (1, "Law", "B", False, True),
+         (2, "Law", "A", True, False), (3, None, None, True, False), (3, None, None, False, True),
+         (3, "Law", None, True, False), (4, "Law", "B", False, True)],
+        "student_id long, program_name string, activity_name string, is_failure boolean, is_graded_pass boolean")
+    counts = measures.failure_counts(rows)
+    assert as_multiset([tuple(r) for r in counts.collect()]) == as_multiset(
+        [("Law", "A", 1, 2), (None, None, 3, 1), ("Law", None, 3, 1)])
+    shuffled = plan_text(counts).split(" Exchange ")[1]
+    assert "CASE WHEN is_failure" in shuffled
+
+
 @pytest.mark.parametrize("name", ["hardest_exams_star", "trial_and_error_star",
                                   "student_pace_star", "top_students_by_program",
                                   "commitment_rate_wide"])
