@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from libretto.functions.dates import academic_year
 from libretto.operators.measures import enrollment_sessions
+from libretto.operators.prepare import by_student
 from libretto.sources.tables import StarTables
 
 # Courses come in rank order. Each takes the lowest slot that no clashing course
@@ -33,7 +34,7 @@ def clash_free_timetable(star: StarTables) -> DataFrame:
              .where(F.col("student_id").isNotNull() & F.col("exam_date").isNotNull())
              .select(F.struct(academic_year("exam_date").alias("academic_year"), "program_id").alias("group"),
                      F.struct("activity_id").alias("course"), "student_id")
-             .repartition("group", "student_id").distinct())
+             .transform(by_student, "group").distinct())
     size = taken.groupBy("group", "course").agg(F.count(F.lit(1)).alias("n_students"))
     own = taken.groupBy("group", "student_id").agg(F.collect_list("course").alias("own"))
     clashes = (own.where(F.size("own") > 1)

@@ -25,6 +25,7 @@ JOBS = {
     "attempts": False,
     "program_switchers": True,
     "activity_span": True,
+    "clash_free_timetable": True,
 }
 
 
